@@ -49,19 +49,30 @@ def earlier_counts(df: DataFrame, keys: Sequence[str], order: str,
     return out.drop(*helpers)
 
 
-def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column],
-                  count_as: str | None = None) -> DataFrame:
-    """One row per key: the first by ``order`` (use explicit NULL placement).
-
-    Planned as a window with a group limit of one, which Spark evaluates per
-    partition before the full sort.
+def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
+                  payload: Sequence[str] = (), count_as: str | None = None,
+                  descending: bool = False) -> DataFrame:
+    """One row per key: the first by ``order`` ascending with NULLs last
+    (``descending`` picks the greatest, NULLs still last).
+
+    Written as a min/max over a struct, an aggregation with map-side partial
+    combine: a key holding a large share of the rows is reduced before the
+    shuffle instead of landing whole in one task, as a window would.
     """
     keys = [key] if isinstance(key, str) else list(key)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    out = df.withColumn("_rn", F.row_number().over(w))
+    fields = []
+    for i, c in enumerate(order):
+        null_rank = F.col(c).isNull() if not descending else F.col(c).isNotNull()
+        fields += [null_rank.alias(f"_n{i}"), F.col(c).alias(f"_v{i}")]
+    rest = [c for c in payload if c not in order and c not in keys]
+    pick = (F.max if descending else F.min)(F.struct(*fields, *[F.col(c) for c in rest]))
+    aggs = [pick.alias("_pick")]
     if count_as:
-        out = out.withColumn(count_as, F.count(F.lit(1)).over(Window.partitionBy(*keys)))
-    return out.where(F.col("_rn") == 1).drop("_rn")
+        aggs.append(F.count(F.lit(1)).alias(count_as))
+    out = df.groupBy(*keys).agg(*aggs)
+    cols = [F.col(f"_pick._v{i}").alias(c) for i, c in enumerate(order)]
+    cols += [F.col(f"_pick.{c}").alias(c) for c in rest]
+    return out.select(*keys, *cols, *([count_as] if count_as else []))
 
 
 def insert_if_absent(table: DataFrame, rows: DataFrame, key: str) -> DataFrame:
