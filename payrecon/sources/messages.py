@@ -247,3 +247,12 @@ def flatten_result_sets(replies: DataFrame) -> DataFrame:
     return (replies.select("seq", "db", "lookup_key", "kind", F.explode(raw).alias("x"))
             .select("seq", "db", "lookup_key", "kind", F.col("x.pos").alias("pos"),
                     F.col("x.e").alias("entry")))
+
+
+def latest_result_sets(replies: DataFrame, kind: str) -> DataFrame:
+    """Per (db, lookup_key) the entries of the latest reply of ``kind`` as one
+    ordered array ``entries`` of ``struct<pos, e>``; nested documents are
+    built from it with array functions, without exploding and regrouping."""
+    latest = latest_replies(replies, kind)
+    return latest.select("db", "lookup_key", "replies",
+                         result_set(F.col("body"), ERP_ENTRY[kind]).alias("entries"))
