@@ -93,7 +93,7 @@ def instruction_from_detail(detail: Column) -> list[Column]:
         if isinstance(kind, T.DecimalType):
             value = to_money(raw)
         elif isinstance(kind, T.DateType):
-            value = F.try_to_date(raw, F.lit("yyyy-MM-dd"))
+            value = F.try_to_date(raw, "yyyy-MM-dd")
         else:
             value = raw
         cols.append(value.alias(name))
