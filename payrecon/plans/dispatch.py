@@ -16,6 +16,8 @@ from payrecon.functions import times as TM
 from payrecon.operators.attempts import top_attempt
 from payrecon.schemas import INSTRUCTION_FIELDS, INSTRUCTION_REFERENCE_WIRE, camel
 from payrecon.sources import messages as M
+from payrecon.session import run_folder
+from payrecon.sources.sinks import append_new, ensure_table, read_sink
 from payrecon.sources.tables import read_table
 
 GATEWAY = "gateway"
@@ -294,3 +296,22 @@ def signing_input_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
                                                    "interfacing"]),
         read_table(spark, tables_dir, "instructions"),
         read_table(spark, tables_dir, "tenants", ["db", "client_id", "client_secret"]), as_of)
+
+
+def write_outbox(spark: SparkSession, documents: DataFrame, path: str) -> DataFrame:
+    """Append documents to the outbox table at ``path`` (partitioned by
+    target), skipping any whose idempotency key is already there; returns the
+    outbox.  No task ever calls a bank or an ERP: delivery reads the outbox."""
+    schema = documents.schema
+    ensure_table(spark, path, schema, ["target"])
+    append_new(spark, documents, path, ["idempotency_key"], schema, ["target"])
+    return read_sink(spark, path, schema)
+
+
+def write_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gateway documents of the waiting payments written to a fresh outbox."""
+    docs = outbox_documents(read_table(spark, tables_dir, "payments",
+                                       ["reference", "resend_count", "interfacing"]),
+                            read_table(spark, tables_dir, "instructions"))
+    out = write_outbox(spark, docs, f"{run_folder(spark, 'outbox')}/outbox")
+    return out.select("target", "reference", "resend_count", "idempotency_key", "payload")

@@ -65,3 +65,23 @@ def run_folder(spark: SparkSession, job: str) -> str:
     if "://" not in path or path.startswith("file:"):
         os.makedirs(path.replace("file:", ""), exist_ok=True)
     return path
+
+
+_SHIPPED_FLAG = "payrecon.package.shipped"
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (the equivalent of
+    ``--py-files``), for the jobs that run Python per group.  Done once per
+    session."""
+    if spark.conf.get(_SHIPPED_FLAG, "false") == "true":
+        return
+    import shutil
+    from pathlib import Path
+
+    package_dir = Path(__file__).resolve().parent
+    folder = tempfile.mkdtemp(prefix="payrecon-pkg-")
+    archive = shutil.make_archive(f"{folder}/payrecon", "zip", root_dir=package_dir.parent,
+                                  base_dir=package_dir.name)
+    spark.sparkContext.addPyFile(archive)
+    spark.conf.set(_SHIPPED_FLAG, "true")
