@@ -173,7 +173,11 @@ def tenant_failure_rates(log: DataFrame, payments: DataFrame) -> DataFrame:
              .groupBy("db", "transfer_type", "error_code").agg(F.sum("n").alias("n"))
              .groupBy("db", "transfer_type")
              .agg(F.min(F.struct((-F.col("n")).alias("neg"), "error_code")).alias("top")))
-    return (counts.join(codes, ["db", "transfer_type"], "left")
+    # NULL tenant or channel is a group of its own, so match keys null-safely.
+    codes = codes.withColumnRenamed("db", "_db").withColumnRenamed("transfer_type", "_tt")
+    same = (counts["db"].eqNullSafe(codes["_db"])
+            & counts["transfer_type"].eqNullSafe(codes["_tt"]))
+    return (counts.join(codes, same, "left")
             .select("db", "transfer_type", "payments", "failed",
                     (F.col("failed") / F.col("payments")).cast("double").alias("failure_rate"),
                     F.col("top.error_code").alias("top_error")))
