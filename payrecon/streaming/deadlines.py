@@ -28,9 +28,10 @@ from payrecon.streaming.common import append_new, ensure_table, read_sink, run_t
 S, L, TS = T.StringType(), T.LongType(), T.TimestampType()
 TIMEOUT_MINUTES = 20
 VERIFY_WAIT_SECONDS = 140
-# Gateway events may arrive out of event-time order; items are evaluated only
-# once the latest event time seen is this far past their deadline.
-DEFAULT_LATENESS = _dt.timedelta(hours=6)
+# Gateway events arrive out of event-time order (in the recorded traffic up to
+# about two days late); items are evaluated only once the latest event time
+# seen is this far past their deadline, so a late outcome still counts.
+DEFAULT_LATENESS = _dt.timedelta(hours=48)
 
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:

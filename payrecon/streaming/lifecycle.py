@@ -28,7 +28,7 @@ from payrecon.sources.tables import read_table
 from payrecon.streaming.common import table_stream
 
 TIMEOUT = _dt.timedelta(minutes=20)
-WATERMARK = "6 hours"
+WATERMARK = "48 hours"
 
 EVENT_COLUMNS = ["reference", "event_ts", "rank", "seq", "kind", "code", "trx_id",
                  "stored_resends", "has_header", "has_receipt"]
