@@ -14,6 +14,7 @@ from __future__ import annotations
 import datetime as _dt
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,43 +102,48 @@ def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState,
     else:
         s = {f: None for f in STATE.fieldNames()}
         s.update(resend_count=None, has_header=None, paid=False, events=0, version=0)
-    rows = pd.concat(list(frames), ignore_index=True).sort_values(["seq", "rank"])
-    for ev in rows.itertuples(index=False):
-        if s["resend_count"] is None and ev.kind.startswith("submit"):
-            s["resend_count"] = int(ev.stored_resends) if pd.notna(ev.stored_resends) else 0
-            s["has_header"] = bool(ev.has_header) if pd.notna(ev.has_header) else False
-            s["paid"] = bool(s["paid"]) or (bool(ev.has_receipt) if pd.notna(ev.has_receipt)
-                                            else False)
+    parts = list(frames)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    order = np.lexsort((rows["rank"].to_numpy(), rows["seq"].to_numpy()))
+    ordered = rows.iloc[order]
+    columns = [ordered[c].tolist() for c in EVENT_COLUMNS]
+    for values in zip(*columns):
+        ev = dict(zip(EVENT_COLUMNS, values))
+        if s["resend_count"] is None and ev["kind"].startswith("submit"):
+            s["resend_count"] = int(ev["stored_resends"]) if pd.notna(ev["stored_resends"]) else 0
+            s["has_header"] = bool(ev["has_header"]) if pd.notna(ev["has_header"]) else False
+            s["paid"] = bool(s["paid"]) or (bool(ev["has_receipt"])
+                                            if pd.notna(ev["has_receipt"]) else False)
         status, code = None, None
-        if ev.kind.startswith("submit"):
+        if ev["kind"].startswith("submit"):
             if s["paid"]:
                 status, code = "4", "MR02"
-            elif ev.kind == "submit_out":
+            elif ev["kind"] == "submit_out":
                 if not s["has_header"]:
                     status, s["has_header"] = "1", True
             elif (s["resend_count"] or 0) + 1 <= max_resends:
                 s["resend_count"] = (s["resend_count"] or 0) + 1
                 status, s["has_header"] = "3", True
-        elif ev.kind == "response_1":
+        elif ev["kind"] == "response_1":
             status = "2"
-            s["trx_id"] = ev.trx_id if pd.notna(ev.trx_id) else s["trx_id"]
-            s["accepted_ts"] = ev.event_ts
-        elif ev.kind == "response_0":
-            status, code = "4", ev.code
-        elif ev.kind == "paid":
+            s["trx_id"] = ev["trx_id"] if pd.notna(ev["trx_id"]) else s["trx_id"]
+            s["accepted_ts"] = ev["event_ts"]
+        elif ev["kind"] == "response_0":
+            status, code = "4", ev["code"]
+        elif ev["kind"] == "paid":
             status, code, s["paid"] = "0", "", True
-        elif ev.kind == "callback_failed":
-            status, code = "4", ev.code
-        elif ev.kind == "close":
+        elif ev["kind"] == "callback_failed":
+            status, code = "4", ev["code"]
+        elif ev["kind"] == "close":
             status = "0"
         s["events"] = (s["events"] or 0) + 1
         if status is not None:
             newer = (s["status_ts"] is None
-                     or (ev.event_ts, ev.rank, ev.seq) > (s["status_ts"], s["status_rank"],
-                                                         s["status_seq"]))
+                     or (ev["event_ts"], ev["rank"], ev["seq"])
+                     > (s["status_ts"], s["status_rank"], s["status_seq"]))
             if newer:
-                s.update(status=status, status_ts=ev.event_ts, status_rank=int(ev.rank),
-                         status_seq=int(ev.seq), code=code)
+                s.update(status=status, status_ts=ev["event_ts"], status_rank=int(ev["rank"]),
+                         status_seq=int(ev["seq"]), code=code)
     s["version"] = (s["version"] or 0) + 1
     state.update(tuple(s[f] for f in STATE.fieldNames()))
     if s["status"] == "2" and s["accepted_ts"] is not None:
@@ -145,7 +151,8 @@ def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState,
                        * 1000)
         if deadline > state.getCurrentWatermarkMs():
             state.setTimeoutTimestamp(deadline)
-    yield pd.DataFrame([{"reference": reference, **s, "timed_out": False}])
+    yield pd.DataFrame({k: [v] for k, v in {"reference": reference, **s,
+                                            "timed_out": False}.items()})
 
 
 def lifecycle_stream(submissions: DataFrame, events: DataFrame, payments: DataFrame,
