@@ -105,6 +105,8 @@ JOBS = {
     "tenant_failure_rates": reports.tenant_failure_rates_job,
     "top_vendors_by_amount": reports.top_vendors_by_amount_job,
     "orphan_receipts": reports.orphan_receipts_job,
+    "resend_hotspots": reports.resend_hotspots_job,
+    "cutoff_schedule": dispatch.cutoff_schedule_job,
     "stream_dispatch": s_dispatch.stream_dispatch_job,
     "stream_receipts": s_receipts.stream_receipts_job,
     "stream_timeouts": s_deadlines.stream_timeouts_job,

@@ -30,11 +30,14 @@ def dispatch_queue(payments: DataFrame, log: DataFrame) -> DataFrame:
             .join(logged, "reference", "left_semi"))
 
 
-def cutoff_state(keys: DataFrame, tenants: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
+def cutoff_state(keys: DataFrame, tenants: DataFrame, as_of=DEFAULT_AS_OF,
+                 hhmm: Column | None = None) -> DataFrame:
     """Add ``closed`` to rows keyed by (db, transfer_type): NULL when unknown
     (no tenant, no window list, or no window for the channel), false when
-    the as-of time (UTC ``HHmm``) lies in some window [open, close), else true."""
-    hhmm = TM.hhmm_24(TM.as_of_literal(as_of))
+    the time of day (UTC ``HHmm``; by default that of ``as_of``) lies in some
+    window [open, close), else true."""
+    if hhmm is None:
+        hhmm = TM.hhmm_24(TM.as_of_literal(as_of))
     windows = tenants.select("db", F.col("cutoff_windows").alias("_windows"))
     joined = keys.join(windows, "db", "left")
     mine = F.filter("_windows", lambda w: w["transfer_type"] == F.col("transfer_type"))
@@ -43,6 +46,25 @@ def cutoff_state(keys: DataFrame, tenants: DataFrame, as_of=DEFAULT_AS_OF) -> Da
     return joined.withColumn("closed", closed).drop("_windows")
 
 
+def cutoff_schedule(payments: DataFrame, tenants: DataFrame) -> DataFrame:
+    """For each tenant channel with waiting payments and each hour of the day
+    (at minute 00, UTC): whether the channel is closed (NULL unknown) and how
+    many waiting payments it holds, to plan dispatch around cut-offs."""
+    waiting = (payments.where(F.col("interfacing") == "0")
+               .groupBy("db", "transfer_type").agg(F.count(F.lit(1)).alias("waiting")))
+    hours = waiting.select("*", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    hhmm = F.concat(F.lpad(F.col("hour").cast("string"), 2, "0"), F.lit("00"))
+    return (cutoff_state(hours, tenants, hhmm=hhmm)
+            .select("db", "transfer_type", F.col("hour").cast("int"), "closed", "waiting"))
+
+
+def cutoff_schedule_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hour-by-hour cut-off state of every tenant channel with waiting payments."""
+    return cutoff_schedule(read_table(spark, tables_dir, "payments",
+                                      ["db", "transfer_type", "interfacing"]),
+                           read_table(spark, tables_dir, "tenants", ["db", "cutoff_windows"]))
+
+
 def check_cutoff(payments: DataFrame, tenants: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Cut-off state of every (tenant, channel) in use: true, false or NULL (unknown)."""
     keys = payments.select("db", "transfer_type").distinct()

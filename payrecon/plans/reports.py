@@ -241,3 +241,36 @@ def orphan_receipts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_receipts(read_table(spark, tables_dir, "receipts", ["trx_id", "reference"]),
                            read_table(spark, tables_dir, "payments", ["reference"]),
                            read_table(spark, tables_dir, "payment_log", ["reference", "status"]))
+
+
+HOTSPOTS = 20
+
+
+def resend_hotspots(log: DataFrame, payments: DataFrame, k: int = HOTSPOTS) -> DataFrame:
+    """The ``k`` references with the most log rows: their attempts, resends
+    and failures and their share of the whole log.  A reference stuck in a
+    resend loop shows up here long before it shows up in a queue.
+
+    Counting is a partial aggregation per reference, so the hot reference
+    itself is reduced on the map side; the share uses the log size as a
+    scalar subquery, and only the per-reference totals are ranked."""
+    rows = unique_rows(log, "reference", "trx_id", "status")
+    total = rows.select(F.count(F.lit(1))).scalar()
+    per_ref = rows.groupBy("reference").agg(
+        F.count(F.lit(1)).alias("log_rows"),
+        F.count_distinct(F.coalesce("trx_id", F.lit("0"))).alias("attempts"),
+        F.count(F.when(F.col("status") == "3", True)).alias("resends"),
+        F.count(F.when(F.col("status") == "4", True)).alias("failures"))
+    ranked = (per_ref.join(_tenant_of_reference(payments), "reference", "left")
+              .withColumn("share", (F.col("log_rows") / total).cast("double")))
+    order = Window.orderBy(F.col("log_rows").desc(), F.col("reference").asc_nulls_last())
+    top = ranked.orderBy(F.col("log_rows").desc(), F.col("reference").asc_nulls_last()).limit(k)
+    return top.select("reference", "db", "log_rows", "attempts", "resends", "failures", "share",
+                      F.row_number().over(order).cast("int").alias("position"))
+
+
+def resend_hotspots_job(spark: SparkSession, tables_dir: str, k: int = HOTSPOTS) -> DataFrame:
+    """References that dominate the payment log, with their resend churn."""
+    return resend_hotspots(read_table(spark, tables_dir, "payment_log",
+                                      ["seq", "reference", "trx_id", "status"]),
+                           read_table(spark, tables_dir, "payments", ["reference", "db"]), k)
