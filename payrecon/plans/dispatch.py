@@ -17,7 +17,7 @@ from payrecon.operators.attempts import top_attempt
 from payrecon.schemas import INSTRUCTION_FIELDS, INSTRUCTION_REFERENCE_WIRE, camel
 from payrecon.sources import messages as M
 from payrecon.session import run_folder
-from payrecon.sources.sinks import append_new, ensure_table, read_sink
+from payrecon.sources.sinks import append_new, ensure_table, key_bucket, read_sink
 from payrecon.sources.tables import read_table
 
 GATEWAY = "gateway"
@@ -321,13 +321,15 @@ def signing_input_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
 
 
 def write_outbox(spark: SparkSession, documents: DataFrame, path: str) -> DataFrame:
-    """Append documents to the outbox table at ``path`` (partitioned by
-    target), skipping any whose idempotency key is already there; returns the
-    outbox.  No task ever calls a bank or an ERP: delivery reads the outbox."""
-    schema = documents.schema
-    ensure_table(spark, path, schema, ["target"])
-    append_new(spark, documents, path, ["idempotency_key"], schema, ["target"])
-    return read_sink(spark, path, schema)
+    """Append documents to the outbox table at ``path``, skipping any whose
+    idempotency key is already there; returns the outbox.  The table is
+    partitioned by target and a hash bucket of the key, so the check reads
+    only the buckets a batch of documents falls into.  No task ever calls a
+    bank or an ERP: delivery reads the outbox."""
+    rows = documents.withColumn("key_bucket", key_bucket(F.col("idempotency_key")))
+    ensure_table(spark, path, rows.schema, ["target", "key_bucket"])
+    append_new(spark, rows, path, ["idempotency_key"], rows.schema, ["target", "key_bucket"])
+    return read_sink(spark, path, rows.schema).drop("key_bucket")
 
 
 def write_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:

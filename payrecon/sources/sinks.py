@@ -3,15 +3,35 @@
 Tables here are plain Parquet folders.  An append writes only rows whose key
 the table does not hold yet, and Spark commits a write job's files
 atomically, so re-running a step after a failure adds nothing twice.
+
+Sink tables are partitioned by a column derived from the key (a block of the
+arrival sequence, a date, or a hash bucket), so the duplicate check of a
+batch reads only the partitions its own keys fall into, not the whole table.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Arrival sequences per partition block of a sink table.
+SEQ_BLOCK = 1 << 20
+# Hash buckets of a text key in a sink table.
+KEY_BUCKETS = 64
+
+
+def seq_block(seq: Column) -> Column:
+    return F.floor(seq / F.lit(SEQ_BLOCK)).cast("long")
+
+
+def key_bucket(key: Column) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(KEY_BUCKETS)).cast("int")
+
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: Sequence[str] = ()) -> None:
@@ -27,21 +47,36 @@ def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame
     return spark.read.schema(schema).parquet(path)
 
 
+def only_partitions(table: DataFrame, values: Sequence[tuple], columns: Sequence[str]
+                    ) -> DataFrame:
+    """Rows of ``table`` in the listed partitions (static partition pruning)."""
+    if len(columns) == 1:
+        return table.where(F.col(columns[0]).isin([v[0] for v in values]))
+    conds = [reduce(lambda a, b: a & b, [F.col(c) == v for c, v in zip(columns, vals)])
+             for vals in values]
+    return table.where(reduce(lambda a, b: a | b, conds))
+
+
 def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
                schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
     """Append the rows whose key ``path`` does not hold yet.
 
-    When the table is partitioned, only the partitions the batch touches are
-    read for the check (the semi-join on the partition columns prunes them).
+    The partitions a batch touches are listed first (their number is bounded
+    by the partitioning, not by the data), and only those are read for the
+    check.  Each key must map to one partition.
     """
-    existing = read_sink(spark, path, schema).select(*partition_by, *keys)
-    if partition_by:
-        touched = rows.select(*partition_by).distinct()
-        existing = existing.join(touched, list(partition_by), "left_semi")
-    fresh = rows.join(existing.select(*keys).distinct(), list(keys), "left_anti")
-    writer = fresh.select(*schema.fieldNames()).write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
+    rows = rows.select(*schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        existing = read_sink(spark, path, schema)
+        if partition_by:
+            touched = [tuple(r) for r in rows.select(*partition_by).distinct().collect()]
+            if not touched:
+                return
+            existing = only_partitions(existing, touched, partition_by)
+        fresh = rows.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+        writer = fresh.write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+    finally:
+        rows.unpersist()

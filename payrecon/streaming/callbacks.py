@@ -9,14 +9,16 @@ from pyspark.sql import types as T
 
 from payrecon.session import run_folder
 from payrecon.sources import messages as M
+from payrecon.sources.sinks import seq_block
 from payrecon.sources.tables import read_table
 from payrecon.streaming.common import append_new, ensure_table, read_sink, run_to_end, table_stream
 
 S, L, TS = T.StringType(), T.LongType(), T.TimestampType()
 SUCCESSES = T.StructType([T.StructField("seq", L), T.StructField("trx_id", S),
-                          T.StructField("reference", S), T.StructField("event_ts", TS)])
+                          T.StructField("reference", S), T.StructField("event_ts", TS),
+                          T.StructField("seq_block", L)])
 FAILURES = T.StructType([T.StructField("seq", L), T.StructField("reference", S),
-                         T.StructField("event_ts", TS)])
+                         T.StructField("event_ts", TS), T.StructField("seq_block", L)])
 
 
 def label_late(successes: DataFrame, failed_callbacks: DataFrame, log: DataFrame) -> DataFrame:
@@ -39,17 +41,18 @@ def late_callbacks(spark: SparkSession, events: DataFrame, log: DataFrame,
     every failure callback; the label is computed over both tables, so a
     failure that arrives after a success still labels it."""
     succ_path, fail_path = f"{folder}/successes", f"{folder}/failures"
-    ensure_table(spark, succ_path, SUCCESSES)
-    ensure_table(spark, fail_path, FAILURES)
+    ensure_table(spark, succ_path, SUCCESSES, ["seq_block"])
+    ensure_table(spark, fail_path, FAILURES, ["seq_block"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         cb = M.callbacks(batch)
+        block = seq_block(F.col("seq")).alias("seq_block")
         ok = cb.where(F.col("result_code") == "1").select("seq", "trx_id", "reference",
-                                                          "event_ts")
+                                                          "event_ts", block)
         bad = cb.where(~F.coalesce(F.col("result_code") == "1", F.lit(False))).select(
-            "seq", "reference", "event_ts")
-        append_new(spark, ok, succ_path, ["seq"], SUCCESSES)
-        append_new(spark, bad, fail_path, ["seq"], FAILURES)
+            "seq", "reference", "event_ts", block)
+        append_new(spark, ok, succ_path, ["seq"], SUCCESSES, ["seq_block"])
+        append_new(spark, bad, fail_path, ["seq"], FAILURES, ["seq_block"])
 
     run_to_end(events, f"{folder}/checkpoint", handle)
     return label_late(read_sink(spark, succ_path, SUCCESSES),

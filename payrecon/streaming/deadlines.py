@@ -2,13 +2,19 @@
 gateway acceptances that see no outcome within 20 minutes, and verification
 requests that wait up to 140 seconds for their transaction id.
 
-Each micro-batch appends the relevant rows to small state tables, advances
-the event-time watermark (latest event time seen minus the allowed
-lateness), and evaluates the items whose deadline the watermark has passed.
-An item is answered once; an outcome arriving after that does not retract
-the answer.  When the input is drained, the remaining items are evaluated
-against everything seen.  All state lives in tables under the run folder,
-so a restart resumes from them.
+Each micro-batch appends the relevant rows to state tables, advances the
+event-time watermark (latest event time seen minus the allowed lateness),
+and answers the items whose deadline the watermark has now passed: the
+stored items with a deadline between the previous and the new watermark,
+plus items of this batch that arrived after their deadline had already
+passed.  An item is answered once; an outcome arriving after that does not
+retract the answer.  When the input is drained, the remaining items are
+answered against everything seen.
+
+State tables are partitioned so that each step reads only what it needs:
+items and answers by deadline date, outcomes by event date, known ids by a
+hash bucket of the id.  The watermark is kept in a small progress table, so a
+restart resumes exactly.
 """
 
 from __future__ import annotations
@@ -23,16 +29,19 @@ from pyspark.sql import types as T
 
 from payrecon.session import run_folder
 from payrecon.sources import messages as M
+from payrecon.sources.sinks import key_bucket, only_partitions
 from payrecon.streaming.common import append_new, ensure_table, read_sink, run_to_end, table_stream
 
-S, L, TS = T.StringType(), T.LongType(), T.TimestampType()
+S, L, TS, D, I = T.StringType(), T.LongType(), T.TimestampType(), T.DateType(), T.IntegerType()
 TIMEOUT_MINUTES = 20
 VERIFY_WAIT_SECONDS = 140
 # Gateway events arrive out of event-time order (in the recorded traffic up to
-# about two days late); items are evaluated only once the latest event time
+# about two days late); items are answered only once the latest event time
 # seen is this far past their deadline, so a late outcome still counts.
 DEFAULT_LATENESS = _dt.timedelta(hours=48)
 
+PROGRESS = T.StructType([T.StructField("batch_id", L), T.StructField("watermark", TS)])
+
 
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
@@ -42,83 +51,109 @@ def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
 class StateTable:
     schema: T.StructType
     keys: Sequence[str]
+    partition_by: Sequence[str]
 
 
 def run_deadline_stream(spark: SparkSession, stream: DataFrame, folder: str,
                         split: Callable[[DataFrame], Mapping[str, DataFrame]],
                         state: Mapping[str, StateTable], items: str, item_key: str,
-                        deadline: str, evaluate: Callable[..., DataFrame],
-                        answer_schema: T.StructType,
+                        evaluate: Callable[..., DataFrame], answer_schema: T.StructType,
                         lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
-    """Drive a deadline stream to the end of its input; returns the answers."""
+    """Drive a deadline stream to the end of its input; returns the answers.
+
+    Items carry ``deadline_ts`` and ``deadline_date``; answers are keyed by
+    ``item_key`` and partitioned by ``deadline_date``.
+    """
     paths = {name: f"{folder}/{name}" for name in state}
-    answers = f"{folder}/answers"
+    answers, progress = f"{folder}/answers", f"{folder}/progress"
     for name, table in state.items():
-        ensure_table(spark, paths[name], table.schema)
-    ensure_table(spark, answers, answer_schema)
+        ensure_table(spark, paths[name], table.schema, table.partition_by)
+    ensure_table(spark, answers, answer_schema, ["deadline_date"])
+    ensure_table(spark, progress, PROGRESS)
 
     def tables() -> dict[str, DataFrame]:
         return {name: read_sink(spark, paths[name], t.schema) for name, t in state.items()}
 
-    def answer_due(watermark) -> None:
-        current = tables()
-        done = read_sink(spark, answers, answer_schema).select(item_key)
-        due = current[items].join(done, item_key, "left_anti")
-        if watermark is not None:
-            due = due.where(F.col(deadline) <= F.lit(watermark))
-        append_new(spark, evaluate(due, current), answers, [item_key], answer_schema)
+    def answer(due: DataFrame) -> None:
+        dates = [tuple(r) for r in due.select("deadline_date").distinct().collect()]
+        if not dates:
+            return
+        done = only_partitions(read_sink(spark, answers, answer_schema), dates,
+                               ["deadline_date"]).select(item_key)
+        pending = due.join(done, item_key, "left_anti")
+        append_new(spark, evaluate(pending, tables()), answers, [item_key], answer_schema,
+                   ["deadline_date"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parts = split(batch)
         for name, rows in parts.items():
-            append_new(spark, rows, paths[name], state[name].keys, state[name].schema)
+            t = state[name]
+            append_new(spark, rows, paths[name], t.keys, t.schema, t.partition_by)
         latest = batch.select(F.max("event_ts")).first()[0]
-        if latest is not None:
-            answer_due(latest - lateness)
+        previous = read_sink(spark, progress, PROGRESS).select(F.max("watermark")).first()[0]
+        if latest is None:
+            return
+        mark = latest - lateness
+        if previous is not None and mark <= previous:
+            mark = previous
+        stored = tables()[items].where(F.col("deadline_ts") <= F.lit(mark))
+        if previous is not None:
+            stored = stored.where((F.col("deadline_date") >= F.to_date(F.lit(previous)))
+                                  & (F.col("deadline_ts") > F.lit(previous)))
+            late = parts[items].where(F.col("deadline_ts") <= F.lit(previous))
+            stored = stored.unionByName(late)
+        answer(stored.dropDuplicates([item_key]))
+        append_new(spark, spark.createDataFrame([(batch_id, mark)], PROGRESS), progress,
+                   ["batch_id"], PROGRESS)
 
     run_to_end(stream, f"{folder}/checkpoint", handle)
-    answer_due(None)
+    answer(tables()[items])
     return read_sink(spark, answers, answer_schema)
 
 
 # ---------------------------------------------------------------- timeouts
 
-ACCEPTANCES = _schema(("accept_seq", L), ("reference", S), ("trx_id", S),
-                      ("accepted_ts", TS), ("deadline_ts", TS))
-OUTCOMES = _schema(("seq", L), ("reference", S), ("outcome_ts", TS))
+ACCEPTANCES = _schema(("accept_seq", L), ("reference", S), ("trx_id", S), ("accepted_ts", TS),
+                      ("deadline_ts", TS), ("deadline_date", D))
+OUTCOMES = _schema(("seq", L), ("reference", S), ("outcome_ts", TS), ("event_date", D))
 TIMEOUT_ANSWERS = _schema(("accept_seq", L), ("reference", S), ("trx_id", S),
-                          ("accepted_ts", TS), ("deadline_ts", TS), ("timed_out", T.BooleanType()))
+                          ("accepted_ts", TS), ("deadline_ts", TS),
+                          ("timed_out", T.BooleanType()), ("deadline_date", D))
 
 
 def split_gateway_for_timeouts(events: DataFrame, minutes: int = TIMEOUT_MINUTES
                                ) -> dict[str, DataFrame]:
     """Acceptances (responses with code '1' and a reference) and outcomes
     (callbacks of any code, closes) of a batch of gateway events."""
+    deadline = F.col("event_ts") + F.expr(f"INTERVAL {int(minutes)} MINUTES")
     acc = (M.responses(events).where((F.col("result_code") == "1")
                                      & F.col("reference").isNotNull())
            .select(F.col("seq").alias("accept_seq"), "reference", "trx_id",
-                   F.col("event_ts").alias("accepted_ts"),
-                   (F.col("event_ts") + F.expr(f"INTERVAL {int(minutes)} MINUTES"))
-                   .alias("deadline_ts")))
-    callbacks = M.callbacks(events).select("seq", "reference",
-                                           F.col("event_ts").alias("outcome_ts"))
-    closes = M.requests(events, "close").select("seq", "reference",
-                                                F.col("event_ts").alias("outcome_ts"))
-    outcomes = callbacks.unionByName(closes).where(F.col("reference").isNotNull())
+                   F.col("event_ts").alias("accepted_ts"), deadline.alias("deadline_ts"),
+                   F.to_date(deadline).alias("deadline_date")))
+    callbacks = M.callbacks(events).select("seq", "reference", "event_ts")
+    closes = M.requests(events, "close").select("seq", "reference", "event_ts")
+    outcomes = (callbacks.unionByName(closes).where(F.col("reference").isNotNull())
+                .select("seq", "reference", F.col("event_ts").alias("outcome_ts"),
+                        F.to_date("event_ts").alias("event_date")))
     return {"acceptances": acc, "outcomes": outcomes}
 
 
 def evaluate_timeouts(due: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """An acceptance times out when no outcome of its reference falls in
-    [accepted_ts, deadline_ts]."""
+    [accepted_ts, deadline_ts].  Only the outcome dates the due items span
+    are read."""
+    lo, hi = due.select(F.min(F.to_date("accepted_ts")), F.max("deadline_date")).first()
     out = tables["outcomes"]
+    if lo is not None:
+        out = out.where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
     hit = (due.select("accept_seq", "reference", "accepted_ts", "deadline_ts")
            .join(out, "reference", "inner")
            .where(F.col("outcome_ts").between(F.col("accepted_ts"), F.col("deadline_ts")))
            .select("accept_seq").distinct().withColumn("_hit", F.lit(True)))
     return due.join(hit, "accept_seq", "left").select(
         "accept_seq", "reference", "trx_id", "accepted_ts", "deadline_ts",
-        F.col("_hit").isNull().alias("timed_out"))
+        F.col("_hit").isNull().alias("timed_out"), "deadline_date")
 
 
 def stream_timeouts(spark: SparkSession, events: DataFrame, folder: str,
@@ -127,11 +162,11 @@ def stream_timeouts(spark: SparkSession, events: DataFrame, folder: str,
     """Report every acceptance that sees no outcome within ``minutes``."""
     answers = run_deadline_stream(
         spark, events, folder, lambda b: split_gateway_for_timeouts(b, minutes),
-        {"acceptances": StateTable(ACCEPTANCES, ["accept_seq"]),
-         "outcomes": StateTable(OUTCOMES, ["seq"])},
-        "acceptances", "accept_seq", "deadline_ts", evaluate_timeouts, TIMEOUT_ANSWERS,
-        lateness)
-    return answers.where("timed_out").drop("timed_out")
+        {"acceptances": StateTable(ACCEPTANCES, ["accept_seq"], ["deadline_date"]),
+         "outcomes": StateTable(OUTCOMES, ["seq"], ["event_date"])},
+        "acceptances", "accept_seq", evaluate_timeouts, TIMEOUT_ANSWERS, lateness)
+    return answers.where("timed_out").select("accept_seq", "reference", "trx_id",
+                                             "accepted_ts", "deadline_ts")
 
 
 def stream_timeouts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -142,31 +177,39 @@ def stream_timeouts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- verification
 
-REQUESTS = _schema(("seq", L), ("trx_id", S), ("event_ts", TS), ("deadline_ts", TS))
-KNOWN_IDS = _schema(("seq", L), ("trx_id", S), ("reference", S), ("event_ts", TS))
+REQUESTS = _schema(("seq", L), ("trx_id", S), ("event_ts", TS), ("deadline_ts", TS),
+                   ("deadline_date", D))
+KNOWN_IDS = _schema(("seq", L), ("trx_id", S), ("reference", S), ("event_ts", TS),
+                    ("trx_bucket", I))
 VERIFY_ANSWERS = _schema(("seq", L), ("trx_id", S), ("found", T.BooleanType()),
-                         ("reference", S), ("answered_ts", TS))
+                         ("reference", S), ("answered_ts", TS), ("deadline_date", D))
 
 
 def split_gateway_for_verification(events: DataFrame, wait_seconds: int = VERIFY_WAIT_SECONDS
                                    ) -> dict[str, DataFrame]:
     """Verification requests and ids made known by accepting responses."""
+    deadline = F.col("event_ts") + F.expr(f"INTERVAL {int(wait_seconds)} SECONDS")
     requests = M.requests(events, "verify").select(
-        "seq", "trx_id", "event_ts",
-        (F.col("event_ts") + F.expr(f"INTERVAL {int(wait_seconds)} SECONDS")).alias("deadline_ts"))
+        "seq", "trx_id", "event_ts", deadline.alias("deadline_ts"),
+        F.to_date(deadline).alias("deadline_date"))
     known = (M.responses(events).where((F.col("result_code") == "1")
                                        & F.col("trx_id").isNotNull())
-             .select("seq", "trx_id", "reference", "event_ts"))
+             .select("seq", "trx_id", "reference", "event_ts",
+                     key_bucket(F.col("trx_id")).alias("trx_bucket")))
     return {"requests": requests, "known": known}
 
 
 def evaluate_verification(due: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Found when an accepting response with the id is no later than the
     deadline; the earliest such response gives the reference and the time
-    the request could be answered."""
-    known = tables["known"].select("trx_id", F.col("event_ts").alias("known_ts"),
-                                   F.col("seq").alias("known_seq"),
-                                   F.col("reference").alias("known_ref"))
+    the request could be answered.  Only the id buckets of the due requests
+    are read."""
+    buckets = [tuple(r) for r in due.select(key_bucket(F.col("trx_id")).alias("b"))
+               .distinct().collect()]
+    known = only_partitions(tables["known"], buckets, ["trx_bucket"]) if buckets \
+        else tables["known"].limit(0)
+    known = known.select("trx_id", F.col("event_ts").alias("known_ts"),
+                         F.col("seq").alias("known_seq"), F.col("reference").alias("known_ref"))
     first = (due.select("seq", "trx_id", "deadline_ts").join(known, "trx_id", "inner")
              .where(F.col("known_ts") <= F.col("deadline_ts"))
              .groupBy("seq").agg(F.min(F.struct("known_ts", "known_seq", "known_ref"))
@@ -176,17 +219,20 @@ def evaluate_verification(due: DataFrame, tables: Mapping[str, DataFrame]) -> Da
     answered = (F.when(found & (F.col("k.known_ts") <= F.col("event_ts")), F.col("event_ts"))
                 .when(found, F.col("k.known_ts")))
     return joined.select("seq", "trx_id", found.alias("found"),
-                         F.col("k.known_ref").alias("reference"), answered.alias("answered_ts"))
+                         F.col("k.known_ref").alias("reference"), answered.alias("answered_ts"),
+                         "deadline_date")
 
 
 def stream_verification(spark: SparkSession, events: DataFrame, folder: str,
                         wait_seconds: int = VERIFY_WAIT_SECONDS,
                         lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Answer each verification request once, waiting for its id to be known."""
-    return run_deadline_stream(
+    answers = run_deadline_stream(
         spark, events, folder, lambda b: split_gateway_for_verification(b, wait_seconds),
-        {"requests": StateTable(REQUESTS, ["seq"]), "known": StateTable(KNOWN_IDS, ["seq"])},
-        "requests", "seq", "deadline_ts", evaluate_verification, VERIFY_ANSWERS, lateness)
+        {"requests": StateTable(REQUESTS, ["seq"], ["deadline_date"]),
+         "known": StateTable(KNOWN_IDS, ["seq"], ["trx_bucket"])},
+        "requests", "seq", evaluate_verification, VERIFY_ANSWERS, lateness)
+    return answers.select("seq", "trx_id", "found", "reference", "answered_ts")
 
 
 def stream_verification_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -16,19 +16,22 @@ from pyspark.sql import types as T
 from payrecon.plans import admission
 from payrecon.plans.dispatch import idempotency_key, instruction_payload, route_dispatch
 from payrecon.session import run_folder
+from payrecon.sources import messages as M
+from payrecon.sources.sinks import key_bucket, only_partitions
 from payrecon.sources.tables import read_table
 from payrecon.streaming.common import append_new, ensure_table, read_sink, run_to_end, table_stream
 
 S, I, L = T.StringType(), T.IntegerType(), T.LongType()
 DECISIONS = T.StructType([T.StructField("seq", L), T.StructField("reference", S),
                           T.StructField("out_type", S), T.StructField("decision", S),
-                          T.StructField("resend_no", I), T.StructField("details_dropped", I)])
+                          T.StructField("resend_no", I), T.StructField("details_dropped", I),
+                          T.StructField("ref_bucket", I)])
 ROUTES = T.StructType([T.StructField("reference", S), T.StructField("resend_count", I),
                        T.StructField("db", S), T.StructField("transfer_type", S),
-                       T.StructField("route", S)])
+                       T.StructField("route", S), T.StructField("ref_bucket", I)])
 OUTBOX = T.StructType([T.StructField("target", S), T.StructField("reference", S),
                        T.StructField("resend_count", I), T.StructField("idempotency_key", S),
-                       T.StructField("payload", S)])
+                       T.StructField("payload", S), T.StructField("key_bucket", I)])
 
 
 def known_headers(payments: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -65,12 +68,20 @@ def stream_dispatch(spark: SparkSession, submissions: DataFrame, payments: DataF
     """Admit and route submissions as they arrive; returns all decisions."""
     paths = {"decisions": f"{folder}/decisions", "routes": f"{folder}/routes",
              "outbox": f"{folder}/outbox"}
-    ensure_table(spark, paths["decisions"], DECISIONS)
-    ensure_table(spark, paths["routes"], ROUTES)
-    ensure_table(spark, paths["outbox"], OUTBOX, ["target"])
+    ensure_table(spark, paths["decisions"], DECISIONS, ["ref_bucket"])
+    ensure_table(spark, paths["routes"], ROUTES, ["ref_bucket"])
+    ensure_table(spark, paths["outbox"], OUTBOX, ["target", "key_bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        committed = read_sink(spark, paths["decisions"], DECISIONS)
+        parsed = M.submission_bodies(batch)
+        refs = parsed.select(F.when(M.admissible(parsed), F.col("b.referency")).alias("reference"))
+        buckets = [tuple(r) for r in refs.select(key_bucket(F.col("reference")).alias("b"))
+                   .distinct().collect()]
+        if not buckets:
+            return
+        # Only the decision partitions of this batch's references are read.
+        committed = only_partitions(read_sink(spark, paths["decisions"], DECISIONS), buckets,
+                                    ["ref_bucket"])
         fresh = batch.join(committed.select("seq"), "seq", "left_anti").persist()
         try:
             decided = admission.admit_submissions(
@@ -78,18 +89,21 @@ def stream_dispatch(spark: SparkSession, submissions: DataFrame, payments: DataF
             as_of = fresh.select(F.max("event_ts")).first()[0]
             if as_of is not None:
                 routes, outbox = route_admitted(fresh, decided, tenants, replies, as_of)
-                append_new(spark, outbox, paths["outbox"], ["idempotency_key"], OUTBOX,
-                           ["target"])
-                append_new(spark, routes, paths["routes"], ["reference", "resend_count"], ROUTES)
+                append_new(spark, outbox.withColumn("key_bucket",
+                                                    key_bucket(F.col("idempotency_key"))),
+                           paths["outbox"], ["idempotency_key"], OUTBOX, ["target", "key_bucket"])
+                append_new(spark, routes.withColumn("ref_bucket", key_bucket(F.col("reference"))),
+                           paths["routes"], ["reference", "resend_count"], ROUTES, ["ref_bucket"])
             # Decisions are committed last: a batch retried after a failure
             # recomputes the same routes and documents, which the sinks skip.
-            append_new(spark, decided, paths["decisions"], ["seq"], DECISIONS)
+            append_new(spark, decided.withColumn("ref_bucket", key_bucket(F.col("reference"))),
+                       paths["decisions"], ["seq"], DECISIONS, ["ref_bucket"])
             decided.unpersist()
         finally:
             fresh.unpersist()
 
     run_to_end(submissions, f"{folder}/checkpoint", handle)
-    return read_sink(spark, paths["decisions"], DECISIONS)
+    return read_sink(spark, paths["decisions"], DECISIONS).drop("ref_bucket")
 
 
 def stream_dispatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
