@@ -74,6 +74,9 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[s
                 return
             existing = only_partitions(existing, touched, partition_by)
         fresh = rows.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+        # Let adaptive execution size the output: few files per partition
+        # value, and a skewed value split over several tasks.
+        fresh = fresh.hint("rebalance", *partition_by)
         writer = fresh.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

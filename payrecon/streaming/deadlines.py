@@ -12,7 +12,8 @@ retract the answer.  When the input is drained, the remaining items are
 answered against everything seen.
 
 State tables are partitioned so that each step reads only what it needs:
-items and answers by deadline date, outcomes by event date, known ids by a
+items and answers by the week of their deadline, outcomes by the week of the
+event, known ids by a
 hash bucket of the id.  The watermark is kept in a small progress table, so a
 restart resumes exactly.
 """
@@ -23,6 +24,7 @@ import datetime as _dt
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -43,6 +45,11 @@ DEFAULT_LATENESS = _dt.timedelta(hours=48)
 PROGRESS = T.StructType([T.StructField("batch_id", L), T.StructField("watermark", TS)])
 
 
+def week_of(ts) -> F.Column:
+    """Monday of the week of a timestamp: the partition block of state tables."""
+    return F.to_date(F.date_trunc("week", ts))
+
+
 def _schema(*fields: tuple[str, T.DataType]) -> T.StructType:
     return T.StructType([T.StructField(n, t) for n, t in fields])
 
@@ -61,30 +68,37 @@ def run_deadline_stream(spark: SparkSession, stream: DataFrame, folder: str,
                         lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
     """Drive a deadline stream to the end of its input; returns the answers.
 
-    Items carry ``deadline_ts`` and ``deadline_date``; answers are keyed by
-    ``item_key`` and partitioned by ``deadline_date``.
+    Items carry ``deadline_ts`` and ``deadline_week``; answers are keyed by
+    ``item_key`` and partitioned by ``deadline_week``.
     """
     paths = {name: f"{folder}/{name}" for name in state}
     answers, progress = f"{folder}/answers", f"{folder}/progress"
     for name, table in state.items():
         ensure_table(spark, paths[name], table.schema, table.partition_by)
-    ensure_table(spark, answers, answer_schema, ["deadline_date"])
+    ensure_table(spark, answers, answer_schema, ["deadline_week"])
     ensure_table(spark, progress, PROGRESS)
 
     def tables() -> dict[str, DataFrame]:
         return {name: read_sink(spark, paths[name], t.schema) for name, t in state.items()}
 
     def answer(due: DataFrame) -> None:
-        dates = [tuple(r) for r in due.select("deadline_date").distinct().collect()]
+        dates = [tuple(r) for r in due.select("deadline_week").distinct().collect()]
         if not dates:
             return
         done = only_partitions(read_sink(spark, answers, answer_schema), dates,
-                               ["deadline_date"]).select(item_key)
+                               ["deadline_week"]).select(item_key)
         pending = due.join(done, item_key, "left_anti")
         append_new(spark, evaluate(pending, tables()), answers, [item_key], answer_schema,
-                   ["deadline_date"])
+                   ["deadline_week"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            step(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def step(batch: DataFrame, batch_id: int) -> None:
         parts = split(batch)
         for name, rows in parts.items():
             t = state[name]
@@ -98,7 +112,7 @@ def run_deadline_stream(spark: SparkSession, stream: DataFrame, folder: str,
             mark = previous
         stored = tables()[items].where(F.col("deadline_ts") <= F.lit(mark))
         if previous is not None:
-            stored = stored.where((F.col("deadline_date") >= F.to_date(F.lit(previous)))
+            stored = stored.where((F.col("deadline_week") >= week_of(F.lit(previous)))
                                   & (F.col("deadline_ts") > F.lit(previous)))
             late = parts[items].where(F.col("deadline_ts") <= F.lit(previous))
             stored = stored.unionByName(late)
@@ -114,11 +128,11 @@ def run_deadline_stream(spark: SparkSession, stream: DataFrame, folder: str,
 # ---------------------------------------------------------------- timeouts
 
 ACCEPTANCES = _schema(("accept_seq", L), ("reference", S), ("trx_id", S), ("accepted_ts", TS),
-                      ("deadline_ts", TS), ("deadline_date", D))
-OUTCOMES = _schema(("seq", L), ("reference", S), ("outcome_ts", TS), ("event_date", D))
+                      ("deadline_ts", TS), ("deadline_week", D))
+OUTCOMES = _schema(("seq", L), ("reference", S), ("outcome_ts", TS), ("event_week", D))
 TIMEOUT_ANSWERS = _schema(("accept_seq", L), ("reference", S), ("trx_id", S),
                           ("accepted_ts", TS), ("deadline_ts", TS),
-                          ("timed_out", T.BooleanType()), ("deadline_date", D))
+                          ("timed_out", T.BooleanType()), ("deadline_week", D))
 
 
 def split_gateway_for_timeouts(events: DataFrame, minutes: int = TIMEOUT_MINUTES
@@ -130,30 +144,30 @@ def split_gateway_for_timeouts(events: DataFrame, minutes: int = TIMEOUT_MINUTES
                                      & F.col("reference").isNotNull())
            .select(F.col("seq").alias("accept_seq"), "reference", "trx_id",
                    F.col("event_ts").alias("accepted_ts"), deadline.alias("deadline_ts"),
-                   F.to_date(deadline).alias("deadline_date")))
+                   week_of(deadline).alias("deadline_week")))
     callbacks = M.callbacks(events).select("seq", "reference", "event_ts")
     closes = M.requests(events, "close").select("seq", "reference", "event_ts")
     outcomes = (callbacks.unionByName(closes).where(F.col("reference").isNotNull())
                 .select("seq", "reference", F.col("event_ts").alias("outcome_ts"),
-                        F.to_date("event_ts").alias("event_date")))
+                        week_of(F.col("event_ts")).alias("event_week")))
     return {"acceptances": acc, "outcomes": outcomes}
 
 
 def evaluate_timeouts(due: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """An acceptance times out when no outcome of its reference falls in
-    [accepted_ts, deadline_ts].  Only the outcome dates the due items span
+    [accepted_ts, deadline_ts].  Only the outcome weeks the due items span
     are read."""
-    lo, hi = due.select(F.min(F.to_date("accepted_ts")), F.max("deadline_date")).first()
+    lo, hi = due.select(F.min(week_of(F.col("accepted_ts"))), F.max("deadline_week")).first()
     out = tables["outcomes"]
     if lo is not None:
-        out = out.where(F.col("event_date").between(F.lit(lo), F.lit(hi)))
+        out = out.where(F.col("event_week").between(F.lit(lo), F.lit(hi)))
     hit = (due.select("accept_seq", "reference", "accepted_ts", "deadline_ts")
            .join(out, "reference", "inner")
            .where(F.col("outcome_ts").between(F.col("accepted_ts"), F.col("deadline_ts")))
            .select("accept_seq").distinct().withColumn("_hit", F.lit(True)))
     return due.join(hit, "accept_seq", "left").select(
         "accept_seq", "reference", "trx_id", "accepted_ts", "deadline_ts",
-        F.col("_hit").isNull().alias("timed_out"), "deadline_date")
+        F.col("_hit").isNull().alias("timed_out"), "deadline_week")
 
 
 def stream_timeouts(spark: SparkSession, events: DataFrame, folder: str,
@@ -162,8 +176,8 @@ def stream_timeouts(spark: SparkSession, events: DataFrame, folder: str,
     """Report every acceptance that sees no outcome within ``minutes``."""
     answers = run_deadline_stream(
         spark, events, folder, lambda b: split_gateway_for_timeouts(b, minutes),
-        {"acceptances": StateTable(ACCEPTANCES, ["accept_seq"], ["deadline_date"]),
-         "outcomes": StateTable(OUTCOMES, ["seq"], ["event_date"])},
+        {"acceptances": StateTable(ACCEPTANCES, ["accept_seq"], ["deadline_week"]),
+         "outcomes": StateTable(OUTCOMES, ["seq"], ["event_week"])},
         "acceptances", "accept_seq", evaluate_timeouts, TIMEOUT_ANSWERS, lateness)
     return answers.where("timed_out").select("accept_seq", "reference", "trx_id",
                                              "accepted_ts", "deadline_ts")
@@ -178,11 +192,11 @@ def stream_timeouts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- verification
 
 REQUESTS = _schema(("seq", L), ("trx_id", S), ("event_ts", TS), ("deadline_ts", TS),
-                   ("deadline_date", D))
+                   ("deadline_week", D))
 KNOWN_IDS = _schema(("seq", L), ("trx_id", S), ("reference", S), ("event_ts", TS),
                     ("trx_bucket", I))
 VERIFY_ANSWERS = _schema(("seq", L), ("trx_id", S), ("found", T.BooleanType()),
-                         ("reference", S), ("answered_ts", TS), ("deadline_date", D))
+                         ("reference", S), ("answered_ts", TS), ("deadline_week", D))
 
 
 def split_gateway_for_verification(events: DataFrame, wait_seconds: int = VERIFY_WAIT_SECONDS
@@ -191,7 +205,7 @@ def split_gateway_for_verification(events: DataFrame, wait_seconds: int = VERIFY
     deadline = F.col("event_ts") + F.expr(f"INTERVAL {int(wait_seconds)} SECONDS")
     requests = M.requests(events, "verify").select(
         "seq", "trx_id", "event_ts", deadline.alias("deadline_ts"),
-        F.to_date(deadline).alias("deadline_date"))
+        week_of(deadline).alias("deadline_week"))
     known = (M.responses(events).where((F.col("result_code") == "1")
                                        & F.col("trx_id").isNotNull())
              .select("seq", "trx_id", "reference", "event_ts",
@@ -220,7 +234,7 @@ def evaluate_verification(due: DataFrame, tables: Mapping[str, DataFrame]) -> Da
                 .when(found, F.col("k.known_ts")))
     return joined.select("seq", "trx_id", found.alias("found"),
                          F.col("k.known_ref").alias("reference"), answered.alias("answered_ts"),
-                         "deadline_date")
+                         "deadline_week")
 
 
 def stream_verification(spark: SparkSession, events: DataFrame, folder: str,
@@ -229,7 +243,7 @@ def stream_verification(spark: SparkSession, events: DataFrame, folder: str,
     """Answer each verification request once, waiting for its id to be known."""
     answers = run_deadline_stream(
         spark, events, folder, lambda b: split_gateway_for_verification(b, wait_seconds),
-        {"requests": StateTable(REQUESTS, ["seq"], ["deadline_date"]),
+        {"requests": StateTable(REQUESTS, ["seq"], ["deadline_week"]),
          "known": StateTable(KNOWN_IDS, ["seq"], ["trx_bucket"])},
         "requests", "seq", evaluate_verification, VERIFY_ANSWERS, lateness)
     return answers.select("seq", "trx_id", "found", "reference", "answered_ts")

@@ -9,6 +9,7 @@ by reference and resend number, by idempotency key).
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,6 +74,13 @@ def stream_dispatch(spark: SparkSession, submissions: DataFrame, payments: DataF
     ensure_table(spark, paths["outbox"], OUTBOX, ["target", "key_bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            step(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def step(batch: DataFrame, batch_id: int) -> None:
         parsed = M.submission_bodies(batch)
         refs = parsed.select(F.when(M.admissible(parsed), F.col("b.referency")).alias("reference"))
         buckets = [tuple(r) for r in refs.select(key_bucket(F.col("reference")).alias("b"))
