@@ -48,5 +48,5 @@ def run_to_end(stream: DataFrame, checkpoint: str,
 
 
 def max_event_time(batch: DataFrame, column: str):
-    """Latest event time of a micro-batch (one value to the driver)."""
+    """Latest event time of a micro-batch (a single collected value)."""
     return batch.select(F.max(column)).first()[0]
