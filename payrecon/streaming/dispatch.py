@@ -50,9 +50,13 @@ def route_admitted(submissions: DataFrame, decided: DataFrame, tenants: DataFram
     those routed to 'send'."""
     headers = admission.admitted_headers(submissions, decided)
     instructions = admission.admitted_instructions(submissions, decided)
+    # Only the ERP totals of this batch's payments are looked up.
+    wanted = headers.select(F.col("reference").alias("lookup_key")).distinct()
+    totals = (replies.where(F.col("kind") == "total")
+              .join(wanted, "lookup_key", "left_semi"))
     routed = route_dispatch(headers, headers.select("reference"),
                             instructions.select("reference", "debit_amount"),
-                            tenants, replies, as_of)
+                            tenants, totals, as_of)
     routes = routed.select("reference", "resend_count", "db", "transfer_type", "route")
     target = F.lit("gateway")
     sends = (routes.where(F.col("route") == "send").select("reference", "resend_count")
@@ -97,11 +101,19 @@ def stream_dispatch(spark: SparkSession, submissions: DataFrame, payments: DataF
             as_of = fresh.select(F.max("event_ts")).first()[0]
             if as_of is not None:
                 routes, outbox = route_admitted(fresh, decided, tenants, replies, as_of)
-                append_new(spark, outbox.withColumn("key_bucket",
-                                                    key_bucket(F.col("idempotency_key"))),
-                           paths["outbox"], ["idempotency_key"], OUTBOX, ["target", "key_bucket"])
-                append_new(spark, routes.withColumn("ref_bucket", key_bucket(F.col("reference"))),
-                           paths["routes"], ["reference", "resend_count"], ROUTES, ["ref_bucket"])
+                # Routing is computed once and shared by both sinks.
+                routes = routes.persist(StorageLevel.MEMORY_AND_DISK)
+                try:
+                    append_new(spark, outbox.withColumn("key_bucket",
+                                                        key_bucket(F.col("idempotency_key"))),
+                               paths["outbox"], ["idempotency_key"], OUTBOX,
+                               ["target", "key_bucket"])
+                    append_new(spark, routes.withColumn("ref_bucket",
+                                                        key_bucket(F.col("reference"))),
+                               paths["routes"], ["reference", "resend_count"], ROUTES,
+                               ["ref_bucket"])
+                finally:
+                    routes.unpersist()
             # Decisions are committed last: a batch retried after a failure
             # recomputes the same routes and documents, which the sinks skip.
             append_new(spark, decided.withColumn("ref_bucket", key_bucket(F.col("reference"))),
