@@ -107,6 +107,11 @@ JOBS = {
     "orphan_receipts": reports.orphan_receipts_job,
     "resend_hotspots": reports.resend_hotspots_job,
     "cutoff_schedule": dispatch.cutoff_schedule_job,
+    "upsert_instructions": admission.upsert_instructions_job,
+    "filter_by_state": history.filter_by_state_job,
+    "join_attempts": history.join_attempts_job,
+    "join_instruction_tenant": dispatch.join_instruction_tenant_job,
+    "sort_output": history.sort_output_job,
     "stream_dispatch": s_dispatch.stream_dispatch_job,
     "stream_receipts": s_receipts.stream_receipts_job,
     "stream_timeouts": s_deadlines.stream_timeouts_job,

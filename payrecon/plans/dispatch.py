@@ -339,3 +339,21 @@ def write_outbox_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, "instructions"))
     out = write_outbox(spark, docs, f"{run_folder(spark, 'outbox')}/outbox")
     return out.select("target", "reference", "resend_count", "idempotency_key", "payload")
+
+
+def join_instruction_tenant(instructions: DataFrame, payments: DataFrame,
+                            tenants: DataFrame) -> DataFrame:
+    """Instruction, header and tenant joined: reference, then database name
+    plus client id (all exact)."""
+    keys = payments.select("reference", "db", "client_id").distinct()
+    return (instructions.join(keys, "reference", "inner")
+            .join(tenants.select("db", "client_id", "db_code"), ["db", "client_id"], "inner"))
+
+
+def join_instruction_tenant_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Instructions with their header's tenant code and client id."""
+    out = join_instruction_tenant(
+        read_table(spark, tables_dir, "instructions", ["reference", "debit_amount"]),
+        read_table(spark, tables_dir, "payments", ["reference", "db", "client_id"]),
+        read_table(spark, tables_dir, "tenants", ["db", "client_id", "db_code"]))
+    return out.select("reference", "db", "client_id", "db_code", "debit_amount")

@@ -282,3 +282,46 @@ def last_per_key_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Latest ERP-approved total per tenant and reference."""
     return M.last_totals(read_table(spark, tables_dir, "erp_replies"), by_db=True).select(
         "db", "reference", F.col("erp_total").alias("total_amount"), "entries", "replies")
+
+
+def filter_by_state(df: DataFrame, column: str, include: Sequence[str] | None = None,
+                    exclude: Sequence[str] | None = None) -> DataFrame:
+    """Rows whose flag is in ``include`` and not in ``exclude``; a NULL flag
+    passes neither test, as in SQL."""
+    cond = F.col(column).isNotNull()
+    if include is not None:
+        cond = cond & F.col(column).isin(list(include))
+    if exclude is not None:
+        cond = cond & ~F.col(column).isin(list(exclude))
+    return df.where(cond)
+
+
+def filter_by_state_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Headers handed to the gateway (interfacing '1') that are not marked successful."""
+    p = read_table(spark, tables_dir, "payments",
+                   ["reference", "db", "interfacing", "success", "cutoff"])
+    handled = filter_by_state(p, "interfacing", include=["1"])
+    return filter_by_state(handled, "success", exclude=["Y"])
+
+
+def join_attempts(payments: DataFrame, log: DataFrame) -> DataFrame:
+    """Headers joined to their reference's top attempt (the log grouped first)."""
+    return payments.join(A.top_attempt(log), "reference", "inner")
+
+
+def join_attempts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each header with the top logged attempt of its reference."""
+    p = read_table(spark, tables_dir, "payments", ["reference", "db", "interfacing"])
+    return join_attempts(p, _log(spark, tables_dir, "reference", "trx_id")).select(
+        "reference", "db", "interfacing", "trx_id", "action", "attempts")
+
+
+def sort_output(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Ascending sort on the keys with NULLs last, as the ERP's SQL orders."""
+    return df.orderBy(*[F.col(k).asc_nulls_last() for k in keys])
+
+
+def sort_output_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Partners ordered by card code (NULLs last)."""
+    p = read_table(spark, tables_dir, "partners", ["card_code", "card_name", "update_date"])
+    return sort_output(p, ["card_code"])

@@ -115,3 +115,12 @@ def test_sweep_boundary_and_exemptions(spark):
     ages = {r.reference: r.age_minutes for r in
             sweep_timeouts(payments, log, receipts, as_of).collect()}
     assert ages["A"] == 20.0
+
+
+def test_extract_rows_come_in_card_code_order(spark, sf_mid):
+    from payrecon.catalog import JOBS
+    for name in ("partner_extract", "sort_output"):
+        codes = [r.card_code for r in JOBS[name](spark, sf_mid).collect()]
+        present = [c for c in codes if c is not None]
+        assert present == sorted(present), name
+        assert codes[:len(present)] == present, name
