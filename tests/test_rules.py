@@ -124,3 +124,59 @@ def test_extract_rows_come_in_card_code_order(spark, sf_mid):
         present = [c for c in codes if c is not None]
         assert present == sorted(present), name
         assert codes[:len(present)] == present, name
+
+
+def test_route_order_of_checks(spark):
+    from payrecon.plans.dispatch import route_dispatch
+    tenants = table(spark, "tenants", [
+        {"db": "A", "cutoff_windows": windows(("1", "0000", "2400"), ("2", "0800", "0900"))}])
+    base = {"interfacing": "0", "transfer_type": "1", "db": "A"}
+    payments = table(spark, "payments", [
+        {**base, "reference": "hold", "transfer_type": "3"},
+        {**base, "reference": "cut", "transfer_type": "2"},
+        {**base, "reference": "noins"},
+        {**base, "reference": "diff"},
+        {**base, "reference": "nototal"},
+        {**base, "reference": "send"},
+        {**base, "reference": "nolog"},
+        {**base, "reference": "done", "interfacing": "1"}])
+    log = table(spark, "payment_log", [{"seq": i, "reference": r, "status": "1",
+                                        "trans_ts": ts("2025-03-01T00:00:00")}
+                                       for i, r in enumerate(["hold", "cut", "noins", "diff",
+                                                              "nototal", "send", "done"])])
+    instructions = table(spark, "instructions", [
+        {"reference": "diff", "debit_amount": Decimal("10.00")},
+        {"reference": "nototal", "debit_amount": Decimal("10.00")},
+        {"reference": "send", "debit_amount": Decimal("9.00")},
+        {"reference": "send", "debit_amount": Decimal("10.00")}])
+    replies = table(spark, "erp_replies", [
+        {"seq": 1, "db": "A", "lookup_key": "diff", "kind": "total",
+         "body": '[{"totalAmount": "10.004000"}]', "received_ts": ts("2025-03-01T00:00:00")},
+        {"seq": 2, "db": "A", "lookup_key": "send", "kind": "total",
+         "body": '{"0": {"totalAmount": "1.000000"}, "1": {"totalAmount": "10.000000"}}',
+         "received_ts": ts("2025-03-01T00:00:00")},
+        {"seq": 3, "db": "B", "lookup_key": "nototal", "kind": "total",
+         "body": '[{"totalAmount": "10.000000"}]', "received_ts": ts("2025-03-01T00:00:00")}])
+    routes = {r.reference: r.route for r in route_dispatch(
+        payments, log, instructions, tenants, replies, "2025-04-01T10:00:00Z").collect()}
+    assert routes == {"hold": "hold", "cut": "cutoff", "noins": "no_instruction",
+                      "diff": "mismatch", "nototal": "mismatch", "send": "send"}
+
+
+def test_tender_rules(spark):
+    from payrecon.plans.pos import resolve_tender
+    partners = spark.createDataFrame(
+        [("B-CASH2", "Kas CASH ON HAND"), ("B-CASH1", "CASH ON HAND toko"), ("B-NUSA", "EDC NUSA"),
+         ("B-NUSA0", "Settlement EDC NUSA"), ("B-low", "edc nusa")],
+        "card_code string, card_name string")
+    keys = spark.createDataFrame(
+        [("d1", "Tunai", ""), ("d2", "Tunai", "  "), ("d3", "QPAY", "EDC NUSA"),
+         ("d4", "Debit", "EDC NUSA"), ("d5", "Debit", ""), ("d6", "Tunai", "EDC NUSA"),
+         ("d7", "Debit", "EDC NONE"), ("d8", "tunai", None)],
+        "docnumber string, cardtype string, edc string")
+    got = {r.docnumber: (r.rule, r.tender_account)
+           for r in resolve_tender(keys, partners).collect()}
+    assert got == {"d1": ("cash", "B-CASH1"), "d2": ("cash", "B-CASH1"),
+                   "d3": ("wallet", "B-WALLET"), "d4": ("terminal", "B-NUSA"),
+                   "d5": ("unresolved", None), "d6": ("terminal", "B-NUSA"),
+                   "d7": ("terminal", None), "d8": ("unresolved", None)}
