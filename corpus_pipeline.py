@@ -41,7 +41,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     vocabulary = byte_bpe.Vocabulary(spark, os.environ["TOKENIZER_DIR"])
     keep = ("doc_id", "lang", "source", "text_sha256")
     texts = docs.withColumn("text_sha256", F.sha2("text", 256))
-    decoded = byte_bpe.decode(byte_bpe.encode(texts, vocabulary, keep), vocabulary, keep)
+    decoded = byte_bpe.encode_and_decode(texts, vocabulary, keep)
     return decoded.select("doc_id", "lang", "source", "ids", F.size("ids").alias("n_tokens"),
                           (F.sha2("data", 256) == F.coalesce("text_sha256", F.sha2(F.lit(""), 256))).alias("exact"))
 

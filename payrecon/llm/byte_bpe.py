@@ -26,9 +26,11 @@ from payrecon.session import ship_package
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are split; (?U) makes \s cover all white space.
 SPLIT = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Pieces a worker remembers, and tokens it decodes at a time.
-MAX_KNOWN = 1_000_000
-DECODE_TOKENS = 2_000_000
+# Pieces a worker remembers, new pieces it encodes at a time, and pieces or
+# tokens of whole texts that it handles at a time.
+MAX_KNOWN = 500_000
+ENCODE_PIECES = 50_000
+LOT = 500_000
 
 ENCODE_SQL = """
 WITH RECURSIVE merged (piece, ids) USING KEY (piece) AS (
@@ -62,7 +64,7 @@ class Codec:
     """The vocabulary's tables in a DuckDB session of this process."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "400MB"})
+        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         cuts = [(ranks[t[:i]] << 32 | ranks[t[i:]], r) for t, r in ranks.items()
                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         merges = pa.table({"pair": pa.array([c[0] for c in cuts], pa.int64()),
@@ -75,7 +77,7 @@ class Codec:
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM v")
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.ranks = ranks
-        self.known: dict[str, np.ndarray] = {}
+        self.known: dict[str, bytes] = {}
 
     def _encode_new(self, pieces: list[str]) -> None:
         data = [p.encode() for p in pieces]
@@ -86,8 +88,8 @@ class Codec:
         self.db.register("pieces", table)
         found = self.db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
         self.db.unregister("pieces")
-        cuts = found.offsets.to_numpy()
-        self.known.update(zip(pieces, np.split(found.values.to_numpy()[cuts[0]:], cuts[1:-1] - cuts[0])))
+        cuts, data = (4 * found.offsets.to_numpy()).tolist(), found.values.to_numpy().tobytes()
+        self.known.update((p, data[a:b]) for p, a, b in zip(pieces, cuts[:-1], cuts[1:]))
 
     def encode(self, pieces: pa.ListArray) -> pa.ListArray:
         """Token ids of each text, given as the list of its pieces."""
@@ -98,15 +100,16 @@ class Codec:
         new = [p for p in names if p not in self.known]
         for p in new:
             if (rank := self.ranks.get(p.encode())) is not None:
-                self.known[p] = np.array([rank], np.int32)
-        if new := [p for p in new if p not in self.known]:
-            self._encode_new(new)
+                self.known[p] = np.int32(rank).tobytes()
+        new = [p for p in new if p not in self.known]
+        for a in range(0, len(new), ENCODE_PIECES):
+            self._encode_new(new[a:a + ENCODE_PIECES])
         tokens = [self.known[p] for p in names]
-        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens))
+        sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
         starts = np.cumsum(sizes) - sizes
         which = distinct.indices.to_numpy()
         ends = np.concatenate([[0], np.cumsum(sizes[which])])
-        ids = np.concatenate([*tokens, np.zeros(0, np.int32)])[
+        ids = np.frombuffer(b"".join(tokens), np.int32)[
             np.arange(ends[-1]) + np.repeat(starts[which] - ends[:-1], sizes[which])]
         bounds = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
         return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(ids))
@@ -145,57 +148,59 @@ class Vocabulary:
         return self.shared.value
 
 
-def _schema(rows: DataFrame, columns: Sequence[str], *more: str) -> str:
-    return ", ".join([*(f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in columns), *more])
+def _lots(lists: pa.ListArray) -> Iterator[tuple[int, pa.ListArray]]:
+    """Consecutive lists with about ``LOT`` values each, and where they start."""
+    ends, start = lists.offsets.to_numpy(), 0
+    while start < len(lists):
+        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + LOT, "right")) - 1)
+        yield start, lists.slice(start, stop - start)
+        start = stop
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """The columns ``keep`` and ``ids``, the token ids of each whole text in order.
+def _pieces(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
+    split = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT), F.lit(0))
+    return docs.select(*keep, split.alias("text_pieces"))
 
-    Null and empty texts have no tokens.  One row per input row.
-    """
-    ship_package(docs.sparkSession)
+
+def _run(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str], source: str, back: bool) -> DataFrame:
+    """Encode the pieces in ``source``, unless it holds ids; decode if ``back``."""
+    ship_package(rows.sparkSession)
+    names = [*keep, "ids", *["data"] * back]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary)
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*(batch[c] for c in keep), codec.encode(batch["text_pieces"])], [*keep, "ids"])
+            for start, lot in _lots(batch[source]):
+                ids = lot if source == "ids" else codec.encode(lot)
+                data = [pa.array(codec.decode(ids), pa.binary())] if back else []
+                yield pa.RecordBatch.from_arrays([*(batch[c].slice(start, len(lot)) for c in keep), ids, *data], names)
 
-    pieces = F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(SPLIT), F.lit(0))
-    return docs.select(*keep, pieces.alias("text_pieces")).mapInArrow(run, _schema(docs, keep, "ids array<int>"))
+    kinds = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep]
+    return rows.mapInArrow(run, ", ".join([*kinds, "ids array<int>", *["data binary"] * back]))
 
 
-def _slices(ids: pa.ListArray) -> Iterator[pa.ListArray]:
-    ends = ids.offsets.to_numpy()
-    start = 0
-    while start < len(ids):
-        stop = max(start + 1, int(np.searchsorted(ends, ends[start] + DECODE_TOKENS, "right")) - 1)
-        yield ids.slice(start, stop - start)
-        start = stop
+def encode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """The columns ``keep`` and ``ids``, the token ids of each whole text in order.
+
+    Null and empty texts have no tokens.  One row per input row.
+    """
+    return _run(_pieces(docs, keep), vocabulary, keep, "text_pieces", back=False)
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
     """The columns ``keep``, ``ids``, and ``data``: the bytes the ids stand for."""
-    ship_package(tokens.sparkSession)
+    return _run(tokens.select(*keep, "ids"), vocabulary, keep, "ids", back=True)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(vocabulary)
-        for batch in batches:
-            start = 0
-            for ids in _slices(batch["ids"]):
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch[c].slice(start, len(ids)) for c in keep), ids, pa.array(codec.decode(ids), pa.binary())],
-                    [*keep, "ids", "data"])
-                start += len(ids)
 
-    return (tokens.select(*keep, "ids")
-            .mapInArrow(run, _schema(tokens, keep, "ids array<int>", "data binary")))
+def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """``decode`` of ``encode``, with both in one worker process."""
+    return _run(_pieces(docs, keep), vocabulary, keep, "text_pieces", back=True)
 
 
 def _ids_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        ends, ids = batch["ids"].offsets.to_numpy(), batch["ids"].values.to_numpy().astype("<u4")
-        digests = [hashlib.sha256(ids[a:b].tobytes()).hexdigest() for a, b in zip(ends[:-1], ends[1:])]
+        ends, ids = batch["ids"].offsets.to_numpy(), batch["ids"].values.to_numpy()
+        digests = [hashlib.sha256(ids[a:b].astype("<u4").tobytes()).hexdigest() for a, b in zip(ends[:-1], ends[1:])]
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], pa.array(np.diff(ends).astype(np.int64)), pa.array(digests, pa.string()),
              batch["decoded_sha256"]], ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
@@ -206,6 +211,6 @@ def token_digests(spark: SparkSession, tables_dir: str, folder: str | None = Non
     ``folder`` holds the vocabulary; by default TOKENIZER_DIR names it."""
     vocabulary = Vocabulary(spark, folder or os.environ["TOKENIZER_DIR"])
     docs = corpus_table(spark, tables_dir, "documents").select("doc_id", "text")
-    return (decode(encode(docs, vocabulary), vocabulary)
+    return (encode_and_decode(docs, vocabulary)
             .select("doc_id", "ids", F.sha2("data", 256).alias("decoded_sha256"))
             .mapInArrow(_ids_digest, "doc_id bigint, n_tokens bigint, ids_sha256 string, decoded_sha256 string"))
