@@ -17,6 +17,7 @@ from collections.abc import Iterator, Sequence
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -77,7 +78,8 @@ class Codec:
         self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM v")
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.ranks = ranks
-        self.known: dict[str, bytes] = {}
+        # Token ids of pieces, and what those ids decode to.
+        self.known: dict[str, tuple[bytes, bytes]] = {}
 
     def _encode_new(self, pieces: list[str]) -> None:
         data = [p.encode() for p in pieces]
@@ -89,10 +91,12 @@ class Codec:
         found = self.db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
         self.db.unregister("pieces")
         cuts, data = (4 * found.offsets.to_numpy()).tolist(), found.values.to_numpy().tobytes()
-        self.known.update((p, data[a:b]) for p, a, b in zip(pieces, cuts[:-1], cuts[1:]))
+        self.known.update((p, (data[a:b], text)) for p, a, b, text in
+                          zip(pieces, cuts[:-1], cuts[1:], self.decode(found)))
 
-    def encode(self, pieces: pa.ListArray) -> pa.ListArray:
-        """Token ids of each text, given as the list of its pieces."""
+    def encode(self, pieces: pa.ListArray) -> tuple[pa.ListArray, pa.BinaryArray]:
+        """Token ids of each text, given as the list of its pieces, and the
+        bytes that its pieces' ids decode to."""
         distinct = pieces.flatten().dictionary_encode()
         names = distinct.dictionary.to_pylist()
         if len(self.known) > MAX_KNOWN:
@@ -100,11 +104,11 @@ class Codec:
         new = [p for p in names if p not in self.known]
         for p in new:
             if (rank := self.ranks.get(p.encode())) is not None:
-                self.known[p] = np.int32(rank).tobytes()
+                self.known[p] = np.int32(rank).tobytes(), p.encode()
         new = [p for p in new if p not in self.known]
         for a in range(0, len(new), ENCODE_PIECES):
             self._encode_new(new[a:a + ENCODE_PIECES])
-        tokens = [self.known[p] for p in names]
+        tokens, texts = zip(*(self.known[p] for p in names)) if names else ((), ())
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
         starts = np.cumsum(sizes) - sizes
         which = distinct.indices.to_numpy()
@@ -112,7 +116,8 @@ class Codec:
         ids = np.frombuffer(b"".join(tokens), np.int32)[
             np.arange(ends[-1]) + np.repeat(starts[which] - ends[:-1], sizes[which])]
         bounds = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
-        return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(ids))
+        parts = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(texts, pa.binary()).take(distinct.indices))
+        return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(ids)), pc.binary_join(parts, b"")
 
     def decode(self, ids: pa.ListArray) -> list[bytes]:
         """The bytes that each list of token ids stands for."""
@@ -171,9 +176,9 @@ def _run(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str], source: s
         codec = _codec(vocabulary)
         for batch in batches:
             for start, lot in _lots(batch[source]):
-                ids = lot if source == "ids" else codec.encode(lot)
-                data = [pa.array(codec.decode(ids), pa.binary())] if back else []
-                yield pa.RecordBatch.from_arrays([*(batch[c].slice(start, len(lot)) for c in keep), ids, *data], names)
+                ids, data = codec.encode(lot) if source != "ids" else (lot, pa.array(codec.decode(lot), pa.binary()))
+                yield pa.RecordBatch.from_arrays(
+                    [*(batch[c].slice(start, len(lot)) for c in keep), ids, *[data] * back], names)
 
     kinds = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep]
     return rows.mapInArrow(run, ", ".join([*kinds, "ids array<int>", *["data binary"] * back]))
@@ -193,7 +198,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("do
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """``decode`` of ``encode``, with both in one worker process."""
+    """As ``decode`` of ``encode``, but each distinct piece is decoded once."""
     return _run(_pieces(docs, keep), vocabulary, keep, "text_pieces", back=True)
 
 
