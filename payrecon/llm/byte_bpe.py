@@ -21,8 +21,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.llm.staging import corpus_table
-from payrecon.session import ship_package
+from payrecon.llm.staging import corpus_table, prepare_python
 
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are split; (?U) makes \s cover all white space.
@@ -169,7 +168,7 @@ def _pieces(docs: DataFrame, keep: Sequence[str]) -> DataFrame:
 
 def _run(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str], source: str, back: bool) -> DataFrame:
     """Encode the pieces in ``source``, unless it holds ids; decode if ``back``."""
-    ship_package(rows.sparkSession)
+    prepare_python(rows.sparkSession)
     names = [*keep, "ids", *["data"] * back]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -16,7 +16,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from payrecon.session import ship_package
+from payrecon.llm.staging import prepare_python
+
 
 K, S = 40, 8
 _MIX = np.uint64(0x9E3779B97F4A7C15)
@@ -116,7 +117,7 @@ def fingerprints(texts: DataFrame, columns: dict[str, str], alike: dict[str, tup
     texts count as empty); ``alike`` names a column and the two text columns
     whose likeness it holds.  ``keep`` lists columns to pass on.
     """
-    ship_package(texts.sparkSession)
+    prepare_python(texts.sparkSession)
     used = sorted({*columns, *(c for pair in alike.values() for c in pair)})
     kinds = [f"`{c}` {texts.schema[c].dataType.simpleString()}" for c in keep]
     names = [*keep, *columns.values(), *alike]

@@ -16,8 +16,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrecon.llm.staging import corpus_table, staged
-from payrecon.session import ship_package
+from payrecon.llm.staging import corpus_table, prepare_python, staged
 
 PIVOTS = 128
 # Vectors and queries that one task compares at a time.
@@ -114,7 +113,7 @@ def top_k(vectors: DataFrame, k: int = 5, n_pivots: int = PIVOTS) -> DataFrame:
     candidates have no rows.  Scores are exact for whole components as long as
     they stay below 2**53.
     """
-    ship_package(vectors.sparkSession)
+    prepare_python(vectors.sparkSession)
     vectors = (vectors.where(usable(F.col("vec")) & F.col("vec_id").isNotNull())
                .select("vec_id", "vec", F.coalesce("is_query", F.lit(False)).alias("is_query")))
     chosen = [r[0] for r in vectors.select("vec").distinct().orderBy(F.xxhash64("vec"), "vec")

@@ -15,8 +15,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from payrecon.llm.staging import corpus_table
-from payrecon.session import ship_package
+from payrecon.llm.staging import corpus_table, prepare_python
 
 # The dictionary of a language: so many labelled documents, so many
 # characters of each.
@@ -88,7 +87,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     if no language was learned.  ``rejected`` is true for those and for scores
     under ``MIN_MARGIN``.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,7 +105,7 @@ def identify(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
 
 def keep_identified(docs: DataFrame, dictionaries: dict[str, bytes]) -> DataFrame:
     """``docs`` without the documents that ``identify`` rejects."""
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(dictionaries)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -23,9 +23,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrecon.llm.hashed_counts import SCHEMA, SLICE, add_tables, table_slices
-from payrecon.llm.staging import corpus_table, staged
+from payrecon.llm.staging import corpus_table, prepare_python, staged
 from payrecon.llm.words import joined_texts, mixed, prefix_hashes, run_hashes, slices, words
-from payrecon.session import ship_package
 
 SIMILAR = 0.8
 SHINGLE = 5
@@ -187,7 +186,7 @@ def group_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFram
     empty, and all empty texts are copies of each other.  Rows without a doc_id
     are left out; of rows that share one, the text with the smallest hash counts.
     """
-    ship_package(docs.sparkSession)
+    prepare_python(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     shared = docs.sparkSession.sparkContext.broadcast(word_rarity(texts))
     kind = docs.schema["doc_id"].dataType.simpleString()

@@ -4,12 +4,24 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from payrecon.session import run_folder
+from payrecon.session import run_folder, ship_package
 
 # A word is a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+# Texts run from a word to whole books, so what a Python worker gets at a time is
+# limited in bytes, not only in rows.
+BATCH_SETTING, BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
+
+def prepare_python(spark: SparkSession) -> None:
+    """Make this package importable on all workers and keep their batches small."""
+    ship_package(spark)
+    if int(spark.conf.get(BATCH_SETTING).removesuffix("b")) > BATCH_BYTES:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+
+
 def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 

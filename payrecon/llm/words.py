@@ -16,7 +16,7 @@ _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTES = np.random.default_rng(1).integers(1, 1 << 63, 256, np.uint64)
 # Powers of the base are kept for texts of this many bytes at a time.
-REACH = 1 << 22
+REACH = 1 << 20
 
 
 def _powers(base: int) -> np.ndarray:
