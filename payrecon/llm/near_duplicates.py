@@ -19,7 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrecon.llm.hashed_counts import SCHEMA, SLICE, add_tables, table_slices
@@ -136,17 +136,25 @@ def _describe(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in _texts_as_words(batch["text"].to_pylist()):
-                keys, bands, sizes, sets = [], [], [], []
+                keys, bands = [], []
                 for text in texts:
                     found = weighted_shingles(text, shared.value)
                     keys.append(hashlib.md5(text.tobytes(), usedforsecurity=False).digest())
                     bands.append(band_keys(samples(*found)) if len(text) else [])
-                    sizes.append(len(found[0]))
-                    sets.append(_write_set(*found))
                 yield pa.RecordBatch.from_arrays(
                     [batch["doc_id"].slice(first, len(texts)), pa.array(keys, pa.binary()),
-                     pa.array(bands, pa.list_(pa.int64())), pa.array(sizes, pa.int32()), pa.array(sets, pa.binary())],
-                    ["doc_id", "words_key", "bands", "size", "shingles"])
+                     pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "words_key", "bands"])
+    return run
+
+
+def _shingle_sets(shared):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, texts in _texts_as_words(batch["text"].to_pylist()):
+                sets = [weighted_shingles(text, shared.value) for text in texts]
+                yield pa.RecordBatch.from_arrays(
+                    [batch["doc_id"].slice(first, len(texts)), pa.array([len(s[0]) for s in sets], pa.int32()),
+                     pa.array([_write_set(*s) for s in sets], pa.binary())], ["id", "size", "shingles"])
     return run
 
 
@@ -184,51 +192,47 @@ def group_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFram
     the number of documents in it with exactly the same words.  Words are runs
     of anything but ASCII white space, with A-Z lower-cased.  Null texts are
     empty, and all empty texts are copies of each other.  Rows without a doc_id
-    are left out; of rows that share one, the text with the smallest hash counts.
+    are left out; rows that share one are taken for the same document.
     """
     prepare_python(docs.sparkSession)
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", "text")
     shared = docs.sparkSession.sparkContext.broadcast(word_rarity(texts))
     kind = docs.schema["doc_id"].dataType.simpleString()
-    described = staged(texts.mapInArrow(_describe(shared), (
-        f"doc_id {kind}, words_key binary, bands array<bigint>, size int, shingles binary")), "shingle-sets")
+    described = staged(texts.mapInArrow(_describe(shared), f"doc_id {kind}, words_key binary, bands array<bigint>"),
+                       "samples")
 
     # Exact copies first: one document stands for all with the same words.
     keys = described.groupBy("doc_id").agg(F.min("words_key").alias("words_key"))
-    stands = keys.groupBy("words_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"))
-    stands = staged(stands, "distinct-texts")
-    own = F.struct(F.col("doc_id").alias("id"), "words_key")
-    heads = described.join(stands.select(F.struct("id", "words_key").alias("head")), own == F.col("head"), "left_semi")
-    members = heads.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id"))
-    shared_bands = members.groupBy("band").agg(F.count_distinct("id").alias("n")).where("n > 1")
-    members = staged(members.join(shared_bands, "band").distinct(), "bands")
-    sets = staged(heads.join(members.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
-                  .groupBy(F.col("doc_id").alias("id")).agg(F.first("size").alias("size"), F.first("shingles").alias("shingles")),
-                  "compared-sets")
-
-    # In every band, members are compared with the first in a random order, then
-    # with the next two, the next four, and so on.  Members that already are in
-    # one group need no comparison, so a large group takes few.
-    order = Window.partitionBy("band").orderBy(F.xxhash64("id"), "id")
-    links = docs.sparkSession.createDataFrame([], f"a {kind}, b {kind}, similarity double")
-    roots, left, seen = None, members.withColumn("root", F.col("id")), 0
+    stands = staged(keys.groupBy("words_key").agg(F.min("doc_id").alias("id"), F.count("*").alias("copies")),
+                    "distinct-texts")
+    heads = described.join(stands.select("id", F.col("words_key").alias("own_key")),
+                           (F.col("doc_id") == F.col("id")) & (F.col("words_key") == F.col("own_key")), "left_semi")
+    members = heads.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id")).distinct()
+    shared_bands = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    members = staged(members.join(shared_bands, "band"), "bands")
+    compared = members.select(F.col("id").alias("doc_id")).distinct()
+    sets = staged(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                  .mapInArrow(_shingle_sets(shared), f"id {kind}, size int, shingles binary"), "shingle-sets")
+
+    # Each band compares its members with one of them, another one in every
+    # band and round, so the pairs grow with the members and not with their
+    # square.  Members that already are in one group need no comparison.  The
+    # rounds end when one links nothing new.
+    links, roots, left, turn = None, None, members.withColumn("root", F.col("id")), 0
     while not left.isEmpty():
-        upto = 2 * seen + 1
-        centers = (left.select("band", F.col("id").alias("center"), F.col("root").alias("center_root"),
-                               F.row_number().over(order).alias("place")).where(F.col("place") <= upto)
-                   .where(F.col("place") > seen))
-        pairs = (left.join(centers, "band").where("id <> center AND root <> center_root")
-                 .select(F.least("id", "center").alias("a"), F.greatest("id", "center").alias("b")).distinct())
+        centers = left.groupBy("band").agg(F.min_by(F.struct("id", "root"), F.xxhash64("id", "band", F.lit(turn))).alias("center"))
+        pairs = (left.join(centers, "band").where("root <> center.root")
+                 .select(F.least("id", "center.id").alias("a"), F.greatest("id", "center.id").alias("b")).distinct())
         side = lambda s: sets.select(F.col("id").alias(s), F.col("size").alias(f"size_{s}"), F.col("shingles").alias(f"shingles_{s}"))
         found = staged(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(
             _compare, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= similar), "similar-pairs")
-        links = links.unionByName(found)
-        roots = connected(links)
-        seen = upto
-        now = (members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
-        open_bands = now.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
-        left = staged(now.join(open_bands.where((F.col("n") > seen + 1) & (F.col("low") != F.col("high"))).select("band"), "band"),
-                      "open-bands")
+        if found.isEmpty():
+            break
+        links = found if links is None else links.unionByName(found)
+        roots, turn = connected(links), turn + 1
+        now = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        open_bands = now.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
+        left = staged(now.join(open_bands.select("band"), "band"), "open-bands")
     grouped = stands if roots is None else stands.join(roots, "id", "left")
     root = F.col("id") if roots is None else F.coalesce("root", "id")
     return (keys.join(grouped.select("words_key", "copies", root.alias("group_id")), "words_key")
