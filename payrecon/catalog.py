@@ -1,6 +1,7 @@
 """Every job by name, each a function of (spark, tables_dir).
 
-Used by the command line (``python -m payrecon``) and the tests.
+A job is a function ``<name>_job`` in one of the modules below.  Used by the
+command line (``python -m payrecon``) and the tests.
 """
 
 from __future__ import annotations
@@ -15,108 +16,9 @@ from payrecon.streaming import lifecycle as s_lifecycle
 from payrecon.streaming import log_ingest as s_log_ingest
 from payrecon.streaming import receipts as s_receipts
 
-JOBS = {
-    "scan_table": tables.scan_table_job,
-    "parse_submissions": admission.parse_submissions_job,
-    "parse_gateway_messages": gateway.parse_gateway_messages_job,
-    "flatten_result_sets": gateway.flatten_result_sets_job,
-    "stage_pos_batch": pos.stage_pos_batch_job,
-    "append_log": gateway.append_log_job,
-    "write_outbox": dispatch.write_outbox_job,
-    "export_json": masterdata.export_json_job,
-    "audit_patches": writeback.audit_patches_job,
-    "project_header": admission.project_header_job,
-    "changed_since": masterdata.changed_since_job,
-    "active_items": masterdata.active_items_job,
-    "not_yet_cut_off": history.not_yet_cut_off_job,
-    "classify_action": history.classify_action_job,
-    "map_invoice_type": ledger.map_invoice_type_job,
-    "join_partner_addresses": masterdata.join_partner_addresses_job,
-    "join_item_stock_tax": masterdata.join_item_stock_tax_job,
-    "already_paid": admission.already_paid_job,
-    "exclude_resolved": history.exclude_resolved_job,
-    "unconfirmed_payments": history.unconfirmed_payments_job,
-    "match_erp_lines": writeback.match_erp_lines_job,
-    "check_cutoff": dispatch.check_cutoff_job,
-    "resolve_tender": pos.resolve_tender_job,
-    "resolve_warehouse": pos.resolve_warehouse_job,
-    "lookup_tenant": history.lookup_tenant_job,
-    "distinct_attempts": history.distinct_attempts_job,
-    "count_by_key": admission.count_by_key_job,
-    "error_counts": history.error_counts_job,
-    "error_counts_by_trx": history.error_counts_by_trx_job,
-    "accepted_attempts": history.accepted_attempts_job,
-    "next_resend_count": admission.next_resend_count_job,
-    "sale_headers": pos.sale_headers_job,
-    "rank_attempts": history.rank_attempts_job,
-    "top_attempt": history.top_attempt_job,
-    "number_lines": ledger.number_lines_job,
-    "first_per_key": history.first_per_key_job,
-    "last_per_key": history.last_per_key_job,
-    "normalize_amounts": admission.normalize_amounts_job,
-    "format_times": history.format_times_job,
-    "age_minutes": history.age_minutes_job,
-    "roll_value_date": dispatch.roll_value_date_job,
-    "split_reference": history.split_reference_job,
-    "compose_text": history.compose_text_job,
-    "signing_input": dispatch.signing_input_job,
-    "last_detail": admission.last_detail_job,
-    "encode_payload": dispatch.encode_payload_job,
-    "insert_if_absent": gateway.insert_if_absent_job,
-    "replace_by_key": admission.replace_by_key_job,
-    "update_by_key": gateway.update_by_key_job,
-    "maintain_errors": pos.maintain_errors_job,
-    "pending_queue": queue.pending_queue_job,
-    "admit_submissions": admission.admit_submissions_job,
-    "build_instructions": dispatch.build_instructions_job,
-    "reconcile_amounts": dispatch.reconcile_amounts_job,
-    "apply_cutoff": dispatch.apply_cutoff_job,
-    "route_dispatch": dispatch.route_dispatch_job,
-    "dispatch_tick": dispatch.dispatch_tick_job,
-    "apply_responses": gateway.apply_responses_job,
-    "apply_callbacks": gateway.apply_callbacks_job,
-    "sweep_timeouts": history.sweep_timeouts_job,
-    "record_send_timeouts": lifecycle.record_send_timeouts_job,
-    "close_payments": gateway.close_payments_job,
-    "flag_receipts": gateway.flag_receipts_job,
-    "verify_payments": gateway.verify_payments_job,
-    "payment_history": history.payment_history_job,
-    "build_erp_patches": writeback.build_erp_patches_job,
-    "cascade_failures": writeback.cascade_failures_job,
-    "allocate_bank_charge": ledger.allocate_bank_charge_job,
-    "build_outgoing_payments": ledger.build_outgoing_payments_job,
-    "mark_lines_posted": ledger.mark_lines_posted_job,
-    "build_invoices": pos.build_invoices_job,
-    "build_journals": pos.build_journals_job,
-    "plan_postings": pos.plan_postings_job,
-    "post_pos_sales": pos.post_pos_sales_job,
-    "pos_totals_check": pos.pos_totals_check_job,
-    "partner_extract": masterdata.partner_extract_job,
-    "item_extract": masterdata.item_extract_job,
-    "store_extract": masterdata.store_extract_job,
-    "replay_lifecycle": lifecycle.replay_lifecycle_job,
-    "sql_table_functions": masterdata.sql_table_functions_job,
-    "three_way_match": reports.three_way_match_job,
-    "daily_settlement_report": reports.daily_settlement_report_job,
-    "aging_buckets": reports.aging_buckets_job,
-    "duplicate_callbacks": reports.duplicate_callbacks_job,
-    "callback_latency_quantiles": reports.callback_latency_quantiles_job,
-    "approx_distinct_vendors": reports.approx_distinct_vendors_job,
-    "tenant_failure_rates": reports.tenant_failure_rates_job,
-    "top_vendors_by_amount": reports.top_vendors_by_amount_job,
-    "orphan_receipts": reports.orphan_receipts_job,
-    "resend_hotspots": reports.resend_hotspots_job,
-    "cutoff_schedule": dispatch.cutoff_schedule_job,
-    "upsert_instructions": admission.upsert_instructions_job,
-    "filter_by_state": history.filter_by_state_job,
-    "join_attempts": history.join_attempts_job,
-    "join_instruction_tenant": dispatch.join_instruction_tenant_job,
-    "sort_output": history.sort_output_job,
-    "stream_dispatch": s_dispatch.stream_dispatch_job,
-    "stream_receipts": s_receipts.stream_receipts_job,
-    "stream_timeouts": s_deadlines.stream_timeouts_job,
-    "stream_verification": s_deadlines.stream_verification_job,
-    "stream_lifecycle": s_lifecycle.stream_lifecycle_job,
-    "late_callbacks": s_callbacks.late_callbacks_job,
-    "stream_payment_log": s_log_ingest.stream_payment_log_job,
-}
+_MODULES = (admission, dispatch, gateway, history, ledger, lifecycle, masterdata, pos, queue,
+            reports, writeback, tables, s_callbacks, s_deadlines, s_dispatch, s_lifecycle,
+            s_log_ingest, s_receipts)
+
+JOBS = {name.removesuffix("_job"): job for module in _MODULES for name, job in vars(module).items()
+        if name.endswith("_job") and job.__module__ == module.__name__}

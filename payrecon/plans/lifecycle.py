@@ -35,14 +35,14 @@ def state_label(code) -> F.Column:
 def lifecycle_events(submissions: DataFrame, events: DataFrame, payments: DataFrame,
                      receipts: DataFrame, max_resends: int = MAX_RESENDS) -> DataFrame:
     """Every state-relevant event: reference, event_ts, rank, seq, kind,
-    status (NULL when the event leaves the state alone), code, trx_id,
-    resend_no, paid (a success was reported)."""
+    status (NULL when the event leaves the state alone, as a refused
+    submission does), code, trx_id, resend_no, paid (a success was reported,
+    or the payment closed by hand)."""
     decided = admit_submissions(submissions, payments, receipts, max_resends)
     subs = (decided.where(F.col("decision") != "rejected")
             .join(submissions.select("seq", "event_ts"), "seq", "inner"))
     sub_status = (F.when(F.col("decision") == "new", F.lit("1"))
-                  .when(F.col("decision") == "resend", F.lit("3"))
-                  .when(F.col("decision") == "paid", F.lit("4")))
+                  .when(F.col("decision") == "resend", F.lit("3")))
     sub_code = (F.when(F.col("decision") == "paid", F.lit("MR02"))
                 .when(F.col("decision") == "over_cap", F.lit("MR01")))
     s = subs.select("reference", "event_ts", F.lit(SOURCE_RANK["submission"]).alias("rank"),
@@ -72,7 +72,7 @@ def lifecycle_events(submissions: DataFrame, events: DataFrame, payments: DataFr
                       F.lit("close").alias("kind"), F.lit("0").alias("status"),
                       F.lit(None).cast("string").alias("code"),
                       F.lit(None).cast("string").alias("trx_id"),
-                      F.lit(None).cast("int").alias("resend_no"), F.lit(False).alias("paid"))
+                      F.lit(None).cast("int").alias("resend_no"), F.lit(True).alias("paid"))
     return s.unionByName(r).unionByName(c).unionByName(k).where(F.col("reference").isNotNull())
 
 
@@ -112,17 +112,12 @@ def replay_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                             read_table(spark, tables_dir, "receipts", ["reference"]))
 
 
-def unanswered_sends(log: DataFrame) -> DataFrame:
-    """Send attempts (status 1 or 3 log rows) with no gateway answer: no
-    accepted, paid or failed row of the reference at or after them.  These are
-    the sends whose transport timed out."""
-    sends = (log.where(F.col("status").isin("1", "3"))
-             .select("seq", "reference", "trans_ts").distinct())
-    answers = (log.where(F.col("status").isin("2", "0", "4")).groupBy("reference")
-               .agg(F.max("trans_ts").alias("_last_answer")))
-    return (sends.join(answers, "reference", "left")
-            .where(F.col("_last_answer").isNull() | (F.col("_last_answer") < F.col("trans_ts")))
-            .drop("_last_answer"))
+def send_timeouts(failures: DataFrame) -> DataFrame:
+    """Failed tries that timed out, as seq, reference and trans_ts.  A try that
+    was reported again under a later seq counts once."""
+    return (failures.where("cause = 'timeout'").groupBy("send_id", "attempt", "reference")
+            .agg(F.min("seq").alias("seq"), F.min("failed_ts").alias("trans_ts"))
+            .select("seq", "reference", "trans_ts"))
 
 
 def record_send_timeouts(payments: DataFrame, log: DataFrame, failures: DataFrame,
@@ -148,8 +143,7 @@ def record_send_timeouts(payments: DataFrame, log: DataFrame, failures: DataFram
 
 def record_send_timeouts_job(spark: SparkSession, tables_dir: str,
                              cap: int = MAX_SEND_TIMEOUTS) -> DataFrame:
-    """RTO log rows for unanswered sends, at most five per reference."""
-    log = read_table(spark, tables_dir, "payment_log",
-                     ["seq", "reference", "trans_ts", "status", "error_code"])
+    """RTO log rows for sends that timed out, at most five per reference."""
+    log = read_table(spark, tables_dir, "payment_log", ["seq", "reference", "error_code"])
     return record_send_timeouts(read_table(spark, tables_dir, "payments", ["reference"]), log,
-                                unanswered_sends(log), cap)
+                                send_timeouts(read_table(spark, tables_dir, "send_failures")), cap)

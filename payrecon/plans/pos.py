@@ -137,6 +137,11 @@ def sale_outcomes(lines: DataFrame, partners: DataFrame) -> DataFrame:
     docs = docs.join(stores, (docs["store"] == stores["u_whsstore"]) & ~_blank(docs["store"]),
                      "left").drop("u_whsstore")
     docs = resolve_tender(docs, partners.select("card_code", "card_name"))
+    # Lines that name different tenders leave the document without one.
+    tenders = unique.groupBy("docnumber").agg(
+        (F.count_distinct(F.struct("cardtype", "edc")) == 1).alias("one_tender"))
+    docs = docs.join(tenders, "docnumber").withColumn(
+        "tender_account", F.when(F.col("one_tender"), F.col("tender_account")))
     status = (F.when(F.col("conflict"), F.lit("conflict"))
               .when(F.col("store_card_code").isNull(), F.lit("no_store"))
               .when(F.col("tender_account").isNull(), F.lit("no_tender"))
@@ -144,7 +149,7 @@ def sale_outcomes(lines: DataFrame, partners: DataFrame) -> DataFrame:
     total = (F.col("lines_total") - F.col("discountvalue") + F.col("rounding")).cast(MONEY)
     return (docs.withColumn("status", status)
             .withColumn("invoice_total", F.when(F.col("status") == "posted", total))
-            .withColumn("tender_account", F.when(~F.col("conflict"), F.col("tender_account"))))
+            .drop("one_tender"))
 
 
 def post_pos_sales_result(lines: DataFrame, partners: DataFrame) -> DataFrame:
@@ -259,17 +264,13 @@ def plan_postings(outcomes: DataFrame, held_invoices: DataFrame,
 
 
 def plan_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Posting plan of the sale lines when the ERP holds the invoices (but
-    not the journals) of documents dated before the batch's last day: those
-    need only their journal, the rest both documents."""
-    lines = read_table(spark, tables_dir, "pos_lines")
-    partners = read_table(spark, tables_dir, "partners")
-    outcomes = sale_outcomes(lines, partners)
-    invoices = build_invoices(lines, partners)
-    last_day = invoices.select(F.max("doc_date")).scalar()
-    held = invoices.where(F.col("doc_date") < last_day)
-    no_journals = spark.createDataFrame([], "doc_number string")
-    return plan_postings(outcomes, held, no_journals)
+    """Posting plan of the sale lines, given the invoices and journals that the
+    ERP already holds."""
+    outcomes = sale_outcomes(read_table(spark, tables_dir, "pos_lines"),
+                             read_table(spark, tables_dir, "partners"))
+    held = read_table(spark, tables_dir, "erp_documents", ["kind", "sale_ref"]).select(
+        "kind", F.trim("sale_ref").alias("doc_number"))
+    return plan_postings(outcomes, held.where("kind = 'invoice'"), held.where("kind = 'journal'"))
 
 
 def pos_totals_check(lines: DataFrame) -> DataFrame:

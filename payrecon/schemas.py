@@ -121,6 +121,10 @@ TABLES: dict[str, T.StructType] = {
     "submissions": _struct(("seq", L), ("event_ts", TS), ("body", S)),
     "gateway_events": _struct(("seq", L), ("event_ts", TS), ("kind", S), ("reference", S),
                               ("body", S)),
+    "send_failures": _struct(("seq", L), ("send_id", L), ("reference", S), ("attempt", I),
+                             ("failed_ts", TS), ("cause", S)),
+    "erp_documents": _struct(("doc_entry", L), ("kind", S), ("sale_ref", S), ("card_code", S),
+                             ("doc_status", S), ("doc_total", MONEY), ("doc_date", D)),
     "erp_replies": _struct(("seq", L), ("received_ts", TS), ("db", S), ("lookup_key", S),
                            ("kind", S), ("body", S)),
     "tenants": _struct(("db", S), ("db_code", S), ("client_id", S), ("client_secret", S),

@@ -23,6 +23,12 @@ def is_json_object(body: Column) -> Column:
     return F.coalesce(F.json_object_keys(body).isNotNull(), F.lit(False))
 
 
+def is_text_field(body: Column, name: str) -> Column:
+    """Whether a JSON object's field holds text, and not a number or nothing."""
+    field = F.try_variant_get(F.try_parse_json(body), f"$.{name}", "variant")
+    return F.coalesce(F.schema_of_variant(field) == "STRING", F.lit(False))
+
+
 def parse_object(body: Column, schema: T.StructType) -> Column:
     """The parsed struct when the body is a JSON object, else NULL."""
     return F.when(is_json_object(body), F.from_json(body, schema))
@@ -101,7 +107,7 @@ def instruction_from_detail(detail: Column) -> list[Column]:
 
 
 def raw_amount_text(raw: Column) -> Column:
-    """An amount field as sent: text as is, a JSON number in plain decimal form."""
+    """A JSON number in plain decimal form."""
     return plain_number_text(raw)
 
 

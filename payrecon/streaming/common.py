@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from payrecon.schemas import TABLES
 from payrecon.session import ensure_utc
 from payrecon.sources.sinks import append_new, ensure_table, read_sink
+from payrecon.sources.tables import table_path
 
 __all__ = ["append_new", "ensure_table", "read_sink", "table_stream", "folder_stream",
            "run_to_end", "max_event_time"]
@@ -18,13 +19,16 @@ __all__ = ["append_new", "ensure_table", "read_sink", "table_stream", "folder_st
 
 def table_stream(spark: SparkSession, tables_dir: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the files of table ``name`` in ``tables_dir`` (``name.parquet``)."""
+    """Stream the files of table ``name`` in ``tables_dir``: ``name.parquet``
+    may be one file or a folder of them.  A missing table is an error."""
     ensure_utc(spark)
-    reader = (spark.readStream.schema(TABLES[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    spark.read.schema(TABLES[name]).parquet(table_path(tables_dir, name))
+    reader = spark.readStream.schema(TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    # A pattern, though it fits only this name: Spark streams a plain path only
+    # if it is a folder.
+    return reader.parquet(table_path(tables_dir, name).removesuffix("t") + "[t]")
 
 
 def folder_stream(spark: SparkSession, folder: str, schema: T.StructType,

@@ -29,7 +29,6 @@ from payrecon.sources.tables import read_table
 from payrecon.streaming.common import table_stream
 
 TIMEOUT = _dt.timedelta(minutes=20)
-WATERMARK = "48 hours"
 
 EVENT_COLUMNS = ["reference", "event_ts", "rank", "seq", "kind", "code", "trx_id",
                  "stored_resends", "has_header", "has_receipt"]
@@ -42,8 +41,7 @@ STATE = T.StructType([
     T.StructField("paid", T.BooleanType()), T.StructField("accepted_ts", T.TimestampType()),
     T.StructField("events", T.LongType()), T.StructField("version", T.LongType())])
 
-OUTPUT = T.StructType([T.StructField("reference", T.StringType())] + STATE.fields
-                      + [T.StructField("timed_out", T.BooleanType())])
+OUTPUT = T.StructType([T.StructField("reference", T.StringType())] + STATE.fields)
 
 
 def submission_events(submissions: DataFrame, payments: DataFrame,
@@ -89,14 +87,6 @@ def gateway_lifecycle_events(events: DataFrame) -> DataFrame:
 def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState,
              max_resends: int) -> Iterator[pd.DataFrame]:
     reference = key[0]
-    if state.hasTimedOut:
-        s = dict(zip(STATE.fieldNames(), state.get))
-        timed_out = s["status"] == "2"
-        if timed_out:
-            s.update(status="4", code="EOD", version=s["version"] + 1)
-        state.update(tuple(s[f] for f in STATE.fieldNames()))
-        yield pd.DataFrame([{"reference": reference, **s, "timed_out": timed_out}])
-        return
     if state.exists:
         s = dict(zip(STATE.fieldNames(), state.get))
     else:
@@ -117,7 +107,7 @@ def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState,
         status, code = None, None
         if ev["kind"].startswith("submit"):
             if s["paid"]:
-                status, code = "4", "MR02"
+                pass
             elif ev["kind"] == "submit_out":
                 if not s["has_header"]:
                     status, s["has_header"] = "1", True
@@ -135,7 +125,7 @@ def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState,
         elif ev["kind"] == "callback_failed":
             status, code = "4", ev["code"]
         elif ev["kind"] == "close":
-            status = "0"
+            status, s["paid"] = "0", True
         s["events"] = (s["events"] or 0) + 1
         if status is not None:
             newer = (s["status_ts"] is None
@@ -146,28 +136,21 @@ def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState,
                          status_seq=int(ev["seq"]), code=code)
     s["version"] = (s["version"] or 0) + 1
     state.update(tuple(s[f] for f in STATE.fieldNames()))
-    if s["status"] == "2" and s["accepted_ts"] is not None:
-        deadline = int((pd.Timestamp(s["accepted_ts"]).timestamp() + TIMEOUT.total_seconds())
-                       * 1000)
-        if deadline > state.getCurrentWatermarkMs():
-            state.setTimeoutTimestamp(deadline)
-    yield pd.DataFrame({k: [v] for k, v in {"reference": reference, **s,
-                                            "timed_out": False}.items()})
+    yield pd.DataFrame({k: [v] for k, v in {"reference": reference, **s}.items()})
 
 
 def lifecycle_stream(submissions: DataFrame, events: DataFrame, payments: DataFrame,
                      receipts: DataFrame, max_resends: int = MAX_RESENDS) -> DataFrame:
-    """Per-reference state updates (one row per reference and micro-batch,
-    plus a row when the acceptance timer fires)."""
+    """Per-reference state updates, one row per reference and micro-batch.
+    There is no watermark, so events count however late they arrive."""
     merged = (submission_events(submissions, payments, receipts)
-              .unionByName(gateway_lifecycle_events(events))
-              .withWatermark("event_ts", WATERMARK))
+              .unionByName(gateway_lifecycle_events(events)))
 
     def advance(key, frames, state):
         return _advance(key, frames, state, max_resends)
 
     return merged.groupBy("reference").applyInPandasWithState(
-        advance, OUTPUT, STATE, "append", GroupStateTimeout.EventTimeTimeout)
+        advance, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
 
 
 def stream_lifecycle(spark: SparkSession, submissions: DataFrame, events: DataFrame,
@@ -183,9 +166,15 @@ def stream_lifecycle(spark: SparkSession, submissions: DataFrame, events: DataFr
     written = spark.read.schema(OUTPUT).parquet(f"{folder}/updates")
     latest = F.max(F.struct("version", *[c for c in OUTPUT.fieldNames()
                                          if c not in ("reference", "version")]))
+    # An acceptance that nothing followed within the limit has timed out.
+    now = written.select(F.max(F.greatest("status_ts", "accepted_ts"))).first()[0]
+    late = ((F.col("s.status") == "2")
+            & (F.col("s.accepted_ts") + F.make_dt_interval(secs=F.lit(TIMEOUT.total_seconds())) < F.lit(now)))
+    timed_out = F.coalesce(late, F.lit(False))
     return (written.groupBy("reference").agg(latest.alias("s"))
-            .select("reference", "s.status", "s.code", "s.trx_id", "s.resend_count", "s.paid",
-                    "s.timed_out", "s.events", F.col("s.status_ts").alias("last_change_ts")))
+            .select("reference", F.when(timed_out, "4").otherwise(F.col("s.status")).alias("status"),
+                    F.when(timed_out, "EOD").otherwise(F.col("s.code")).alias("code"), "s.trx_id", "s.resend_count", "s.paid",
+                    timed_out.alias("timed_out"), "s.events", F.col("s.status_ts").alias("last_change_ts")))
 
 
 def stream_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import tempfile
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from payrecon.plans.admission import admit_submissions
@@ -13,7 +14,7 @@ from payrecon.plans.lifecycle import replay_lifecycle
 from payrecon.schemas import TABLES
 from payrecon.sources.tables import read_table
 from payrecon.streaming.callbacks import late_callbacks
-from payrecon.streaming.common import folder_stream
+from payrecon.streaming.common import folder_stream, run_to_end, table_stream
 from payrecon.streaming.deadlines import stream_timeouts, stream_verification
 from payrecon.streaming.dispatch import stream_dispatch
 from payrecon.streaming.lifecycle import stream_lifecycle
@@ -114,9 +115,21 @@ def test_lifecycle_stream_agrees_with_replay(spark, src):
         folder_stream(spark, split_table(src, "gateway_events", 1), TABLES["gateway_events"]),
         payments, receipts, out)
     batch = replay_lifecycle(subs, events, payments, receipts)
-    s = {r.reference: (r.status, r.paid) for r in streamed.collect()}
+    # An acceptance that timed out is failed in the stream's state alone.
+    s = {r.reference: ("2" if r.timed_out else r.status, r.paid) for r in streamed.collect()}
     b = {r.reference: (r.status, r.paid) for r in batch.collect()}
     assert s.keys() == b.keys()
-    differ = [k for k in b if s[k] != b[k] and s[k][0] != "4"]
-    # the stream may also have fired acceptance timers (status 4, EOD)
-    assert not differ, differ[:5]
+    assert not [k for k in b if s[k] != b[k]]
+
+
+def test_table_stream_reads_a_file_and_a_folder(spark, src):
+    folder = tempfile.mkdtemp(prefix="tables-")
+    os.rename(split_table(src, "submissions", 3), f"{folder}/submissions.parquet")
+    expected = read_table(spark, src, "submissions").count()
+    for tables_dir in (src, folder):
+        counts = []
+        run_to_end(table_stream(spark, tables_dir, "submissions"), tempfile.mkdtemp(prefix="ckpt-"),
+                   lambda batch, _: counts.append(batch.count()))
+        assert sum(counts) == expected
+    with pytest.raises(AnalysisException):
+        table_stream(spark, folder, "receipts")
