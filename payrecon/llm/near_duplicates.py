@@ -34,6 +34,8 @@ WORD_TABLE = 8 * SLICE
 # Weights are stored in steps of 1 / STEPS.
 STEPS = 64
 CHUNK = 1 << 14
+# Members of a band that all others are compared with in a later round.
+CENTERS = 8
 
 _random = np.random.default_rng(5)
 _A = _random.integers(0, 1 << 63, (BANDS * ROWS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
@@ -214,13 +216,17 @@ def group_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFram
     sets = staged(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInArrow(_shingle_sets(shared), f"id {kind}, size int, shingles binary"), "shingle-sets")
 
-    # Each band compares its members with one of them, another one in every
-    # band and round, so the pairs grow with the members and not with their
+    # Each band compares its members with a few of them, others in every band
+    # and round, so the pairs grow with the members and not with their
     # square.  Members that already are in one group need no comparison.  The
     # rounds end when one links nothing new.
     links, roots, left, turn = None, None, members.withColumn("root", F.col("id")), 0
     while not left.isEmpty():
-        centers = left.groupBy("band").agg(F.min_by(F.struct("id", "root"), F.xxhash64("id", "band", F.lit(turn))).alias("center"))
+        # The first round links most members; later ones try several centers.
+        picks = [F.min_by(F.struct("id", "root"), F.xxhash64("id", "band", F.lit(turn * CENTERS + i)))
+                 for i in range(CENTERS if turn else 1)]
+        centers = left.groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("centers")).select(
+            "band", F.explode("centers").alias("center"))
         pairs = (left.join(centers, "band").where("root <> center.root")
                  .select(F.least("id", "center.id").alias("a"), F.greatest("id", "center.id").alias("b")).distinct())
         side = lambda s: sets.select(F.col("id").alias(s), F.col("size").alias(f"size_{s}"), F.col("shingles").alias(f"shingles_{s}"))
