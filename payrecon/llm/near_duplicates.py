@@ -34,7 +34,7 @@ WORD_TABLE = 8 * SLICE
 # Weights are stored in steps of 1 / STEPS.
 STEPS = 64
 CHUNK = 1 << 14
-# Members of a band that all others are compared with in a later round.
+# Members of a band that all others are compared with in a round after the first.
 CENTERS = 8
 
 _random = np.random.default_rng(5)
@@ -210,33 +210,38 @@ def group_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFram
     heads = described.join(stands.select("id", F.col("words_key").alias("own_key")),
                            (F.col("doc_id") == F.col("id")) & (F.col("words_key") == F.col("own_key")), "left_semi")
     members = heads.select(F.explode("bands").alias("band"), F.col("doc_id").alias("id")).distinct()
-    shared_bands = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
-    members = staged(members.join(shared_bands, "band"), "bands")
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    members = staged(members.join(sizes, "band"), "band-sizes")
+    # A text near the middle of a large group shares most bands with most others.
+    shared_with = members.groupBy("id").agg(F.sum("n").alias("met"))
+    members = staged(members.drop("n").join(shared_with, "id"), "bands")
     compared = members.select(F.col("id").alias("doc_id")).distinct()
     sets = staged(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInArrow(_shingle_sets(shared), f"id {kind}, size int, shingles binary"), "shingle-sets")
 
-    # Each band compares its members with a few of them, others in every band
-    # and round, so the pairs grow with the members and not with their
-    # square.  Members that already are in one group need no comparison.  The
-    # rounds end when one links nothing new.
-    links, roots, left, turn = None, None, members.withColumn("root", F.col("id")), 0
+    # Each band compares its members with a few centers a round, so the pairs
+    # grow with the members and not with their square.  Centers are those that
+    # meet the most others: near the middle of a group they link most of it at
+    # once.  Members that already are in one group need no comparison, and a
+    # center that has met its whole band leaves it.  The rounds end when all
+    # bands are done or one round links nothing new.
+    links, roots, turn = None, None, 0
+    left = members.withColumn("root", F.col("id"))
     while not left.isEmpty():
-        # The first round links most members; later ones try several centers.
-        picks = [F.min_by(F.struct("id", "root"), F.xxhash64("id", "band", F.lit(turn * CENTERS + i)))
-                 for i in range(CENTERS if turn else 1)]
-        centers = left.groupBy("band").agg(F.array_distinct(F.array(*picks)).alias("centers")).select(
-            "band", F.explode("centers").alias("center"))
+        order = F.xxhash64("id")
+        centers = staged(left.groupBy("band", F.pmod(order, F.lit(CENTERS if turn else 1)).alias("slot")).agg(
+            F.max(F.struct("met", order.alias("tie"), "id", "root")).alias("center")).select("band", "center"), "centers")
         pairs = (left.join(centers, "band").where("root <> center.root")
                  .select(F.least("id", "center.id").alias("a"), F.greatest("id", "center.id").alias("b")).distinct())
         side = lambda s: sets.select(F.col("id").alias(s), F.col("size").alias(f"size_{s}"), F.col("shingles").alias(f"shingles_{s}"))
         found = staged(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(
             _compare, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= similar), "similar-pairs")
-        if found.isEmpty():
+        if turn and found.isEmpty():
             break
         links = found if links is None else links.unionByName(found)
         roots, turn = connected(links), turn + 1
-        now = members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+        waiting = left.drop("root").join(centers.select("band", F.col("center.id").alias("id")), ["band", "id"], "left_anti")
+        now = waiting.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         open_bands = now.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
         left = staged(now.join(open_bands.select("band"), "band"), "open-bands")
     grouped = stands if roots is None else stands.join(roots, "id", "left")
