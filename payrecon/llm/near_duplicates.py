@@ -16,6 +16,8 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -28,29 +30,38 @@ from payrecon.llm.words import joined_texts, mixed, prefix_hashes, run_hashes, s
 
 SIMILAR = 0.8
 SHINGLE = 5
-BANDS, ROWS = 12, 4
+BANDS, ROWS = 16, 4
 # Hashed table of the number of documents that have a word.
 WORD_TABLE = 8 * SLICE
 # Weights are stored in steps of 1 / STEPS.
 STEPS = 64
-CHUNK = 1 << 14
 # Members of a band that all others are compared with in a round after the first.
 CENTERS = 8
 
 _random = np.random.default_rng(5)
-_A = _random.integers(0, 1 << 63, (BANDS * ROWS, 1), np.uint64) * np.uint64(2) + np.uint64(1)
-_B = _random.integers(0, 1 << 63, (BANDS * ROWS, 1), np.uint64)
+_A = _random.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
+_B = _random.integers(0, 1 << 63, BANDS * ROWS, np.uint64)
 _R = _random.gamma(2, 1, 1 << 16).astype(np.float32)
 _LOG_C = np.log(_random.gamma(2, 1, 1 << 16)).astype(np.float32)
 _BETA = _random.random(1 << 16).astype(np.float32)
 
 
-def _texts_as_words(texts: list[str | None]) -> Iterator[tuple[int, list[np.ndarray]]]:
-    """Word hashes of each text, some texts at a time."""
+class ShingleSets(NamedTuple):
+    """Weighted sets of several texts: those of text i are the distinct values
+    ``shingles[ends[i]:ends[i + 1]]``, in ascending order, and their weights."""
+
+    ends: np.ndarray
+    shingles: np.ndarray
+    weights: np.ndarray
+
+
+def _texts_as_words(texts: list[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Word hashes of some texts at a time: number of the first text, where the
+    words of each begin (with one more: the end), and all hashes."""
     for first, last in slices(texts):
         data, starts = joined_texts(texts[first:last])
         begin, end = words(data)
-        yield first, np.split(run_hashes(prefix_hashes(data), begin, end), np.searchsorted(begin, starts[1:-1]))
+        yield first, np.searchsorted(begin, starts), run_hashes(prefix_hashes(data), begin, end)
 
 
 def _buckets(hashes: np.ndarray) -> np.ndarray:
@@ -60,9 +71,10 @@ def _buckets(hashes: np.ndarray) -> np.ndarray:
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     counts = np.zeros(WORD_TABLE)
     for batch in batches:
-        for _, texts in _texts_as_words(batch["text"].to_pylist()):
-            found = np.concatenate([np.unique(_buckets(t)) for t in texts])
-            counts += np.bincount(found.astype(np.int64), minlength=WORD_TABLE)
+        for _, ends, found in _texts_as_words(batch["text"].to_pylist()):
+            owner = np.repeat(np.arange(len(ends) - 1, dtype=np.uint64), np.diff(ends))
+            seen = np.unique(owner * np.uint64(WORD_TABLE) + _buckets(found)) % np.uint64(WORD_TABLE)
+            np.add.at(counts, seen.astype(np.int64), 1)
     if counts.any():
         yield from table_slices(counts)
 
@@ -75,45 +87,82 @@ def word_rarity(docs: DataFrame) -> np.ndarray:
     return (1 + np.clip(np.log(most / counts) / np.log(most), 0, 1)).astype(np.float32)
 
 
-def weighted_shingles(text: np.ndarray, rarity: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct shingles of a text, given as word hashes, and their weights in
+def weighted_shingles(ends: np.ndarray, found: np.ndarray, rarity: np.ndarray) -> ShingleSets:
+    """Distinct shingles of texts, given as word hashes, and their weights in
     whole steps.  A text of under five words has one shingle, an empty none."""
-    size = min(SHINGLE, len(text))
-    if not size:
-        return np.zeros(0, np.uint64), np.zeros(0, np.uint32)
-    n, rare = len(text) - size + 1, rarity[_buckets(text)]
-    joined, weight = np.zeros(n, np.uint64), np.zeros(n)
-    for i in range(size):
-        joined = mixed(joined + text[i:n + i])
-        weight += rare[i:n + i]
-    distinct, which = np.unique(joined >> np.uint64(32), return_inverse=True)
-    return distinct, np.maximum(np.rint(np.bincount(which, weight) * (STEPS / size)), 1).astype(np.uint32)
-
-
-def samples(shingles: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """One consistent weighted sample per hash function."""
-    best = np.full(len(_A), np.inf, np.float32)
-    drawn = np.zeros(len(_A), np.uint64)
-    each = np.arange(len(_A))
-    for a in range(0, len(shingles), CHUNK):
-        x, log_w = mixed(shingles[a:a + CHUNK] + np.uint64(1)), np.log(weights[a:a + CHUNK] / STEPS).astype(np.float32)
-        h = (x ^ _B) * _A
-        h ^= h >> np.uint64(31)
-        fields = h.view(np.uint16).reshape(*h.shape, 4)
-        r, beta = _R[fields[..., 1]], _BETA[fields[..., 2]]
-        t = np.floor(log_w / r + beta)
-        rank = _LOG_C[fields[..., 3]] - r * (t - beta + 1)
-        at = rank.argmin(1)
-        least = rank[each, at]
-        drawn = np.where(least < best, x[at] + t[each, at].astype(np.int64).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93), drawn)
-        best = np.minimum(least, best)
-    return drawn
+    count = np.diff(ends)
+    size = np.minimum(SHINGLE, count)
+    starts = np.where(count > 0, count - size + 1, 0)
+    owner = np.repeat(np.arange(len(count)), starts)
+    at = np.arange(len(owner)) + np.repeat(ends[:-1] - np.cumsum(starts) + starts, starts)
+    rare, short = rarity[_buckets(found)], bool((size < SHINGLE).any())
+    joined, weight = np.zeros(len(at), np.uint64), np.zeros(len(at))
+    for i in range(SHINGLE):
+        if short:
+            inside = np.flatnonzero(size[owner] > i)
+            joined[inside] = mixed(joined[inside] + found[at[inside] + i])
+            weight[inside] += rare[at[inside] + i]
+        else:
+            joined = mixed(joined + found[at + i])
+            weight += rare[at + i]
+    key = (owner.astype(np.uint64) << np.uint64(32)) | (joined >> np.uint64(32))
+    order = np.argsort(key)
+    key = key[order]
+    first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+    total = np.add.reduceat(weight[order], first) if len(first) else weight
+    distinct = key[first]
+    steps = total * STEPS / size[(distinct >> np.uint64(32)).astype(np.int64)]
+    return ShingleSets(np.searchsorted(distinct, np.arange(len(ends), dtype=np.uint64) << np.uint64(32)),
+                       distinct & np.uint64(0xFFFFFFFF), np.maximum(np.rint(steps), 1).astype(np.uint32))
+
+
+def _draw(which: np.ndarray, shingles: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Rank of each weighted shingle under hash function ``which``, and the
+    sample it gives if its rank is the least."""
+    x, log_w = mixed(shingles + np.uint64(1)), np.log(weights / np.float32(STEPS), dtype=np.float32)
+    h = (x ^ _B[which]) * _A[which]
+    h ^= h >> np.uint64(31)
+    fields = h.view(np.uint16).reshape(-1, 4)
+    r, beta = _R[fields[:, 1]], _BETA[fields[:, 2]]
+    t = np.floor(log_w / r + beta)
+    return (_LOG_C[fields[:, 3]] - r * (t - beta + 1),
+            x + t.astype(np.int64).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
+
+
+def samples(sets: ShingleSets) -> np.ndarray:
+    """One consistent weighted sample per text and hash function.
+
+    Each function draws from its own bin of the shingles' hash range, so every
+    shingle is ranked about once and not once per function.  A function whose
+    bin is empty takes the bin next to it as well, then twice as many, until it
+    finds a shingle.  Texts without shingles get zeros.
+    """
+    n, bins = len(sets.ends) - 1, BANDS * ROWS
+    drawn = np.zeros(n * bins, np.uint64)
+    owner = np.repeat(np.arange(n, dtype=np.uint64), np.diff(sets.ends))
+    key = (owner << np.uint64(32)) | sets.shingles
+    cells = np.flatnonzero(np.repeat(np.diff(sets.ends) > 0, bins))
+    width = 1
+    while len(cells):
+        low = (cells // width * width).astype(np.uint64) * np.uint64((1 << 32) // bins)
+        begin, end = np.searchsorted(key, low), np.searchsorted(key, low + np.uint64(width * ((1 << 32) // bins)))
+        full = end > begin
+        begin, many, own = begin[full], (end - begin)[full], cells[full]
+        if len(own):
+            first = np.cumsum(many) - many
+            at = np.arange(many.sum()) + np.repeat(begin - first, many)
+            rank, sample = _draw(np.repeat(own % bins, many), sets.shingles[at], sets.weights[at])
+            least = np.flatnonzero(rank == np.repeat(np.minimum.reduceat(rank, first), many))
+            drawn[np.repeat(own, many)[least]] = sample[least]
+        cells, width = cells[~full], 2 * width
+    return drawn.reshape(n, bins)
 
 
 def band_keys(drawn: np.ndarray) -> np.ndarray:
+    """One key per text and band of samples."""
     key = np.arange(BANDS, dtype=np.uint64) + np.uint64(1)
-    for column in drawn.reshape(BANDS, ROWS).T:
-        key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + column)
+    for row in range(ROWS):
+        key = mixed(key * np.uint64(0x9E3779B97F4A7C15) + drawn[:, row::ROWS])
     return key.view(np.int64)
 
 
@@ -137,26 +186,27 @@ def _read_set(data: bytes, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _describe(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in _texts_as_words(batch["text"].to_pylist()):
-                keys, bands = [], []
-                for text in texts:
-                    found = weighted_shingles(text, shared.value)
-                    keys.append(hashlib.md5(text.tobytes(), usedforsecurity=False).digest())
-                    bands.append(band_keys(samples(*found)) if len(text) else [])
+            for first, ends, found in _texts_as_words(batch["text"].to_pylist()):
+                keys = [hashlib.md5(found[a:b].tobytes(), usedforsecurity=False).digest() for a, b in pairwise(ends)]
+                some = np.diff(ends) > 0
+                bands = band_keys(samples(weighted_shingles(ends, found, shared.value)))[some]
+                bounds = np.concatenate([[0], np.cumsum(some * BANDS)])
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, len(texts)), pa.array(keys, pa.binary()),
-                     pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "words_key", "bands"])
+                    [batch["doc_id"].slice(first, len(keys)), pa.array(keys, pa.binary()),
+                     pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(bands.ravel()))],
+                    ["doc_id", "words_key", "bands"])
     return run
 
 
 def _shingle_sets(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for first, texts in _texts_as_words(batch["text"].to_pylist()):
-                sets = [weighted_shingles(text, shared.value) for text in texts]
+            for first, ends, found in _texts_as_words(batch["text"].to_pylist()):
+                sets = weighted_shingles(ends, found, shared.value)
+                data = [_write_set(sets.shingles[a:b], sets.weights[a:b]) for a, b in pairwise(sets.ends)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch["doc_id"].slice(first, len(texts)), pa.array([len(s[0]) for s in sets], pa.int32()),
-                     pa.array([_write_set(*s) for s in sets], pa.binary())], ["id", "size", "shingles"])
+                    [batch["doc_id"].slice(first, len(data)), pa.array(np.diff(sets.ends), pa.int32()),
+                     pa.array(data, pa.binary())], ["id", "size", "shingles"])
     return run
 
 

@@ -161,7 +161,9 @@ def test_samples_agree_as_often_as_sets_are_alike():
         ids, weights = draw.integers(0, 1 << 32, 100, np.uint64), draw.integers(32, 256, 100).astype(np.uint32)
         a, b = (ids[:90], weights[:90]), (ids[10:], weights[10:])
         a, b = [(s[0][np.argsort(s[0])], s[1][np.argsort(s[0])]) for s in (a, b)]
-        same.append((near_duplicates.samples(*a) == near_duplicates.samples(*b)).mean() - near_duplicates.weighted_jaccard(a, b))
+        both = near_duplicates.ShingleSets(np.array([0, 90, 180]), *map(np.concatenate, zip(a, b)))
+        first, second = near_duplicates.samples(both)
+        same.append((first == second).mean() - near_duplicates.weighted_jaccard(a, b))
     assert abs(np.mean(same)) < 0.03
 
 
