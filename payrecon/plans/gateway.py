@@ -12,13 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrecon.functions.times import hms, ymd
+from payrecon.operators import keyed as K
+from payrecon.session import run_folder
 from payrecon.sources import messages as M
+from payrecon.sources.sinks import append_log, write_tables
 from payrecon.sources.tables import read_table
 
 
 def parse_gateway_messages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed rows of all gateway traffic; invalid bodies have valid false."""
-    return M.parse_gateway_messages(read_table(spark, tables_dir, "gateway_events"))
+    """Typed rows of all gateway traffic; invalid bodies have valid false and
+    are also written to a table ``rejects``."""
+    events = read_table(spark, tables_dir, "gateway_events")
+    write_tables(run_folder(spark, "gateway-messages"), {"rejects": malformed_gateway_events(events)})
+    return M.parse_gateway_messages(events)
 
 
 def malformed_gateway_events(events: DataFrame) -> DataFrame:
@@ -50,10 +56,35 @@ def apply_responses(events: DataFrame, payments: DataFrame) -> DataFrame:
         F.when(new_status == "4", F.col("error_code")).alias("error_code"))
 
 
+def record_responses(events: DataFrame, payments: DataFrame, folder: str) -> None:
+    """Carry out what the responses change.
+
+    Writes below ``folder`` the next headers (``payments``), the responses with
+    an unknown result code (``rejects``) and one history row per applied
+    response (``log``), which ``append_log`` adds to the stored history.
+    """
+    accepted = F.col("result_code") == "1"
+    changes = latest_decisive_responses(events).select(
+        "reference", F.lit("1").alias("interfacing"),
+        F.when(accepted, "Y").otherwise("N").alias("success"),
+        F.when(accepted, F.coalesce("new_trx_id", F.lit(""))).alias("trx_id"))
+    headers = K.update_by_key(payments, changes, "reference", ["interfacing", "success", "trx_id"])
+    write_tables(folder, {"payments": headers, "rejects": unknown_responses(events)})
+    status = F.when(F.col("result_code") == "1", "2").when(F.col("result_code") == "0", "4")
+    applied = M.responses(events).where(status.isNotNull()).select(
+        "seq", "reference", F.col("event_ts").alias("trans_ts"), status.alias("status"),
+        F.col("message").alias("reason"),
+        F.when(status == "4", F.col("error_code")).otherwise(F.lit("")).alias("error_code"))
+    write_tables(folder, {"log": log_rows(applied, latest_headers(headers))})
+
+
 def apply_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Header status changes caused by the gateway's send responses."""
-    return apply_responses(read_table(spark, tables_dir, "gateway_events"),
-                           read_table(spark, tables_dir, "payments", ["reference"]))
+    """Header status changes caused by the gateway's send responses, which are
+    also carried out in tables of this run."""
+    events = read_table(spark, tables_dir, "gateway_events")
+    payments = read_table(spark, tables_dir, "payments")
+    record_responses(events, payments, run_folder(spark, "responses"))
+    return apply_responses(events, payments)
 
 
 def unknown_responses(events: DataFrame) -> DataFrame:
@@ -123,11 +154,41 @@ def apply_callbacks(events: DataFrame, payments: DataFrame, receipts: DataFrame)
                          outcome.alias("outcome"))
 
 
+def record_callbacks(events: DataFrame, payments: DataFrame, receipts: DataFrame, folder: str
+                     ) -> None:
+    """Carry out what the callbacks change.
+
+    Writes below ``folder`` the next headers (``payments``) and ``receipts``,
+    the payments whose ERP lines need a patch (``patch_queue``), callbacks with
+    malformed bodies (``rejects``) and a history row per callback with a header
+    (``log``).
+    """
+    cb = M.callbacks(events)
+    failed = ~F.coalesce(F.col("result_code") == "1", F.lit(False))
+    last_id = F.max(F.when(F.col("trx_id") != "", F.struct("seq", "trx_id")))
+    changes = cb.where(failed).groupBy("reference").agg(last_id["trx_id"].alias("trx_id")).select(
+        "reference", F.lit("1").alias("interfacing"), F.lit("N").alias("success"), "trx_id")
+    headers = K.update_by_key(payments, changes, "reference", ["interfacing", "success", "trx_id"])
+    first = F.min(F.struct("seq", *[c for c in cb.columns if c not in ("seq", "trx_id")]))
+    new = (cb.where(~failed).groupBy("trx_id").agg(first.alias("f")).select("trx_id", "f.*")
+           .withColumns({"received_date": F.to_date("event_ts"), "flag": F.lit("0")})
+           .select(*[c for c in receipts.columns]))
+    write_tables(folder, {
+        "payments": headers,
+        "receipts": K.insert_if_absent(receipts, new, "trx_id"),
+        "patch_queue": payments.join(cb.select("reference"), "reference", "left_semi")
+                       .select("db", "reference", "out_type").distinct(),
+        "rejects": malformed_gateway_events(events.where(F.col("kind") == "callback"))})
+    write_tables(folder, {"log": callback_log_rows(events, payments)})
+
+
 def apply_callbacks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What each gateway callback does: new receipt, repeat, or failure."""
-    return apply_callbacks(read_table(spark, tables_dir, "gateway_events"),
-                           read_table(spark, tables_dir, "payments", ["reference"]),
-                           read_table(spark, tables_dir, "receipts", ["trx_id"]))
+    """What each gateway callback does: new receipt, repeat, or failure.  The
+    changes are also carried out in tables of this run."""
+    events, payments, receipts = (read_table(spark, tables_dir, t)
+                                  for t in ("gateway_events", "payments", "receipts"))
+    record_callbacks(events, payments, receipts, run_folder(spark, "callbacks"))
+    return apply_callbacks(events, payments, receipts)
 
 
 def insert_receipts(receipts: DataFrame, events: DataFrame) -> DataFrame:
@@ -161,19 +222,35 @@ def callback_log_rows(events: DataFrame, payments: DataFrame) -> DataFrame:
         F.when(ok, F.lit("0")).otherwise(F.lit("4")).alias("status"),
         F.col("message").alias("reason"),
         F.when(ok, F.lit("")).otherwise(F.col("result_code")).alias("error_code"))
-    headers = payments.distinct().select(
+    return log_rows(changes, payments.distinct())
+
+
+def latest_headers(payments: DataFrame) -> DataFrame:
+    """One header per reference: the one with the latest time."""
+    rest = [c for c in payments.columns if c not in ("reference", "trans_ts")]
+    return (payments.groupBy("reference").agg(F.max(F.struct("trans_ts", *rest)).alias("h"))
+            .select("reference", "h.*"))
+
+
+def log_rows(changes: DataFrame, headers: DataFrame) -> DataFrame:
+    """History rows of changes (seq, reference, trans_ts, status, reason,
+    error_code), with the other fields copied from the header."""
+    copied = headers.select(
         "reference", "out_type", "payment_no", "trx_id", "vendor", "account", "amount",
         "bank_charge", "flag_udo", "source_account", "transfer_type", "client_id")
-    return changes.join(headers, "reference", "inner").select(
+    return changes.join(copied, "reference", "inner").select(
         "seq", "reference", "out_type", "payment_no", "trx_id", "vendor", "account", "amount",
         "trans_ts", "status", "reason", "bank_charge", "flag_udo", "source_account",
         "transfer_type", "client_id", "error_code")
 
 
 def append_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Log rows the callbacks add; a callback without a header adds none."""
-    return callback_log_rows(read_table(spark, tables_dir, "gateway_events"),
+    """Log rows the callbacks add, also appended to a log table of this run; a
+    callback without a header adds none."""
+    rows = callback_log_rows(read_table(spark, tables_dir, "gateway_events"),
                              read_table(spark, tables_dir, "payments"))
+    append_log(spark, rows, f"{run_folder(spark, 'callback-log')}/log")
+    return rows
 
 
 # ---------------------------------------------------------------- requests
@@ -187,10 +264,32 @@ def close_payments(events: DataFrame, payments: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("close_events")))
 
 
+def record_closes(events: DataFrame, payments: DataFrame, receipts: DataFrame, folder: str
+                  ) -> None:
+    """Carry out close requests: writes below ``folder`` the next
+    ``payments`` (sent and successful) and ``receipts`` (handled), and a history
+    row with status 0 per closed reference (``log``)."""
+    first = F.min(F.struct("seq", "event_ts")).alias("first")
+    closed = (M.requests(events, "close").join(_header_references(payments), "reference", "left_semi")
+              .groupBy("reference").agg(first))
+    done = closed.select("reference", F.lit("1").alias("interfacing"), F.lit("Y").alias("success"),
+                         F.lit("1").alias("flag"))
+    headers = K.update_by_key(payments, done, "reference", ["interfacing", "success"])
+    write_tables(folder, {"payments": headers,
+                          "receipts": K.update_by_key(receipts, done, "reference", ["flag"])})
+    changes = closed.select("first.seq", "reference", F.col("first.event_ts").alias("trans_ts"),
+                            F.lit("0").alias("status"), F.lit("").alias("reason"),
+                            F.lit("").alias("error_code"))
+    write_tables(folder, {"log": log_rows(changes, latest_headers(headers))})
+
+
 def close_payments_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Payments closed by hand; requests for unknown references are ignored."""
-    return close_payments(read_table(spark, tables_dir, "gateway_events"),
-                          read_table(spark, tables_dir, "payments", ["reference"]))
+    """Payments closed by hand; requests for unknown references are ignored.
+    The changes are also carried out in tables of this run."""
+    events, payments, receipts = (read_table(spark, tables_dir, t)
+                                  for t in ("gateway_events", "payments", "receipts"))
+    record_closes(events, payments, receipts, run_folder(spark, "closes"))
+    return close_payments(events, payments)
 
 
 def flag_receipts(receipts: DataFrame, events: DataFrame) -> DataFrame:
@@ -203,9 +302,13 @@ def flag_receipts(receipts: DataFrame, events: DataFrame) -> DataFrame:
 
 
 def flag_receipts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Receipts with the handled flag set by flag requests."""
-    return flag_receipts(read_table(spark, tables_dir, "receipts"),
-                         read_table(spark, tables_dir, "gateway_events"))
+    """Receipts with the handled flag set by flag requests, written to a new
+    location and read from there."""
+    flagged = flag_receipts(read_table(spark, tables_dir, "receipts"),
+                            read_table(spark, tables_dir, "gateway_events"))
+    folder = run_folder(spark, "flagged-receipts")
+    write_tables(folder, {"receipts": flagged})
+    return spark.read.schema(flagged.schema).parquet(f"{folder}/receipts")
 
 
 VERIFY_FIELDS = ["out_type", "payment_no", "reference", "vendor", "account", "amount",

@@ -11,7 +11,7 @@ batch reads only the partitions its own keys fall into, not the whole table.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -43,6 +43,12 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
     writer.parquet(path)
 
 
+def write_tables(folder: str, tables: Mapping[str, DataFrame]) -> None:
+    """Write each table to ``folder/<name>``, which must not exist yet."""
+    for name, rows in tables.items():
+        rows.write.parquet(f"{folder}/{name}")
+
+
 def read_sink(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path)
 
@@ -83,3 +89,12 @@ def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[s
         writer.parquet(path)
     finally:
         rows.unpersist()
+
+
+def append_log(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Append history rows to the log table at ``path``, partitioned by the date
+    of ``trans_ts`` (1970-01-01 without one).  Events whose ``seq`` the log
+    already holds add nothing, so a step can be run again."""
+    dated = rows.withColumn("log_date", F.coalesce(F.to_date("trans_ts"), F.lit("1970-01-01").cast("date")))
+    ensure_table(spark, path, dated.schema, ["log_date"])
+    append_new(spark, dated, path, ["seq", "log_date"], dated.schema, ["log_date"])
