@@ -35,8 +35,12 @@ BANDS, ROWS = 16, 4
 WORD_TABLE = 8 * SLICE
 # Weights are stored in steps of 1 / STEPS.
 STEPS = 64
-# Members of a band that all others are compared with in a round after the first.
-CENTERS = 8
+# Members of each band that all others are compared with, per round.
+CENTERS = 1, 8
+# Bytes of shingle sets in a block of members that are compared with another block.
+BLOCK_BYTES = 1 << 20
+# Bins of the shingles' hash range whose weights bound how alike two sets can be.
+BOUND_BINS = 128
 
 _random = np.random.default_rng(5)
 _A = _random.integers(0, 1 << 63, BANDS * ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -218,6 +222,59 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch["a"], batch["b"], alike], ["a", "b", "similarity"])
 
 
+def _compare_blocks(similar: float):
+    """Links between the members of two blocks, or of one block, that are not in
+    one group yet.
+
+    Two sets share no more weight in a bin of hashes than the lighter has there.
+    Only pairs that can be alike by this bound are compared in full.
+    """
+    def run(key: tuple[pa.Scalar, ...], members: pa.Table) -> pa.Table:
+        one_block = key[1].as_py() == key[2].as_py()
+        sets = [_read_set(d.as_py(), n) for d, n in zip(members["shingles"], members["size"].to_pylist())]
+        bins = np.stack([np.bincount(s // np.uint32((1 << 32) // BOUND_BINS), w, BOUND_BINS) for s, w in sets])
+        total, block = bins.sum(1), members["block"].to_numpy()
+        group = members["root"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        links = []
+        for i in range(len(sets)):
+            apart = group[i + 1:] != group[i]
+            if not one_block:
+                apart &= block[i + 1:] != block[i]
+            rest = i + 1 + np.flatnonzero(apart)
+            most = np.minimum(bins[i], bins[rest]).sum(1)
+            for j in rest[most / (total[i] + total[rest] - most) >= similar].tolist():
+                if group[j] != group[i] and (alike := weighted_jaccard(sets[i], sets[j])) >= similar:
+                    links.append((i, j, alike))
+                    group[group == group[j]] = group[i]
+        a, b, alike = zip(*links) if links else ((), (), ())
+        return pa.table({"a": members["id"].take(pa.array(a, pa.int64())), "b": members["id"].take(pa.array(b, pa.int64())),
+                         "similarity": pa.array(alike, pa.float64())})
+    return run
+
+
+def compare_all(members: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
+    """Links (a, b, similarity) that join all groups with similar members in a band.
+
+    ``members`` has the columns band, id and root (the group so far).  Each band
+    is dealt into blocks, and each pair of blocks is compared on its own.  Blocks
+    of the band's largest group only meet those of its other members.
+    """
+    sized = members.select("band", "id", "root").join(sets, "id")
+    groups = sized.groupBy("band", "root").agg(F.sum(F.length("shingles")).alias("bytes"))
+    blocks = lambda size: F.ceil(size / BLOCK_BYTES).cast("int")
+    bands = (groups.groupBy("band").agg(F.max(F.struct("bytes", "root")).alias("main"), F.sum("bytes").alias("bytes"))
+             .select("band", F.col("main.root").alias("main"), blocks(F.col("main.bytes")).alias("inner"),
+                     blocks(F.col("bytes") - F.col("main.bytes")).alias("outer")))
+    inside, order = F.col("root") == F.col("main"), F.xxhash64("id")
+    dealt = sized.join(bands, "band").where("outer > 0").withColumns({
+        "block": F.when(inside, F.col("outer") + F.pmod(order, "inner")).otherwise(F.pmod(order, "outer")).cast("int"),
+        "meets": F.explode(F.sequence(F.lit(0), F.when(inside, F.col("outer")).otherwise(F.col("outer") + F.col("inner")) - 1))})
+    kind = members.schema["id"].dataType.simpleString()
+    return (dealt.select("band", F.least("block", "meets").alias("low"), F.greatest("block", "meets").alias("high"),
+                         "block", "id", "root", "size", "shingles")
+            .groupBy("band", "low", "high").applyInArrow(_compare_blocks(similar), f"a {kind}, b {kind}, similarity double"))
+
+
 def connected(edges: DataFrame) -> DataFrame:
     """Rows (id, root) for all ends of the edges (a, b): root is the smallest id
     that can be reached.  Every step takes the smallest neighbouring root and
@@ -269,34 +326,35 @@ def group_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFram
     sets = staged(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInArrow(_shingle_sets(shared), f"id {kind}, size int, shingles binary"), "shingle-sets")
 
-    # Each band compares its members with a few centers a round, so the pairs
-    # grow with the members and not with their square.  Centers are those that
-    # meet the most others: near the middle of a group they link most of it at
-    # once.  Members that already are in one group need no comparison, and a
-    # center that has met its whole band leaves it.  The rounds end when all
-    # bands are done or one round links nothing new.
-    links, roots, turn = None, None, 0
+    # Each band first compares its members with a few centers, so the pairs grow
+    # with the members and not with their square.  Centers are those that meet
+    # the most others: near the middle of a group they link most of it at once.
+    # Members that already are in one group need no comparison, and a center that
+    # has met its whole band leaves it.  In bands that still hold several groups,
+    # all members of different groups are then compared.
+    links = None
     left = members.withColumn("root", F.col("id"))
-    while not left.isEmpty():
+    side = lambda s: sets.select(F.col("id").alias(s), F.col("size").alias(f"size_{s}"), F.col("shingles").alias(f"shingles_{s}"))
+    for count in CENTERS:
         order = F.xxhash64("id")
-        centers = staged(left.groupBy("band", F.pmod(order, F.lit(CENTERS if turn else 1)).alias("slot")).agg(
+        centers = staged(left.groupBy("band", F.pmod(order, F.lit(count)).alias("slot")).agg(
             F.max(F.struct("met", order.alias("tie"), "id", "root")).alias("center")).select("band", "center"), "centers")
         pairs = (left.join(centers, "band").where("root <> center.root")
                  .select(F.least("id", "center.id").alias("a"), F.greatest("id", "center.id").alias("b")).distinct())
-        side = lambda s: sets.select(F.col("id").alias(s), F.col("size").alias(f"size_{s}"), F.col("shingles").alias(f"shingles_{s}"))
         found = staged(pairs.join(side("a"), "a").join(side("b"), "b").mapInArrow(
             _compare, f"a {kind}, b {kind}, similarity double").where(F.col("similarity") >= similar), "similar-pairs")
-        if turn and found.isEmpty():
-            break
         links = found if links is None else links.unionByName(found)
-        roots, turn = connected(links), turn + 1
+        roots = connected(links)
         waiting = left.drop("root").join(centers.select("band", F.col("center.id").alias("id")), ["band", "id"], "left_anti")
         now = waiting.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
         open_bands = now.groupBy("band").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high")
         left = staged(now.join(open_bands.select("band"), "band"), "open-bands")
-    grouped = stands if roots is None else stands.join(roots, "id", "left")
-    root = F.col("id") if roots is None else F.coalesce("root", "id")
-    return (keys.join(grouped.select("words_key", "copies", root.alias("group_id")), "words_key")
+        if left.isEmpty():
+            break
+    else:
+        roots = connected(links.unionByName(staged(compare_all(left, sets, similar), "similar-pairs")))
+    grouped = stands.join(roots, "id", "left")
+    return (keys.join(grouped.select("words_key", "copies", F.coalesce("root", "id").alias("group_id")), "words_key")
             .select("doc_id", "group_id", "copies"))
 
 

@@ -154,6 +154,25 @@ def test_near_duplicates_equal_all_pairs(spark, none):
     assert near_duplicates.group_near_duplicates(none).isEmpty()
 
 
+def test_pair_hidden_among_texts_of_one_template_is_found(spark):
+    """All texts are just under 0.8 alike, except one pair just over, whose bands
+    all hold a hundred others."""
+    template = [f"t{k}" for k in range(200)]
+    texts = [(i, " ".join(template + [f"shared13x{k}" if i < 2 and k < 4 else f"own{i}x{k}x13" for k in range(15)]))
+             for i in range(200)]
+    groups = by_id(near_duplicates.group_near_duplicates(spark.createDataFrame(texts, "doc_id long, text string")))
+    assert [groups[i]["group_id"] for i in range(200)] == [0, 0, *range(2, 200)]
+
+
+def test_blocks_of_one_band_all_meet(spark, monkeypatch):
+    """Every similar pair is linked, however the members fall into blocks."""
+    monkeypatch.setattr(near_duplicates, "BLOCK_BYTES", 100)
+    sets = [(i, 10, near_duplicates._write_set(np.arange(10) + 1000 * (i // 2), np.full(10, 64))) for i in range(40)]
+    members = spark.createDataFrame([(1, i, 0 if i < 20 and i % 2 else i) for i in range(40)], "band long, id long, root long")
+    found = near_duplicates.compare_all(members, spark.createDataFrame(sets, "id long, size int, shingles binary"), 0.8)
+    assert {(min(r.a, r.b), max(r.a, r.b)) for r in found.collect()} == {(i, i + 1) for i in range(2, 40, 2)}
+
+
 def test_samples_agree_as_often_as_sets_are_alike():
     draw = np.random.default_rng(5)
     same = []
