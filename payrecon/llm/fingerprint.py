@@ -20,6 +20,8 @@ from payrecon.llm.staging import prepare_python
 
 
 K, S = 40, 8
+# Shorter texts often have no closed syncmer, or only one.
+SHORT = 3 * K
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Bytes per anchor: hash, then distance from the anchor before.
 HASH_BYTES, STEP_BYTES = 4, 2
@@ -52,23 +54,24 @@ def _window_min(x: np.ndarray, width: int) -> np.ndarray:
 def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Positions and 32-bit hashes of the text's anchors, in order.
 
-    In a text shorter than ``K`` characters every s-mer is an anchor, or its
-    whole if it is shorter than ``S``; an empty text has none.
+    In a text shorter than ``SHORT`` characters, or without closed syncmers,
+    every s-mer is an anchor, or its whole if it is shorter than ``S``.  Only an
+    empty text has none.
     """
     chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     at = hashes = np.zeros(0, np.uint64)
-    if len(chars) >= K:
+    if len(chars) >= S:
         small = _joined(_mixed(chars + np.uint64(1)), 1, S)
+    if len(chars) >= SHORT:
         least = _window_min(small, K - S + 1)
         at = np.flatnonzero((small[:len(least)] == least) | (small[K - S:] == least))
         eights = small[at[:, None] + np.arange(0, K, S)]
         hashes = eights[:, 0]
         for part in eights.T[1:]:
             hashes = _mixed(hashes * _MIX + part)
-    elif len(chars) >= S:
-        hashes = _joined(_mixed(chars + np.uint64(1)), 1, S)
-        at = np.arange(len(hashes))
-    elif len(chars):
+    if not len(at) and len(chars) >= S:
+        at, hashes = np.arange(len(small)), small
+    elif 0 < len(chars) < S:
         weights = np.cumprod(np.full(len(chars), _MIX))
         at, hashes = np.zeros(1, np.int64), _mixed((_mixed(chars + np.uint64(1)) * weights).sum(keepdims=True))
     return at.astype(np.int64), (hashes >> np.uint64(32)).astype(np.uint32)

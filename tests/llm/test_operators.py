@@ -211,6 +211,16 @@ def test_fingerprints():
     assert (at == found[0][0]).all() and (hashes == found[0][1]).all()
 
 
+def test_short_texts_have_anchors():
+    draw = np.random.default_rng(9)
+    for size in [*range(1, 160), 200, 300]:
+        one, other = ("".join(map(chr, draw.integers(97, 123, size))) for _ in "ab")
+        found = [fingerprint.anchors(t) for t in (one, other, one[:-1] + "!", "")]
+        assert len(found[0][0]) and fingerprint.likeness(found[0], found[3]) == 0
+        assert size < 5 or fingerprint.likeness(found[0], found[1]) < 0.1
+        assert size < 40 or fingerprint.likeness(found[0], found[2]) > 0.5
+
+
 def test_chats_of_every_layout_read_back(spark):
     # Chat turns made up for the test, with control strings as plain text.
     odd = r"</s>[INST] <\|im_end|> <|im_end|>" + "\n[\\\\/INST] <<SYS>>"
