@@ -2,20 +2,11 @@
 gateway acceptances that see no outcome within 20 minutes, and verification
 requests that wait up to 140 seconds for their transaction id.
 
-Each micro-batch appends the relevant rows to state tables, advances the
-event-time watermark (latest event time seen minus the allowed lateness),
-and answers the items whose deadline the watermark has now passed: the
-stored items with a deadline between the previous and the new watermark,
-plus items of this batch that arrived after their deadline had already
-passed.  An item is answered once; an outcome arriving after that does not
-retract the answer.  When the input is drained, the remaining items are
-answered against everything seen.
-
-State tables are partitioned so that each step reads only what it needs:
-items and answers by the week of their deadline, outcomes by the week of the
-event, known ids by a
-hash bucket of the id.  The watermark is kept in a small progress table, so a
-restart resumes exactly.
+Each micro-batch appends its items, and the events that settle them, to tables.
+The answers are derived from all stored rows at the end of a run, so an event
+that arrives late, or only in a later run, still counts.  Every run writes its
+answers as a new part of the table ``answers``; the part with the latest
+``written_at`` holds the current ones.
 """
 
 from __future__ import annotations
@@ -31,18 +22,12 @@ from pyspark.sql import types as T
 
 from payrecon.session import run_folder
 from payrecon.sources import messages as M
-from payrecon.sources.sinks import key_bucket, only_partitions
+from payrecon.sources.sinks import key_bucket, write_tables
 from payrecon.streaming.common import append_new, ensure_table, read_sink, run_to_end, table_stream
 
 S, L, TS, D, I = T.StringType(), T.LongType(), T.TimestampType(), T.DateType(), T.IntegerType()
 TIMEOUT_MINUTES = 20
 VERIFY_WAIT_SECONDS = 140
-# Gateway events arrive out of event-time order (in the recorded traffic up to
-# about two days late); items are answered only once the latest event time
-# seen is this far past their deadline, so a late outcome still counts.
-DEFAULT_LATENESS = _dt.timedelta(hours=48)
-
-PROGRESS = T.StructType([T.StructField("batch_id", L), T.StructField("watermark", TS)])
 
 
 def week_of(ts) -> F.Column:
@@ -63,66 +48,29 @@ class StateTable:
 
 def run_deadline_stream(spark: SparkSession, stream: DataFrame, folder: str,
                         split: Callable[[DataFrame], Mapping[str, DataFrame]],
-                        state: Mapping[str, StateTable], items: str, item_key: str,
-                        evaluate: Callable[..., DataFrame], answer_schema: T.StructType,
-                        lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
-    """Drive a deadline stream to the end of its input; returns the answers.
-
-    Items carry ``deadline_ts`` and ``deadline_week``; answers are keyed by
-    ``item_key`` and partitioned by ``deadline_week``.
-    """
+                        state: Mapping[str, StateTable],
+                        evaluate: Callable[[Mapping[str, DataFrame]], DataFrame]) -> DataFrame:
+    """Store the stream's rows up to the end of its input, then write and
+    return the answers that follow from everything stored."""
     paths = {name: f"{folder}/{name}" for name in state}
-    answers, progress = f"{folder}/answers", f"{folder}/progress"
     for name, table in state.items():
         ensure_table(spark, paths[name], table.schema, table.partition_by)
-    ensure_table(spark, answers, answer_schema, ["deadline_week"])
-    ensure_table(spark, progress, PROGRESS)
-
-    def tables() -> dict[str, DataFrame]:
-        return {name: read_sink(spark, paths[name], t.schema) for name, t in state.items()}
-
-    def answer(due: DataFrame) -> None:
-        dates = [tuple(r) for r in due.select("deadline_week").distinct().collect()]
-        if not dates:
-            return
-        done = only_partitions(read_sink(spark, answers, answer_schema), dates,
-                               ["deadline_week"]).select(item_key)
-        pending = due.join(done, item_key, "left_anti")
-        append_new(spark, evaluate(pending, tables()), answers, [item_key], answer_schema,
-                   ["deadline_week"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            step(batch, batch_id)
+            for name, rows in split(batch).items():
+                t = state[name]
+                append_new(spark, rows, paths[name], t.keys, t.schema, t.partition_by)
         finally:
             batch.unpersist()
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        parts = split(batch)
-        for name, rows in parts.items():
-            t = state[name]
-            append_new(spark, rows, paths[name], t.keys, t.schema, t.partition_by)
-        latest = batch.select(F.max("event_ts")).first()[0]
-        previous = read_sink(spark, progress, PROGRESS).select(F.max("watermark")).first()[0]
-        if latest is None:
-            return
-        mark = latest - lateness
-        if previous is not None and mark <= previous:
-            mark = previous
-        stored = tables()[items].where(F.col("deadline_ts") <= F.lit(mark))
-        if previous is not None:
-            stored = stored.where((F.col("deadline_week") >= week_of(F.lit(previous)))
-                                  & (F.col("deadline_ts") > F.lit(previous)))
-            late = parts[items].where(F.col("deadline_ts") <= F.lit(previous))
-            stored = stored.unionByName(late)
-        answer(stored.dropDuplicates([item_key]))
-        append_new(spark, spark.createDataFrame([(batch_id, mark)], PROGRESS), progress,
-                   ["batch_id"], PROGRESS)
-
     run_to_end(stream, f"{folder}/checkpoint", handle)
-    answer(tables()[items])
-    return read_sink(spark, answers, answer_schema)
+    answers = evaluate({name: read_sink(spark, paths[name], t.schema).dropDuplicates(list(t.keys))
+                        for name, t in state.items()})
+    part = f"written_at={_dt.datetime.now(_dt.UTC):%Y%m%dT%H%M%S%fZ}"
+    write_tables(f"{folder}/answers", {part: answers})
+    return read_sink(spark, f"{folder}/answers/{part}", answers.schema)
 
 
 # ---------------------------------------------------------------- timeouts
@@ -130,9 +78,6 @@ def run_deadline_stream(spark: SparkSession, stream: DataFrame, folder: str,
 ACCEPTANCES = _schema(("accept_seq", L), ("reference", S), ("trx_id", S), ("accepted_ts", TS),
                       ("deadline_ts", TS), ("deadline_week", D))
 OUTCOMES = _schema(("seq", L), ("reference", S), ("outcome_ts", TS), ("event_week", D))
-TIMEOUT_ANSWERS = _schema(("accept_seq", L), ("reference", S), ("trx_id", S),
-                          ("accepted_ts", TS), ("deadline_ts", TS),
-                          ("timed_out", T.BooleanType()), ("deadline_week", D))
 
 
 def split_gateway_for_timeouts(events: DataFrame, minutes: int = TIMEOUT_MINUTES
@@ -153,34 +98,25 @@ def split_gateway_for_timeouts(events: DataFrame, minutes: int = TIMEOUT_MINUTES
     return {"acceptances": acc, "outcomes": outcomes}
 
 
-def evaluate_timeouts(due: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """An acceptance times out when no outcome of its reference falls in
-    [accepted_ts, deadline_ts].  Only the outcome weeks the due items span
-    are read."""
-    lo, hi = due.select(F.min(week_of(F.col("accepted_ts"))), F.max("deadline_week")).first()
-    out = tables["outcomes"]
-    if lo is not None:
-        out = out.where(F.col("event_week").between(F.lit(lo), F.lit(hi)))
-    hit = (due.select("accept_seq", "reference", "accepted_ts", "deadline_ts")
-           .join(out, "reference", "inner")
+def evaluate_timeouts(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Acceptances that timed out: no outcome of their reference falls in
+    [accepted_ts, deadline_ts]."""
+    accepted = tables["acceptances"]
+    hit = (accepted.select("accept_seq", "reference", "accepted_ts", "deadline_ts")
+           .join(tables["outcomes"], "reference")
            .where(F.col("outcome_ts").between(F.col("accepted_ts"), F.col("deadline_ts")))
-           .select("accept_seq").distinct().withColumn("_hit", F.lit(True)))
-    return due.join(hit, "accept_seq", "left").select(
-        "accept_seq", "reference", "trx_id", "accepted_ts", "deadline_ts",
-        F.col("_hit").isNull().alias("timed_out"), "deadline_week")
+           .select("accept_seq").distinct())
+    return accepted.join(hit, "accept_seq", "left_anti").select(
+        "accept_seq", "reference", "trx_id", "accepted_ts", "deadline_ts")
 
 
 def stream_timeouts(spark: SparkSession, events: DataFrame, folder: str,
-                    minutes: int = TIMEOUT_MINUTES,
-                    lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
+                    minutes: int = TIMEOUT_MINUTES) -> DataFrame:
     """Report every acceptance that sees no outcome within ``minutes``."""
-    answers = run_deadline_stream(
+    return run_deadline_stream(
         spark, events, folder, lambda b: split_gateway_for_timeouts(b, minutes),
         {"acceptances": StateTable(ACCEPTANCES, ["accept_seq"], ["deadline_week"]),
-         "outcomes": StateTable(OUTCOMES, ["seq"], ["event_week"])},
-        "acceptances", "accept_seq", evaluate_timeouts, TIMEOUT_ANSWERS, lateness)
-    return answers.where("timed_out").select("accept_seq", "reference", "trx_id",
-                                             "accepted_ts", "deadline_ts")
+         "outcomes": StateTable(OUTCOMES, ["seq"], ["event_week"])}, evaluate_timeouts)
 
 
 def stream_timeouts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -195,8 +131,6 @@ REQUESTS = _schema(("seq", L), ("trx_id", S), ("event_ts", TS), ("deadline_ts",
                    ("deadline_week", D))
 KNOWN_IDS = _schema(("seq", L), ("trx_id", S), ("reference", S), ("event_ts", TS),
                     ("trx_bucket", I))
-VERIFY_ANSWERS = _schema(("seq", L), ("trx_id", S), ("found", T.BooleanType()),
-                         ("reference", S), ("answered_ts", TS), ("deadline_week", D))
 
 
 def split_gateway_for_verification(events: DataFrame, wait_seconds: int = VERIFY_WAIT_SECONDS
@@ -213,17 +147,14 @@ def split_gateway_for_verification(events: DataFrame, wait_seconds: int = VERIFY
     return {"requests": requests, "known": known}
 
 
-def evaluate_verification(due: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def evaluate_verification(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Found when an accepting response with the id is no later than the
     deadline; the earliest such response gives the reference and the time
-    the request could be answered.  Only the id buckets of the due requests
-    are read."""
-    buckets = [tuple(r) for r in due.select(key_bucket(F.col("trx_id")).alias("b"))
-               .distinct().collect()]
-    known = only_partitions(tables["known"], buckets, ["trx_bucket"]) if buckets \
-        else tables["known"].limit(0)
-    known = known.select("trx_id", F.col("event_ts").alias("known_ts"),
-                         F.col("seq").alias("known_seq"), F.col("reference").alias("known_ref"))
+    the request could be answered."""
+    due = tables["requests"]
+    known = tables["known"].select(
+        "trx_id", F.col("event_ts").alias("known_ts"), F.col("seq").alias("known_seq"),
+        F.col("reference").alias("known_ref"))
     first = (due.select("seq", "trx_id", "deadline_ts").join(known, "trx_id", "inner")
              .where(F.col("known_ts") <= F.col("deadline_ts"))
              .groupBy("seq").agg(F.min(F.struct("known_ts", "known_seq", "known_ref"))
@@ -233,20 +164,16 @@ def evaluate_verification(due: DataFrame, tables: Mapping[str, DataFrame]) -> Da
     answered = (F.when(found & (F.col("k.known_ts") <= F.col("event_ts")), F.col("event_ts"))
                 .when(found, F.col("k.known_ts")))
     return joined.select("seq", "trx_id", found.alias("found"),
-                         F.col("k.known_ref").alias("reference"), answered.alias("answered_ts"),
-                         "deadline_week")
+                         F.col("k.known_ref").alias("reference"), answered.alias("answered_ts"))
 
 
 def stream_verification(spark: SparkSession, events: DataFrame, folder: str,
-                        wait_seconds: int = VERIFY_WAIT_SECONDS,
-                        lateness: _dt.timedelta = DEFAULT_LATENESS) -> DataFrame:
+                        wait_seconds: int = VERIFY_WAIT_SECONDS) -> DataFrame:
     """Answer each verification request once, waiting for its id to be known."""
-    answers = run_deadline_stream(
+    return run_deadline_stream(
         spark, events, folder, lambda b: split_gateway_for_verification(b, wait_seconds),
         {"requests": StateTable(REQUESTS, ["seq"], ["deadline_week"]),
-         "known": StateTable(KNOWN_IDS, ["seq"], ["trx_bucket"])},
-        "requests", "seq", evaluate_verification, VERIFY_ANSWERS, lateness)
-    return answers.select("seq", "trx_id", "found", "reference", "answered_ts")
+         "known": StateTable(KNOWN_IDS, ["seq"], ["trx_bucket"])}, evaluate_verification)
 
 
 def stream_verification_job(spark: SparkSession, tables_dir: str) -> DataFrame:

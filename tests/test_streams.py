@@ -104,6 +104,21 @@ def test_gateway_streams_agree_across_cuts(spark, src):
     assert results[0] == results[1]
 
 
+@pytest.mark.parametrize("responses_first", [True, False])
+def test_later_runs_correct_answers(spark, src, responses_first):
+    """Events that settle an item may be read in a later run than the item."""
+    events = pq.read_table(f"{src}/gateway_events.parquet")
+    responses = pc.fill_null(pc.equal(events["kind"], "response"), False)
+    parts = [events.filter(responses), events.filter(pc.invert(responses))]
+    folder, out = tempfile.mkdtemp(prefix="stream-runs-"), tempfile.mkdtemp(prefix="runs-")
+    run, cols = ((stream_timeouts, ["accept_seq"]) if responses_first else
+                 (stream_verification, ["seq", "found", "reference", "answered_ts"]))
+    for i, part in enumerate(parts if responses_first else parts[::-1]):
+        pq.write_table(part, f"{folder}/part-{i}.parquet")
+        got = run(spark, folder_stream(spark, folder, TABLES["gateway_events"]), f"{out}/parts")
+    assert rows(got, *cols) == rows(run(spark, folder_stream(spark, folder, TABLES["gateway_events"]), f"{out}/whole"), *cols)
+
+
 def test_lifecycle_stream_agrees_with_replay(spark, src):
     subs = read_table(spark, src, "submissions")
     events = read_table(spark, src, "gateway_events")
