@@ -26,13 +26,23 @@ def corpus_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
+# Once a table is written, the shuffles that led to it are of no more use.
+CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def staged(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Later steps then start from stored files: nothing before this point is
-    computed twice, and a lost executor costs only its own tasks.
+    computed twice, a lost executor costs only its own tasks, and the shuffle
+    files behind the table are deleted at once.
     """
     spark = df.sparkSession
     path = f"{run_folder(spark, job)}/table"
-    df.write.parquet(path)
+    before = spark.conf.get(CLEANUP_SETTING)
+    spark.conf.set(CLEANUP_SETTING, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP_SETTING, before)
     return spark.read.schema(df.schema).parquet(path)
