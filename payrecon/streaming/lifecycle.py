@@ -1,180 +1,68 @@
 """Each payment's lifecycle state kept continuously from the event streams.
 
-Submissions and gateway events are merged into one stream of per-reference
-events.  A per-reference state (applyInPandasWithState) decides admissions
-in arrival order, tracks the current state by event time, the resend count
-and the paid flag, and arms an event-time timer on acceptance: if no outcome
-arrives within 20 minutes of event time the payment is reported timed out.
-This is the one place where Python runs per key, because the decisions
-depend on the key's whole past.
+A micro-batch is reduced to a summary per payment and the few submissions that
+can decide anything; both are stored by batch.  Stored parts merge into the
+current states in any grouping, so the answer does not depend on how the input
+was cut, and no task ever holds all events of a payment.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-from collections.abc import Iterator
+from datetime import datetime
 
-import numpy as np
-import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from payrecon.plans import lifecycle as L
 from payrecon.plans.admission import MAX_RESENDS
-from payrecon.plans.lifecycle import SOURCE_RANK
-from payrecon.session import run_folder, ship_package
-from payrecon.sources import messages as M
+from payrecon.session import run_folder
 from payrecon.sources.tables import read_table
-from payrecon.streaming.common import table_stream
+from payrecon.streaming.common import max_event_time, run_to_end, table_stream
 
-TIMEOUT = _dt.timedelta(minutes=20)
+TIMEOUT_MINUTES = 20
 
-EVENT_COLUMNS = ["reference", "event_ts", "rank", "seq", "kind", "code", "trx_id",
-                 "stored_resends", "has_header", "has_receipt"]
 
-STATE = T.StructType([
-    T.StructField("status", T.StringType()), T.StructField("status_ts", T.TimestampType()),
-    T.StructField("status_rank", T.IntegerType()), T.StructField("status_seq", T.LongType()),
-    T.StructField("code", T.StringType()), T.StructField("trx_id", T.StringType()),
-    T.StructField("resend_count", T.IntegerType()), T.StructField("has_header", T.BooleanType()),
-    T.StructField("paid", T.BooleanType()), T.StructField("accepted_ts", T.TimestampType()),
-    T.StructField("events", T.LongType()), T.StructField("version", T.LongType())])
-
-OUTPUT = T.StructType([T.StructField("reference", T.StringType())] + STATE.fields)
-
-
-def submission_events(submissions: DataFrame, payments: DataFrame,
-                      receipts: DataFrame) -> DataFrame:
-    """Admissible submissions with what the stored tables say about their
-    reference (a stream-static join)."""
-    parsed = M.submission_bodies(submissions)
-    stored = (payments.groupBy("reference")
-              .agg(F.coalesce(F.max("resend_count"), F.lit(0)).cast("int").alias("stored_resends"),
-                   F.lit(True).alias("has_header")))
-    paid = (receipts.select("reference").where(F.col("reference").isNotNull()).distinct()
-            .withColumn("has_receipt", F.lit(True)))
-    subs = parsed.where(M.admissible(parsed)).select(
-        F.col("b.referency").alias("reference"), "event_ts",
-        F.lit(SOURCE_RANK["submission"]).alias("rank"), "seq",
-        F.when(F.col("b.paymentOutType") == "OUT", F.lit("submit_out"))
-        .otherwise(F.lit("submit_resend")).alias("kind"),
-        F.lit(None).cast("string").alias("code"), F.lit(None).cast("string").alias("trx_id"))
-    return (subs.join(stored, "reference", "left").join(paid, "reference", "left")
-            .select(*EVENT_COLUMNS))
-
-
-def gateway_lifecycle_events(events: DataFrame) -> DataFrame:
-    """Responses, callbacks and closes as lifecycle events."""
-    nulls = [F.lit(None).cast("int").alias("stored_resends"),
-             F.lit(None).cast("boolean").alias("has_header"),
-             F.lit(None).cast("boolean").alias("has_receipt")]
-    resp = M.responses(events).select(
-        "reference", "event_ts", F.lit(SOURCE_RANK["response"]).alias("rank"), "seq",
-        F.concat(F.lit("response_"), F.coalesce("result_code", F.lit(""))).alias("kind"),
-        "error_code", "trx_id", *nulls).withColumnRenamed("error_code", "code")
-    cb = M.callbacks(events).select(
-        "reference", "event_ts", F.lit(SOURCE_RANK["callback"]).alias("rank"), "seq",
-        F.when(F.col("result_code") == "1", F.lit("paid")).otherwise(F.lit("callback_failed"))
-        .alias("kind"), F.col("result_code").alias("code"), "trx_id", *nulls)
-    closes = M.requests(events, "close").select(
-        "reference", "event_ts", F.lit(SOURCE_RANK["close"]).alias("rank"), "seq",
-        F.lit("close").alias("kind"), F.lit(None).cast("string").alias("code"),
-        F.lit(None).cast("string").alias("trx_id"), *nulls)
-    return resp.unionByName(cb).unionByName(closes).where(F.col("reference").isNotNull())
-
-
-def _advance(key, frames: Iterator[pd.DataFrame], state: GroupState,
-             max_resends: int) -> Iterator[pd.DataFrame]:
-    reference = key[0]
-    if state.exists:
-        s = dict(zip(STATE.fieldNames(), state.get))
-    else:
-        s = {f: None for f in STATE.fieldNames()}
-        s.update(resend_count=None, has_header=None, paid=False, events=0, version=0)
-    parts = list(frames)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    order = np.lexsort((rows["rank"].to_numpy(), rows["seq"].to_numpy()))
-    ordered = rows.iloc[order]
-    columns = [ordered[c].tolist() for c in EVENT_COLUMNS]
-    for values in zip(*columns):
-        ev = dict(zip(EVENT_COLUMNS, values))
-        if s["resend_count"] is None and ev["kind"].startswith("submit"):
-            s["resend_count"] = int(ev["stored_resends"]) if pd.notna(ev["stored_resends"]) else 0
-            s["has_header"] = bool(ev["has_header"]) if pd.notna(ev["has_header"]) else False
-            s["paid"] = bool(s["paid"]) or (bool(ev["has_receipt"])
-                                            if pd.notna(ev["has_receipt"]) else False)
-        status, code = None, None
-        if ev["kind"].startswith("submit"):
-            if s["paid"]:
-                pass
-            elif ev["kind"] == "submit_out":
-                if not s["has_header"]:
-                    status, s["has_header"] = "1", True
-            elif (s["resend_count"] or 0) + 1 <= max_resends:
-                s["resend_count"] = (s["resend_count"] or 0) + 1
-                status, s["has_header"] = "3", True
-        elif ev["kind"] == "response_1":
-            status = "2"
-            s["trx_id"] = ev["trx_id"] if pd.notna(ev["trx_id"]) else s["trx_id"]
-            s["accepted_ts"] = ev["event_ts"]
-        elif ev["kind"] == "response_0":
-            status, code = "4", ev["code"]
-        elif ev["kind"] == "paid":
-            status, code, s["paid"] = "0", "", True
-        elif ev["kind"] == "callback_failed":
-            status, code = "4", ev["code"]
-        elif ev["kind"] == "close":
-            status, s["paid"] = "0", True
-        s["events"] = (s["events"] or 0) + 1
-        if status is not None:
-            newer = (s["status_ts"] is None
-                     or (ev["event_ts"], ev["rank"], ev["seq"])
-                     > (s["status_ts"], s["status_rank"], s["status_seq"]))
-            if newer:
-                s.update(status=status, status_ts=ev["event_ts"], status_rank=int(ev["rank"]),
-                         status_seq=int(ev["seq"]), code=code)
-    s["version"] = (s["version"] or 0) + 1
-    state.update(tuple(s[f] for f in STATE.fieldNames()))
-    yield pd.DataFrame({k: [v] for k, v in {"reference": reference, **s}.items()})
-
-
-def lifecycle_stream(submissions: DataFrame, events: DataFrame, payments: DataFrame,
-                     receipts: DataFrame, max_resends: int = MAX_RESENDS) -> DataFrame:
-    """Per-reference state updates, one row per reference and micro-batch.
-    There is no watermark, so events count however late they arrive."""
-    merged = (submission_events(submissions, payments, receipts)
-              .unionByName(gateway_lifecycle_events(events)))
-
-    def advance(key, frames, state):
-        return _advance(key, frames, state, max_resends)
-
-    return merged.groupBy("reference").applyInPandasWithState(
-        advance, OUTPUT, STATE, "append", GroupStateTimeout.NoTimeout)
+def with_timeouts(states: DataFrame, now: datetime | None, minutes: int = TIMEOUT_MINUTES) -> DataFrame:
+    """States in which an acceptance that nothing followed for ``minutes`` up to
+    ``now`` has failed."""
+    waited = F.timestamp_diff("SECOND", F.col("last_change_ts"), F.lit(now)) > minutes * 60
+    late = F.coalesce((F.col("status") == "2") & waited, F.lit(False))
+    return states.select(
+        "reference", F.when(late, "4").otherwise(F.col("status")).alias("status"),
+        F.when(late, "EOD").otherwise(F.col("error_code")).alias("code"), "trx_id", "resend_count", "paid",
+        late.alias("timed_out"), "events", "last_change_ts")
 
 
 def stream_lifecycle(spark: SparkSession, submissions: DataFrame, events: DataFrame,
-                     payments: DataFrame, receipts: DataFrame, folder: str) -> DataFrame:
-    """Run the lifecycle stream to the end of its input into a table; returns
-    the latest state of each reference."""
-    ship_package(spark)
-    updates = lifecycle_stream(submissions, events, payments, receipts)
-    query = (updates.writeStream.format("parquet").option("path", f"{folder}/updates")
-             .option("checkpointLocation", f"{folder}/checkpoint")
-             .outputMode("append").trigger(availableNow=True).start())
-    query.awaitTermination()
-    written = spark.read.schema(OUTPUT).parquet(f"{folder}/updates")
-    latest = F.max(F.struct("version", *[c for c in OUTPUT.fieldNames()
-                                         if c not in ("reference", "version")]))
-    # An acceptance that nothing followed within the limit has timed out.
-    now = written.select(F.max(F.greatest("status_ts", "accepted_ts"))).first()[0]
-    late = ((F.col("s.status") == "2")
-            & (F.col("s.accepted_ts") + F.make_dt_interval(secs=F.lit(TIMEOUT.total_seconds())) < F.lit(now)))
-    timed_out = F.coalesce(late, F.lit(False))
-    return (written.groupBy("reference").agg(latest.alias("s"))
-            .select("reference", F.when(timed_out, "4").otherwise(F.col("s.status")).alias("status"),
-                    F.when(timed_out, "EOD").otherwise(F.col("s.code")).alias("code"), "s.trx_id", "s.resend_count", "s.paid",
-                    timed_out.alias("timed_out"), "s.events", F.col("s.status_ts").alias("last_change_ts")))
+                     payments: DataFrame, receipts: DataFrame, folder: str,
+                     max_resends: int = MAX_RESENDS) -> DataFrame:
+    """Run the lifecycle stream to the end of its input; returns the state of
+    each reference after all events read so far, in this run or earlier ones.
+
+    There is no watermark, so events count however late they arrive.  A batch
+    that is run again after a failure replaces what it had written.
+    """
+    merged = L.lifecycle_events(submissions, events)
+    parts = {"summaries": L.summaries(merged).schema, "deciding": merged.select("reference", "first_send", "seq", "event_ts").schema}
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            for name, rows in (("summaries", L.summaries(batch)), ("deciding", L.deciding_submissions(batch, max_resends))):
+                rows.write.mode("overwrite").parquet(f"{folder}/{name}/batch={batch_id}")
+        finally:
+            batch.unpersist()
+
+    run_to_end(merged, f"{folder}/checkpoint", handle)
+    stored = {}
+    for name, schema in parts.items():
+        # A first run without input has written nothing yet.
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{folder}/{name}/batch=-1")
+        stored[name] = spark.read.schema(schema).parquet(f"{folder}/{name}")
+    summary = L.merged_summaries(stored["summaries"])
+    states = L.current_states(summary, L.deciding_submissions(stored["deciding"], max_resends), payments, receipts, max_resends)
+    return with_timeouts(states, max_event_time(stored["summaries"], "last_event_ts"))
 
 
 def stream_lifecycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:

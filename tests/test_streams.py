@@ -36,7 +36,7 @@ def split_table(src: str, name: str, parts: int) -> str:
 
 
 def rows(df, *cols):
-    return sorted(tuple(r) for r in df.select(*cols).collect())
+    return sorted((tuple(r) for r in df.select(*cols).collect()), key=repr)
 
 
 @pytest.fixture(scope="module")
@@ -119,22 +119,34 @@ def test_later_runs_correct_answers(spark, src, responses_first):
     assert rows(got, *cols) == rows(run(spark, folder_stream(spark, folder, TABLES["gateway_events"]), f"{out}/whole"), *cols)
 
 
-def test_lifecycle_stream_agrees_with_replay(spark, src):
-    subs = read_table(spark, src, "submissions")
-    events = read_table(spark, src, "gateway_events")
+def test_lifecycle_stream_agrees_with_replay_in_any_cut(spark, src):
     payments = read_table(spark, src, "payments", ["reference", "resend_count"])
     receipts = read_table(spark, src, "receipts", ["reference"])
-    out = tempfile.mkdtemp(prefix="life-")
-    streamed = stream_lifecycle(
-        spark, folder_stream(spark, split_table(src, "submissions", 2), TABLES["submissions"], 1),
-        folder_stream(spark, split_table(src, "gateway_events", 1), TABLES["gateway_events"]),
-        payments, receipts, out)
-    batch = replay_lifecycle(subs, events, payments, receipts)
-    # An acceptance that timed out is failed in the stream's state alone.
-    s = {r.reference: ("2" if r.timed_out else r.status, r.paid) for r in streamed.collect()}
-    b = {r.reference: (r.status, r.paid) for r in batch.collect()}
-    assert s.keys() == b.keys()
-    assert not [k for k in b if s[k] != b[k]]
+    cols = ["reference", "trx_id", "resend_count", "paid", "events"]
+    batch = replay_lifecycle(read_table(spark, src, "submissions"), read_table(spark, src, "gateway_events"),
+                             payments, receipts)
+    want, answers = rows(batch, *cols, "status", "error_code"), []
+    for parts in (1, 5):
+        out = tempfile.mkdtemp(prefix="life-")
+        folders = {name: split_table(src, name, parts) for name in ("submissions", "gateway_events")}
+        streams = [folder_stream(spark, folders[name], TABLES[name], 1) for name in folders]
+        answers.append(stream_lifecycle(spark, *streams, payments, receipts, out))
+        # An acceptance that timed out is failed in the stream's state alone.
+        undone = answers[-1].withColumns({"code": F.when(~F.col("timed_out"), F.col("code")),
+                                          "status": F.when(F.col("timed_out"), "2").otherwise(F.col("status"))})
+        assert rows(undone, *cols, "status", "code") == want
+    assert rows(answers[0], *answers[0].columns) == rows(answers[1], *answers[1].columns)
+    # Each file in a run of its own, submissions last.
+    out, folder = tempfile.mkdtemp(prefix="life-"), tempfile.mkdtemp(prefix="life-runs-")
+    for name in folders:
+        os.mkdir(f"{folder}/{name}")
+    for name, i in [("gateway_events", 1), ("gateway_events", 0), ("submissions", 1), ("submissions", 0)]:
+        os.rename(f"{folders[name]}/part-{i}.parquet", f"{folder}/{name}/part-{i}.parquet")
+        streams = [folder_stream(spark, f"{folder}/{n}", TABLES[n]) for n in folders]
+        got = stream_lifecycle(spark, *streams, payments, receipts, out)
+    whole = [spark.read.schema(TABLES[n]).parquet(f"{folder}/{n}") for n in folders]
+    expected = replay_lifecycle(*whole, payments, receipts)
+    assert rows(got, *cols) == rows(expected, *cols)
 
 
 def test_table_stream_reads_a_file_and_a_folder(spark, src):
