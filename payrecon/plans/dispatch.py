@@ -14,13 +14,16 @@ from pyspark.sql import functions as F
 from payrecon import DEFAULT_AS_OF
 from payrecon.functions import times as TM
 from payrecon.operators.attempts import top_attempt
+from payrecon.operators.changes import change_rows, latest_headers, log_rows, own_number
 from payrecon.schemas import INSTRUCTION_FIELDS, INSTRUCTION_REFERENCE_WIRE, camel
 from payrecon.sources import messages as M
 from payrecon.session import run_folder
+from payrecon.sources.published import publish, stored
 from payrecon.sources.sinks import append_new, ensure_table, key_bucket, read_sink
 from payrecon.sources.tables import read_table
 
 GATEWAY = "gateway"
+CLOSED, MISMATCH = "Channel in cut-off", "Amount differs from the ERP total"
 
 
 def dispatch_queue(payments: DataFrame, log: DataFrame) -> DataFrame:
@@ -110,13 +113,36 @@ def apply_cutoff(payments: DataFrame, log: DataFrame, tenants: DataFrame,
     return out
 
 
+def record_failures(payments: DataFrame, failed: DataFrame, folder: str, as_of=DEFAULT_AS_OF) -> None:
+    """Carry out header changes of queued payments, as one published run.
+
+    ``failed`` has reference, db, transfer_type, new_interfacing, new_success,
+    new_cutoff (NULL keeps a stored value), log_status, error_code and reason.
+    Writes the next headers (``payments``) and a history row (``log``) for each
+    payment with a log_status below ``folder``.
+    """
+    keys = ["reference", "db", "transfer_type"]
+    value = lambda name: F.coalesce(F.col(f"change.new_{name}"), F.col(name))
+    headers = stored(folder, "payments", change_rows(
+        payments, failed.dropDuplicates(keys), keys, {c: value(c) for c in ("interfacing", "success", "cutoff")},
+        F.col("interfacing") == "0"))
+    now = TM.as_of_literal(as_of)
+    logged = failed.where(F.col("log_status").isNotNull()).select(
+        "reference", F.col("log_status").alias("status"), "error_code", "reason").distinct()
+    changes = logged.select(own_number(F.col("reference"), F.col("reason"), now).alias("seq"), "*", now.alias("trans_ts"))
+    publish(folder, {"log": log_rows(changes, latest_headers(headers))})
+
+
 def apply_cutoff_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                      mode: str = "fail") -> DataFrame:
-    """Changes channel cut-off makes to the dispatch queue."""
-    return apply_cutoff(read_table(spark, tables_dir, "payments"),
-                        read_table(spark, tables_dir, "payment_log", ["reference"]),
-                        read_table(spark, tables_dir, "tenants", ["db", "cutoff_windows"]),
-                        as_of, mode)
+    """Changes channel cut-off makes to the dispatch queue, which are also
+    carried out in tables of this run."""
+    payments, folder = read_table(spark, tables_dir, "payments"), run_folder(spark, "cutoff")
+    changes = stored(folder, "changes", apply_cutoff(
+        payments, read_table(spark, tables_dir, "payment_log", ["reference"]),
+        read_table(spark, tables_dir, "tenants", ["db", "cutoff_windows"]), as_of, mode))
+    record_failures(payments, changes.withColumn("reason", F.lit(CLOSED)), folder, as_of)
+    return changes
 
 
 def roll_date(value_date: Column, as_of=DEFAULT_AS_OF) -> Column:
@@ -233,27 +259,42 @@ def dispatch_tick(payments: DataFrame, log: DataFrame, instructions: DataFrame,
     return routed.drop("action").join(queue_actions(log), "reference", "left")
 
 
+def dispatch_failures(ticked: DataFrame) -> DataFrame:
+    """Header and log changes of a tick: cut-off and mismatch fail the payment
+    (log 4 EOD, interfacing 1; cutoff Y for a cut-off).  Held rows stay queued."""
+    closed = F.col("route") == "cutoff"
+    return ticked.where(F.col("route").isin("cutoff", "mismatch")).select(
+        "reference", "db", "transfer_type", F.lit("1").alias("new_interfacing"),
+        F.when(closed, "N").alias("new_success"), F.when(closed, "Y").alias("new_cutoff"),
+        F.lit("4").alias("log_status"), F.lit("EOD").alias("error_code"),
+        F.when(closed, CLOSED).otherwise(MISMATCH).alias("reason"))
+
+
+def record_dispatch(payments: DataFrame, log: DataFrame, instructions: DataFrame, tenants: DataFrame,
+                    replies: DataFrame, folder: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """One dispatch pass, carried out below ``folder``; returns the routed queue.
+
+    Writes an ``outbox`` document per payment to send (payment and resend count
+    name it, so a repeated pass sends nothing twice) and what ``record_failures``
+    writes for payments in cut-off or with the wrong amount.
+    """
+    ticked = stored(folder, "queue", dispatch_tick(payments, log, instructions, tenants, replies, as_of))
+    sent = ticked.where("route = 'send'")
+    write_outbox(payments.sparkSession, outbox_documents(sent, instructions), f"{folder}/outbox")
+    record_failures(payments, dispatch_failures(ticked), folder, as_of)
+    return ticked
+
+
 def dispatch_tick_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """One dispatch pass: every queued payment with its action and route."""
-    ticked = dispatch_tick(*_dispatch_inputs(spark, tables_dir), as_of=as_of)
+    """One dispatch pass: every queued payment with its action and route.  Its
+    documents and changes are written to tables of this run."""
+    payments, log, _, tenants, replies = _dispatch_inputs(spark, tables_dir)
+    ticked = record_dispatch(payments, log, read_table(spark, tables_dir, "instructions"), tenants, replies,
+                             run_folder(spark, "dispatch"), as_of)
     return ticked.select("reference", "db", "transfer_type",
                          F.coalesce("action", F.lit("PAYMENT")).alias("action"), "route")
 
 
-def dispatch_failures(ticked: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Header and log changes of a tick: cut-off and mismatch fail the payment
-    (log 4 EOD, interfacing 1; cutoff Y for a cut-off).  Held rows stay queued."""
-    failed = ticked.where(F.col("route").isin("cutoff", "mismatch"))
-    return failed.select(
-        "reference", "db", "route", F.lit("4").alias("log_status"),
-        F.lit("EOD").alias("error_code"),
-        F.when(F.col("route") == "cutoff", F.lit("Channel in cut-off"))
-        .otherwise(F.lit("Amount differs from the ERP total")).alias("reason"),
-        TM.as_of_literal(as_of).alias("trans_ts"), F.lit("1").alias("new_interfacing"),
-        F.when(F.col("route") == "cutoff", F.lit("Y")).otherwise(F.col("cutoff"))
-        .alias("new_cutoff"))
-
-
 # ---------------------------------------------------------------- documents
 
 def instruction_payload(row_struct_cols: list[Column] | None = None) -> Column:

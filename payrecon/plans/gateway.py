@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from payrecon.functions.times import hms, ymd
 from payrecon.operators import keyed as K
+from payrecon.operators.changes import latest_headers, log_rows
 from payrecon.session import run_folder
 from payrecon.sources import messages as M
+from payrecon.sources.published import publish
 from payrecon.sources.sinks import append_log, write_tables
 from payrecon.sources.tables import read_table
 
@@ -75,7 +77,7 @@ def record_responses(events: DataFrame, payments: DataFrame, folder: str) -> Non
         "seq", "reference", F.col("event_ts").alias("trans_ts"), status.alias("status"),
         F.col("message").alias("reason"),
         F.when(status == "4", F.col("error_code")).otherwise(F.lit("")).alias("error_code"))
-    write_tables(folder, {"log": log_rows(applied, latest_headers(headers))})
+    publish(folder, {"log": log_rows(applied, latest_headers(headers))})
 
 
 def apply_responses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,7 +181,7 @@ def record_callbacks(events: DataFrame, payments: DataFrame, receipts: DataFrame
         "patch_queue": payments.join(cb.select("reference"), "reference", "left_semi")
                        .select("db", "reference", "out_type").distinct(),
         "rejects": malformed_gateway_events(events.where(F.col("kind") == "callback"))})
-    write_tables(folder, {"log": callback_log_rows(events, payments)})
+    publish(folder, {"log": callback_log_rows(events, payments)})
 
 
 def apply_callbacks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -225,25 +227,6 @@ def callback_log_rows(events: DataFrame, payments: DataFrame) -> DataFrame:
     return log_rows(changes, payments.distinct())
 
 
-def latest_headers(payments: DataFrame) -> DataFrame:
-    """One header per reference: the one with the latest time."""
-    rest = [c for c in payments.columns if c not in ("reference", "trans_ts")]
-    return (payments.groupBy("reference").agg(F.max(F.struct("trans_ts", *rest)).alias("h"))
-            .select("reference", "h.*"))
-
-
-def log_rows(changes: DataFrame, headers: DataFrame) -> DataFrame:
-    """History rows of changes (seq, reference, trans_ts, status, reason,
-    error_code), with the other fields copied from the header."""
-    copied = headers.select(
-        "reference", "out_type", "payment_no", "trx_id", "vendor", "account", "amount",
-        "bank_charge", "flag_udo", "source_account", "transfer_type", "client_id")
-    return changes.join(copied, "reference", "inner").select(
-        "seq", "reference", "out_type", "payment_no", "trx_id", "vendor", "account", "amount",
-        "trans_ts", "status", "reason", "bank_charge", "flag_udo", "source_account",
-        "transfer_type", "client_id", "error_code")
-
-
 def append_log_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Log rows the callbacks add, also appended to a log table of this run; a
     callback without a header adds none."""
@@ -280,7 +263,7 @@ def record_closes(events: DataFrame, payments: DataFrame, receipts: DataFrame, f
     changes = closed.select("first.seq", "reference", F.col("first.event_ts").alias("trans_ts"),
                             F.lit("0").alias("status"), F.lit("").alias("reason"),
                             F.lit("").alias("error_code"))
-    write_tables(folder, {"log": log_rows(changes, latest_headers(headers))})
+    publish(folder, {"log": log_rows(changes, latest_headers(headers))})
 
 
 def close_payments_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,8 +12,11 @@ from payrecon import DEFAULT_AS_OF
 from payrecon.functions import text as X
 from payrecon.functions import times as TM
 from payrecon.operators import attempts as A
+from payrecon.operators.changes import change_rows, latest_headers, log_rows, own_number
 from payrecon.operators.keyed import first_per_key
+from payrecon.session import run_folder
 from payrecon.sources import messages as M
+from payrecon.sources.published import publish, stored
 from payrecon.sources.tables import read_table
 
 SWEEP_MINUTES = 20
@@ -137,26 +140,33 @@ def sweep_timeouts(payments: DataFrame, log: DataFrame, receipts: DataFrame,
                            TM.minutes_between(F.col("accepted_ts"), now).alias("age_minutes"))
 
 
+def record_timeouts(timeouts: DataFrame, payments: DataFrame, folder: str, as_of=DEFAULT_AS_OF) -> None:
+    """Fail the payments of timed-out acceptances, as one published run below
+    ``folder``: the next headers (``payments``), one history row per reference
+    (``log``), and the payments whose ERP lines need a patch (``patch_queue``;
+    a resend also fails the original lines of its payment)."""
+    late = timeouts.select("reference").distinct()
+    new = {"interfacing": F.lit("1"), "success": F.lit("N"), "cutoff": F.lit("Y")}
+    headers = stored(folder, "payments", change_rows(payments, late, ["reference"], new, F.lit(True)))
+    now = TM.as_of_literal(as_of)
+    changes = late.select(own_number(F.col("reference"), F.lit("EOD"), now).alias("seq"), "reference",
+                          now.alias("trans_ts"), F.lit("4").alias("status"),
+                          F.lit("No callback within the deadline").alias("reason"), F.lit("EOD").alias("error_code"))
+    queue = payments.join(late, "reference", "left_semi").select("db", "reference", "out_type").distinct()
+    publish(folder, {"log": log_rows(changes, latest_headers(headers)),
+                     "patch_queue": queue.withColumn("fails_original", F.coalesce(F.col("out_type") != "OUT", F.lit(False)))})
+
+
 def sweep_timeouts_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
                        minutes: int = SWEEP_MINUTES, per_attempt: bool = False) -> DataFrame:
-    """Gateway acceptances that timed out waiting for an outcome."""
-    return sweep_timeouts(
-        read_table(spark, tables_dir, "payments", ["reference", "interfacing"]),
-        _log(spark, tables_dir, "reference", "trx_id", "trans_ts", "status"),
-        read_table(spark, tables_dir, "receipts", ["reference"]), as_of, minutes, per_attempt)
-
-
-def timeout_effects(timeouts: DataFrame, payments: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Header changes a sweep causes, one per timed-out reference: a failed
-    log row (status 4, EOD) and interfacing 1, success N, cutoff Y."""
-    refs = timeouts.select("reference").distinct()
-    return (payments.join(refs, "reference", "left_semi").dropDuplicates(["reference"])
-            .select("reference", "db", F.lit("4").alias("log_status"),
-                    F.lit("EOD").alias("error_code"),
-                    F.lit("No callback within the deadline").alias("reason"),
-                    TM.as_of_literal(as_of).alias("trans_ts"),
-                    F.lit("1").alias("new_interfacing"), F.lit("N").alias("new_success"),
-                    F.lit("Y").alias("new_cutoff")))
+    """Gateway acceptances that timed out waiting for an outcome.  Their payments
+    are failed in tables of this run."""
+    payments, folder = read_table(spark, tables_dir, "payments"), run_folder(spark, "timeouts")
+    timeouts = stored(folder, "timeouts", sweep_timeouts(
+        payments, _log(spark, tables_dir, "reference", "trx_id", "trans_ts", "status"),
+        read_table(spark, tables_dir, "receipts", ["reference"]), as_of, minutes, per_attempt))
+    record_timeouts(timeouts, payments, folder, as_of)
+    return timeouts
 
 
 def unconfirmed_payments(payments: DataFrame, receipts: DataFrame) -> DataFrame:

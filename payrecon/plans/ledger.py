@@ -16,10 +16,15 @@ from pyspark.sql import functions as F
 from payrecon import DEFAULT_AS_OF
 from payrecon.functions.money import to_money
 from payrecon.functions.times import as_of_literal
-from payrecon.schemas import MONEY
+from payrecon.plans.dispatch import write_outbox
+from payrecon.schemas import ERP_ENTRY, MONEY
+from payrecon.session import run_folder
 from payrecon.sources import messages as M
+from payrecon.sources.published import publish, stored
 from payrecon.sources.tables import read_table
 
+# Outbox target of outgoing payments.
+ERP_PAYMENTS = "erp-payments"
 PAYMENT_KINDS = ("pay_header", "ap_invoices", "cash_flow")
 
 
@@ -86,14 +91,13 @@ def build_outgoing_payments(replies: DataFrame, payments: DataFrame,
     """One outgoing-payment document per (db, transaction id) with all three
     lookups: vendor and number from the last header entry, transfer sum
     including the charge, invoice lines and cash-flow lines as arrays."""
-    head = M.latest_result_sets(replies, "pay_header").select(
-        "db", "lookup_key", F.try_element_at("entries", F.lit(-1))["e"].alias("h"))
-    inv = M.latest_result_sets(replies, "ap_invoices").select(
-        "db", "lookup_key", F.col("entries").alias("inv"))
-    cash = M.latest_result_sets(replies, "cash_flow").select(
-        "db", "lookup_key", F.col("entries").alias("cf"))
+    latest = lambda kind: F.max(F.when(F.col("kind") == kind, F.struct("seq", "body")))["body"].alias(kind)
+    found = (replies.where(F.col("kind").isin(*PAYMENT_KINDS)).groupBy("db", "lookup_key")
+             .agg(*map(latest, PAYMENT_KINDS)).dropna(subset=list(PAYMENT_KINDS)))
+    entries = lambda kind: M.result_set(F.col(kind), ERP_ENTRY[kind])
     charges = bank_charges(payments).withColumnRenamed("trx_id", "lookup_key")
-    joined = (head.join(inv, ["db", "lookup_key"]).join(cash, ["db", "lookup_key"])
+    joined = (found.select("db", "lookup_key", F.try_element_at(entries("pay_header"), F.lit(-1))["e"].alias("h"),
+                           entries("ap_invoices").alias("inv"), entries("cash_flow").alias("cf"))
               .join(charges, "lookup_key", "left")
               .withColumn("charge", F.coalesce("charge", F.lit(0).cast(MONEY))))
     charge = F.col("charge")
@@ -116,12 +120,25 @@ def build_outgoing_payments(replies: DataFrame, payments: DataFrame,
         F.when(charge > 0, cash_lines).otherwise(empty).alias("cash_flow"))
 
 
+def payment_documents(outgoing: DataFrame) -> DataFrame:
+    """Outbox documents of outgoing payments, one per tenant and transaction."""
+    target = F.lit(ERP_PAYMENTS)
+    return outgoing.select(
+        target.alias("target"), "db", "trx_id",
+        F.sha2(F.concat_ws("|", target, "db", "trx_id"), 256).alias("idempotency_key"),
+        F.to_json(F.struct(*[c for c in outgoing.columns if c != "db"])).alias("payload"))
+
+
 def build_outgoing_payments_job(spark: SparkSession, tables_dir: str,
                                 as_of=DEFAULT_AS_OF) -> DataFrame:
-    """ERP outgoing-payment documents for settled transactions."""
-    return build_outgoing_payments(read_table(spark, tables_dir, "erp_replies"),
-                                   read_table(spark, tables_dir, "payments",
-                                              ["trx_id", "bank_charge"]), as_of)
+    """ERP outgoing-payment documents for settled transactions.  They are also
+    written to an outbox, and their ERP lines to a table of posted lines."""
+    replies, folder = read_table(spark, tables_dir, "erp_replies"), run_folder(spark, "outgoing-payments")
+    outgoing = stored(folder, "outgoing", build_outgoing_payments(
+        replies, read_table(spark, tables_dir, "payments", ["trx_id", "bank_charge"]), as_of))
+    write_outbox(spark, payment_documents(outgoing), f"{folder}/outbox")
+    publish(folder, {"posted_lines": mark_lines_posted(replies)})
+    return outgoing
 
 
 def posted_transactions(replies: DataFrame) -> DataFrame:

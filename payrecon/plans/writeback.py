@@ -11,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrecon import DEFAULT_AS_OF
-from payrecon.functions import text as X
 from payrecon.functions.times import as_of_literal
-from payrecon.plans.dispatch import idempotency_key
+from payrecon.plans.dispatch import idempotency_key, write_outbox
+from payrecon.session import run_folder
 from payrecon.sources import messages as M
+from payrecon.sources.published import stored
+from payrecon.sources.sinks import append_new, ensure_table, read_sink
 from payrecon.sources.tables import read_table
 
 ERP = "erp"
@@ -68,9 +70,13 @@ def build_erp_patches(payments: DataFrame, replies: DataFrame) -> DataFrame:
 
 
 def build_erp_patches_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ERP line updates reporting each handled payment's outcome."""
-    return build_erp_patches(read_table(spark, tables_dir, "payments"),
-                             read_table(spark, tables_dir, "erp_replies"))
+    """ERP line updates reporting each handled payment's outcome, also written to
+    an outbox as one document per payment and ERP document."""
+    folder = run_folder(spark, "patches")
+    patches = stored(folder, "patches", build_erp_patches(read_table(spark, tables_dir, "payments"),
+                                                          read_table(spark, tables_dir, "erp_replies")))
+    write_outbox(spark, patch_documents(patches), f"{folder}/outbox")
+    return patches
 
 
 def patch_documents(patches: DataFrame) -> DataFrame:
@@ -83,7 +89,7 @@ def patch_documents(patches: DataFrame) -> DataFrame:
     outcome = F.sha2(F.to_json(F.col("lines")), 256)
     return docs.select(
         F.lit(ERP).alias("target"), "db", "reference", "doc_entry",
-        idempotency_key(F.lit(ERP), F.concat_ws("|", "reference", F.col("doc_entry")
+        idempotency_key(F.lit(ERP), F.concat_ws("|", "db", "reference", F.col("doc_entry")
                                                 .cast("string")), outcome)
         .alias("idempotency_key"),
         F.to_json(F.struct(F.col("doc_entry").alias("docEntry"), "lines")).alias("payload"))
@@ -114,23 +120,27 @@ def cascade_failures_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def audit_patches(payments: DataFrame, replies: DataFrame, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Audit row per ERP line touched by a failed payment's write-back."""
+    """Audit row per ERP line touched by a failed payment's write-back; ``pos``
+    is the line's place in the ERP's reply."""
     failed = (payments.where(F.col("success") == "N").select("db", "reference").distinct())
     return (erp_lines(replies).join(failed, ["db", "reference"], "inner")
             .select(F.col("line_out_type").alias("out_type"), "doc_entry", "db",
                     F.lit("N").alias("flag"), F.to_date(as_of_literal(as_of)).alias("audit_date"),
-                    "reference"))
+                    "reference", "pos"))
 
 
-def audit_patches_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
-    """Audit rows for the ERP lines that failed payments update."""
-    return audit_patches(read_table(spark, tables_dir, "payments",
-                                    ["db", "reference", "success"]),
-                         read_table(spark, tables_dir, "erp_replies"), as_of)
+def append_audit(spark: SparkSession, rows: DataFrame, path: str) -> None:
+    """Add audit rows to the table at ``path``, partitioned by date.  Lines that
+    were audited on that date already add nothing."""
+    ensure_table(spark, path, rows.schema, ["audit_date"])
+    append_new(spark, rows, path, ["audit_date", "db", "reference", "pos"], rows.schema, ["audit_date"])
 
 
-def status_remarks(payments: DataFrame) -> DataFrame:
-    """Remark and label per header, as sent back with the line updates."""
-    return payments.select("reference",
-                           X.status_remark(F.col("payment_no"), F.col("reason")).alias("remark"),
-                           X.line_label(F.col("out_type"), F.col("payment_no")).alias("label"))
+def audit_patches_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Audit rows for the ERP lines that failed payments update, added to an
+    audit table of this run."""
+    rows = audit_patches(read_table(spark, tables_dir, "payments", ["db", "reference", "success"]),
+                         read_table(spark, tables_dir, "erp_replies"), as_of)
+    path = f"{run_folder(spark, 'audit')}/audit"
+    append_audit(spark, rows, path)
+    return read_sink(spark, path, rows.schema).drop("pos")

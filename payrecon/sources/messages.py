@@ -37,7 +37,10 @@ def parse_object(body: Column, schema: T.StructType) -> Column:
 # ---------------------------------------------------------------- submissions
 
 def submission_bodies(submissions: DataFrame) -> DataFrame:
-    """seq, event_ts, valid and the parsed body ``b`` (NULL when not valid)."""
+    """seq, event_ts, valid and the parsed body ``b`` (NULL when not valid).
+    Submissions that are already parsed stay as they are."""
+    if "b" in submissions.columns:
+        return submissions
     return submissions.select(
         "seq", "event_ts", is_json_object(F.col("body")).alias("valid"),
         parse_object(F.col("body"), SUBMISSION_BODY).alias("b"))

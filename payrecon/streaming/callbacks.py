@@ -1,22 +1,27 @@
 """Success callbacks recorded as they stream in, labelled late when the
-payment had already failed."""
+payment had already failed.  Late successes become receipts too."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payrecon.schemas import TABLES
 from payrecon.session import run_folder
 from payrecon.sources import messages as M
+from payrecon.sources.published import publish
 from payrecon.sources.sinks import seq_block
 from payrecon.sources.tables import read_table
 from payrecon.streaming.common import append_new, ensure_table, read_sink, run_to_end, table_stream
 
 S, L, TS = T.StringType(), T.LongType(), T.TimestampType()
+RECEIPT_FIELDS = [f for f in TABLES["receipts"].fields if f.name not in ("trx_id", "reference", "flag", "received_date")]
 SUCCESSES = T.StructType([T.StructField("seq", L), T.StructField("trx_id", S),
                           T.StructField("reference", S), T.StructField("event_ts", TS),
-                          T.StructField("seq_block", L)])
+                          *RECEIPT_FIELDS, T.StructField("seq_block", L)])
 FAILURES = T.StructType([T.StructField("seq", L), T.StructField("reference", S),
                          T.StructField("event_ts", TS), T.StructField("seq_block", L)])
 
@@ -30,9 +35,16 @@ def label_late(successes: DataFrame, failed_callbacks: DataFrame, log: DataFrame
     first_failure = (logged.unionByName(called).groupBy("reference")
                      .agg(F.min("_failed_ts").alias("_failed_ts")))
     return (successes.join(first_failure, "reference", "left")
-            .select("seq", "trx_id", "reference", "event_ts",
-                    F.coalesce(F.col("_failed_ts") < F.col("event_ts"), F.lit(False))
-                    .alias("late")))
+            .withColumn("late", F.coalesce(F.col("_failed_ts") < F.col("event_ts"), F.lit(False)))
+            .drop("_failed_ts"))
+
+
+def late_receipts(labelled: DataFrame) -> DataFrame:
+    """One receipt per transaction id whose first success came late."""
+    rest = [c for c in labelled.columns if c not in ("seq", "trx_id")]
+    first = labelled.groupBy("trx_id").agg(F.min(F.struct("seq", *rest)).alias("f")).select("trx_id", "f.*")
+    return first.where("late").withColumns({"flag": F.lit("0"), "received_date": F.to_date("event_ts")}).select(
+        *TABLES["receipts"].fieldNames())
 
 
 def late_callbacks(spark: SparkSession, events: DataFrame, log: DataFrame,
@@ -47,16 +59,18 @@ def late_callbacks(spark: SparkSession, events: DataFrame, log: DataFrame,
     def handle(batch: DataFrame, batch_id: int) -> None:
         cb = M.callbacks(batch)
         block = seq_block(F.col("seq")).alias("seq_block")
-        ok = cb.where(F.col("result_code") == "1").select("seq", "trx_id", "reference",
-                                                          "event_ts", block)
+        ok = cb.where(F.col("result_code") == "1").withColumn("seq_block", block)
         bad = cb.where(~F.coalesce(F.col("result_code") == "1", F.lit(False))).select(
             "seq", "reference", "event_ts", block)
         append_new(spark, ok, succ_path, ["seq"], SUCCESSES, ["seq_block"])
         append_new(spark, bad, fail_path, ["seq"], FAILURES, ["seq_block"])
 
     run_to_end(events, f"{folder}/checkpoint", handle)
-    return label_late(read_sink(spark, succ_path, SUCCESSES),
-                      read_sink(spark, fail_path, FAILURES), log)
+    labelled = label_late(read_sink(spark, succ_path, SUCCESSES),
+                          read_sink(spark, fail_path, FAILURES), log)
+    # Each run gives all late receipts anew, as later input may correct them.
+    publish(f"{folder}/late/{uuid.uuid4().hex}", {"receipts": late_receipts(labelled)})
+    return labelled.select("seq", "trx_id", "reference", "event_ts", "late")
 
 
 def late_callbacks_job(spark: SparkSession, tables_dir: str) -> DataFrame:
