@@ -9,13 +9,15 @@ card terminal.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from payrecon.operators.keyed import first_per_key
 from payrecon.operators.lookup import lowest_containing
 from payrecon.schemas import MONEY
 from payrecon.session import run_folder
+from payrecon.sources.published import publish, read_published, stored
 from payrecon.sources.tables import read_table
 
 # Tender rules of the till export: the cash card type, the partner-name label
@@ -26,6 +28,7 @@ WALLET_ALIASES = ("QPAY", "ZWALLET")
 WALLET_ACCOUNT = "B-WALLET"
 
 # Header fields whose disagreement across a document's lines is a conflict.
+ERRORS = "doc_number string, reason string"
 CONFLICT_FIELDS = ["remarks", "grandtotal", "store", "cardtype", "edc", "transdate",
                    "customercode"]
 SALE_HEADER_FIELDS = ["docnumber", "customercode", "transdate", "remarks", "grandtotal",
@@ -37,8 +40,9 @@ def _blank(c: Column) -> Column:
 
 
 def unique_lines(lines: DataFrame) -> DataFrame:
-    """Exact repeated lines count once."""
-    return lines.distinct()
+    """Exact repeated lines count once.  Lines are dealt by document first, so
+    grouping them by document afterwards needs no further shuffle."""
+    return lines.repartition("docnumber").distinct()
 
 
 def sale_headers(lines: DataFrame) -> DataFrame:
@@ -49,14 +53,13 @@ def sale_headers(lines: DataFrame) -> DataFrame:
 
 
 def sale_headers_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Header variants of each sale document; more than one is a conflict."""
-    return sale_headers(read_table(spark, tables_dir, "pos_lines", SALE_HEADER_FIELDS))
-
-
-def conflicts(lines: DataFrame) -> DataFrame:
-    """Per document: conflict flag (lines disagree on a header field)."""
-    variants = lines.select("docnumber", *CONFLICT_FIELDS).distinct()
-    return (variants.groupBy("docnumber").agg((F.count(F.lit(1)) > 1).alias("conflict")))
+    """Header variants of each sale document; more than one is a conflict, which
+    is also written to an error table."""
+    folder = run_folder(spark, "sale-headers")
+    headers = stored(folder, "headers", sale_headers(read_table(spark, tables_dir, "pos_lines", SALE_HEADER_FIELDS)))
+    publish(folder, {"errors": headers.where("variants > 1").select(
+        F.col("docnumber").alias("doc_number"), F.lit("conflict").alias("reason")).distinct()})
+    return headers
 
 
 def store_partners(partners: DataFrame) -> DataFrame:
@@ -115,32 +118,40 @@ def resolve_tender_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                                                  "tender_account")
 
 
-def document_heads(lines: DataFrame) -> DataFrame:
-    """One header per document from its line with the smallest rownumber
-    (ties: smallest grandtotal); lines are already unique."""
-    cols = [c for c in lines.columns if c not in ("docnumber", "rownumber", "grandtotal")]
-    return first_per_key(lines, "docnumber", ["rownumber", "grandtotal"], payload=cols)
+def sale_documents(lines: DataFrame) -> DataFrame:
+    """One row per document, from one aggregation of its unique lines.
 
-
-def line_totals(lines: DataFrame) -> DataFrame:
-    return lines.groupBy("docnumber").agg(F.sum("totalamount").alias("lines_total"))
+    The header is that of the line with the smallest rownumber (ties: smallest
+    grandtotal), and ``lines_total`` the sum of all lines.  ``conflict`` tells
+    whether lines disagree on a header field, ``one_tender`` whether all name the
+    same card type and terminal: a field differs if its smallest and greatest
+    values do.  ``items`` has the lines as an invoice lists them.
+    """
+    order = ["rownumber", "grandtotal"]
+    rest = [c for c in lines.columns if c not in (*order, "docnumber")]
+    nulls_last = [x for c in order for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))]
+    span = lambda fields: [limit(F.struct(*fields)) for limit in (F.min, F.max)]
+    (low, high), (first, last) = span(CONFLICT_FIELDS), span(["cardtype", "edc"])
+    item = F.struct("rownumber", F.col("itemcode").alias("item_code"), "quantity",
+                    F.col("sellingprice").alias("price_after_vat"), F.col("store").alias("warehouse_code"),
+                    F.col("deliverydate").alias("ship_date"), F.col("ddiscountpercent").alias("discount_percent"),
+                    F.col("remarks_d").alias("free_text"))
+    documents = unique_lines(lines).groupBy("docnumber").agg(
+        F.min(F.struct(*nulls_last, *rest)).alias("head"), F.sum("totalamount").alias("lines_total"),
+        (~low.eqNullSafe(high)).alias("conflict"), first.eqNullSafe(last).alias("one_tender"),
+        F.array_sort(F.collect_list(item)).alias("items"))
+    return documents.select("docnumber", *[F.col(f"head.{c}").alias(c) for c in (*order, *rest)], "lines_total", "conflict",
+                            "one_tender", F.transform("items", lambda x: x.dropFields("rownumber")).alias("items"))
 
 
 def sale_outcomes(lines: DataFrame, partners: DataFrame) -> DataFrame:
     """Per document: status (conflict, no_store, no_tender, posted), store
     partner, tender account, invoice total and the header used."""
-    unique = unique_lines(lines)
-    heads = document_heads(unique)
-    docs = (heads.join(conflicts(unique), "docnumber", "inner")
-            .join(line_totals(unique), "docnumber", "inner"))
-    stores = store_partners(partners)
+    docs, stores = sale_documents(lines), store_partners(partners)
     docs = docs.join(stores, (docs["store"] == stores["u_whsstore"]) & ~_blank(docs["store"]),
                      "left").drop("u_whsstore")
-    docs = resolve_tender(docs, partners.select("card_code", "card_name"))
     # Lines that name different tenders leave the document without one.
-    tenders = unique.groupBy("docnumber").agg(
-        (F.count_distinct(F.struct("cardtype", "edc")) == 1).alias("one_tender"))
-    docs = docs.join(tenders, "docnumber").withColumn(
+    docs = resolve_tender(docs, partners.select("card_code", "card_name")).withColumn(
         "tender_account", F.when(F.col("one_tender"), F.col("tender_account")))
     status = (F.when(F.col("conflict"), F.lit("conflict"))
               .when(F.col("store_card_code").isNull(), F.lit("no_store"))
@@ -152,46 +163,37 @@ def sale_outcomes(lines: DataFrame, partners: DataFrame) -> DataFrame:
             .drop("one_tender"))
 
 
-def post_pos_sales_result(lines: DataFrame, partners: DataFrame) -> DataFrame:
-    return sale_outcomes(lines, partners).select("docnumber", "status", "invoice_total",
-                                                 "tender_account")
-
-
-def build_invoices(lines: DataFrame, partners: DataFrame) -> DataFrame:
-    """One invoice per document that is not in conflict and whose store has a
-    partner, billed to that partner, with its lines nested in rownumber order."""
-    unique = unique_lines(lines)
-    docs = sale_outcomes(lines, partners).where(
-        ~F.col("conflict") & F.col("store_card_code").isNotNull())
-    item = F.struct("rownumber", F.col("itemcode").alias("item_code"), "quantity",
-                    F.col("sellingprice").alias("price_after_vat"),
-                    F.col("store").alias("warehouse_code"),
-                    F.col("deliverydate").alias("ship_date"),
-                    F.col("ddiscountpercent").alias("discount_percent"),
-                    F.col("remarks_d").alias("free_text"))
-    nested = (unique.groupBy("docnumber")
-              .agg(F.array_sort(F.collect_list(item)).alias("_items")))
-    lines_col = F.transform("_items", lambda x: x.dropFields("rownumber"))
-    return docs.join(nested, "docnumber", "inner").select(
+def invoices(outcomes: DataFrame) -> DataFrame:
+    """The invoice of each document: billed to the store, lines nested in order."""
+    return outcomes.select(
         F.col("store_card_code").alias("card_code"), F.col("docnumber").alias("doc_number"),
         F.col("billto").alias("bill_to"), F.col("shipto").alias("ship_to"),
         F.col("transdate").alias("doc_date"), F.col("duedate").alias("due_date"),
         F.col("remarks").alias("comments"), F.col("taxpercent").alias("vat_percent"),
         F.col("discountpercent").alias("discount_percent"), "rounding",
         F.col("userid").alias("user_id"), F.col("customercode").alias("member"),
-        lines_col.alias("lines"))
+        F.col("items").alias("lines"))
 
 
-def build_invoices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ERP invoices for the sale documents, lines nested."""
-    return build_invoices(read_table(spark, tables_dir, "pos_lines"),
-                          read_table(spark, tables_dir, "partners"))
+def build_invoices(lines: DataFrame, partners: DataFrame) -> DataFrame:
+    """One invoice per document that is not in conflict and whose store has a
+    partner, billed to that partner, with its lines nested in rownumber order."""
+    return invoices(sale_outcomes(lines, partners).where(~F.col("conflict") & F.col("store_card_code").isNotNull()))
 
 
-def build_journals(lines: DataFrame, partners: DataFrame) -> DataFrame:
-    """Two journal lines per posted document: debit the tender, credit the
-    store, both by the invoice total, so each journal balances."""
-    docs = sale_outcomes(lines, partners).where(F.col("status") == "posted")
+def build_invoices_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ERP invoices for the sale documents, lines nested.  Documents in conflict
+    are written to an error table."""
+    folder = run_folder(spark, "invoices")
+    outcomes = stored(folder, "documents", sale_outcomes(read_table(spark, tables_dir, "pos_lines"),
+                                                         read_table(spark, tables_dir, "partners")))
+    publish(folder, {"errors": failures(outcomes.where("conflict"))})
+    return invoices(outcomes.where("NOT conflict AND store_card_code IS NOT NULL"))
+
+
+def journals(outcomes: DataFrame) -> DataFrame:
+    """Two lines per posted document: debit the tender, credit the store, both by
+    the invoice total, so each journal balances."""
     zero = F.lit(0).cast(MONEY)
     total = F.col("invoice_total")
     sides = F.array(
@@ -201,11 +203,14 @@ def build_journals(lines: DataFrame, partners: DataFrame) -> DataFrame:
         F.struct(F.lit(1).alias("line_no"), F.col("store_card_code").alias("account"),
                  F.col("tender_account").alias("contra_account"), zero.alias("debit"),
                  total.alias("credit")))
-    return docs.select(F.col("docnumber").alias("doc_number"),
-                       F.col("transdate").alias("reference_date"),
-                       F.inline(sides)).select(
-        "doc_number", "reference_date", F.col("line_no").cast("int"), "account",
-        "contra_account", "debit", "credit")
+    return outcomes.where(F.col("status") == "posted").select(
+        F.col("docnumber").alias("doc_number"), F.col("transdate").alias("reference_date"), F.inline(sides)).select(
+        "doc_number", "reference_date", F.col("line_no").cast("int"), "account", "contra_account", "debit", "credit")
+
+
+def build_journals(lines: DataFrame, partners: DataFrame) -> DataFrame:
+    """Balancing journals of all documents that can be posted."""
+    return journals(sale_outcomes(lines, partners))
 
 
 def build_journals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -214,29 +219,67 @@ def build_journals_job(spark: SparkSession, tables_dir: str) -> DataFrame:
                           read_table(spark, tables_dir, "partners"))
 
 
+def failures(outcomes: DataFrame) -> DataFrame:
+    """Error rows of the documents that cannot be posted."""
+    return outcomes.where(F.col("status") != "posted").select(
+        F.col("docnumber").alias("doc_number"), F.col("status").alias("reason"))
+
+
 def maintain_errors(errors: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Next error table: documents failing now replace their old rows, posted
     documents clear theirs, others keep theirs.  Re-running a batch changes
     nothing."""
-    failed = outcomes.where(F.col("status") != "posted").select(
-        F.col("docnumber").alias("doc_number"), F.col("status").alias("reason"))
     touched = outcomes.select(F.col("docnumber").alias("doc_number")).distinct()
     kept = errors.join(touched, "doc_number", "left_anti")
-    return kept.unionByName(failed)
+    return kept.unionByName(failures(outcomes))
 
 
 def maintain_errors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Open posting failures after processing the sale lines as one batch."""
+    """Open posting failures after processing the sale lines as one batch, as the
+    error table of this run holds them."""
     outcomes = sale_outcomes(read_table(spark, tables_dir, "pos_lines"),
                              read_table(spark, tables_dir, "partners"))
-    empty = spark.createDataFrame([], "doc_number string, reason string")
-    return maintain_errors(empty, outcomes)
+    return stored(run_folder(spark, "pos-errors"), "errors",
+                  maintain_errors(spark.createDataFrame([], ERRORS), outcomes))
+
+
+def post_sales(batch: DataFrame, partners: DataFrame, held: DataFrame, root: str) -> DataFrame:
+    """Post one batch of sale lines; returns the outcome of each document.
+
+    ``held`` lists what the ERP holds already, as (kind, doc_number) with the
+    kinds 'invoice' and 'journal'.  What earlier batches below ``root`` posted
+    counts as held too.  The run writes ``stage`` and, once all is done,
+    publishes the new ``invoices`` and ``journals``, the open ``errors``, and
+    ``posted``: everything posted so far.  The batch joins the ``archive``.
+    """
+    spark, folder = batch.sparkSession, f"{root}/{uuid.uuid4().hex}"
+    stage = stage_pos_batch(spark, batch, f"{folder}/stage", f"{root}/archive")
+    posted = read_published(spark, root, "posted", held.limit(0))
+    errors = read_published(spark, root, "errors", spark.createDataFrame([], ERRORS))
+    known = held.unionByName(posted).distinct()
+    outcomes = stored(folder, "documents", sale_outcomes(stage, partners))
+    plan = plan_postings(outcomes, known.where("kind = 'invoice'"), known.where("kind = 'journal'")).select("docnumber", "action")
+    due = outcomes.join(plan, "docnumber").where(F.col("action").startswith("post_"))
+    new = {"invoices": stored(folder, "invoices", invoices(due.where("action = 'post_both'"))),
+           "journals": stored(folder, "journals", journals(due))}
+    sent = [rows.select(F.lit(kind.removesuffix("s")).alias("kind"), "doc_number") for kind, rows in new.items()]
+    publish(folder, {"posted": posted.unionByName(sent[0]).unionByName(sent[1]).distinct(),
+                     "errors": maintain_errors(errors, outcomes)})
+    return outcomes
+
+
+def held_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Invoices and journals that the ERP holds, by sale document."""
+    return read_table(spark, tables_dir, "erp_documents", ["kind", "sale_ref"]).select(
+        "kind", F.trim("sale_ref").alias("doc_number"))
 
 
 def post_pos_sales_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Posting status, invoice total and tender account of every sale document."""
-    return post_pos_sales_result(read_table(spark, tables_dir, "pos_lines"),
-                                 read_table(spark, tables_dir, "partners"))
+    """Posting status, invoice total and tender account of every sale document,
+    whose invoices and journals are written to tables of this run."""
+    outcomes = post_sales(read_table(spark, tables_dir, "pos_lines"), read_table(spark, tables_dir, "partners"),
+                          held_documents(spark, tables_dir), run_folder(spark, "postings"))
+    return outcomes.select("docnumber", "status", "invoice_total", "tender_account")
 
 
 def plan_postings(outcomes: DataFrame, held_invoices: DataFrame,
@@ -268,15 +311,13 @@ def plan_postings_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     ERP already holds."""
     outcomes = sale_outcomes(read_table(spark, tables_dir, "pos_lines"),
                              read_table(spark, tables_dir, "partners"))
-    held = read_table(spark, tables_dir, "erp_documents", ["kind", "sale_ref"]).select(
-        "kind", F.trim("sale_ref").alias("doc_number"))
+    held = held_documents(spark, tables_dir)
     return plan_postings(outcomes, held.where("kind = 'invoice'"), held.where("kind = 'journal'"))
 
 
 def pos_totals_check(lines: DataFrame) -> DataFrame:
     """Header totals against line sums and tenders, per document."""
-    unique = unique_lines(lines)
-    docs = document_heads(unique).join(line_totals(unique), "docnumber", "inner")
+    docs = sale_documents(lines)
     expected = (F.col("lines_total") - F.col("discountvalue") + F.col("rounding")).cast(MONEY)
     tendered = (F.col("cash") + F.col("card") + F.col("transfer") + F.col("giro")
                 + F.col("voucher")).cast(MONEY)

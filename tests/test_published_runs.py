@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tests.builders import gateway, raw_submission, submission, table, ts
 
 from payrecon.catalog import JOBS
-from payrecon.plans import admission, dispatch, history, ledger, writeback
+from payrecon.plans import admission, dispatch, history, ledger, pos, writeback
 from payrecon.session import run_folder
-from payrecon.sources.published import publish, read_published
+from payrecon.sources.published import latest_run, publish, read_published
 from payrecon.sources.sinks import append_log
 from payrecon.streaming import callbacks
 
@@ -160,6 +160,30 @@ def test_late_successes_become_receipts(spark, tmp_path):
     assert [(r.trx_id, r.reference, r.amount, r.flag) for r in receipts.collect()] == [("T1", "A", 10, "0")]
 
 
+def sale(doc, row=1, **extra):
+    return {"docnumber": doc, "rownumber": row, "itemcode": f"I{row}", "store": "ST1", "cardtype": "QPAY", "edc": "",
+            "totalamount": Decimal(50), "discountvalue": Decimal(10), "rounding": Decimal(1), **extra}
+
+
+def test_second_posting_of_a_batch_skips_every_document(spark):
+    partners = table(spark, "partners", [{"card_code": "S-1", "u_whsstore": "ST1"}])
+    rows = [sale("A"), sale("A", 2), sale("A", 2), sale("B"), sale("B", 2, remarks="other"), sale("C", store="?"), sale("D"), sale("E")]
+    held = spark.createDataFrame([("invoice", "D"), ("invoice", "E"), ("journal", "E")], "kind string, doc_number string")
+    root, nothing = run_folder(spark, "test"), spark.createDataFrame([], pos.ERRORS)
+    runs = []
+    for batch in (rows, rows, [sale("B"), sale("C", store="?")]):
+        outcomes = pos.post_sales(table(spark, "pos_lines", batch), partners, held, root)
+        run = latest_run(spark, root)
+        runs.append((read(spark, f"{run}/invoices", "doc_number", F.size("lines")),
+                     read(spark, f"{run}/journals", "doc_number", "account", F.col("debit").cast("int"), F.col("credit").cast("int")),
+                     sorted(map(tuple, read_published(spark, root, "errors", nothing).collect()))))
+    entry = lambda doc, total: [(doc, "B-WALLET", total, 0), (doc, "S-1", 0, total)]
+    failed = [("B", "conflict"), ("C", "no_store")]
+    assert runs == [([("A", 2)], entry("A", 91) + entry("D", 41), failed), ([], [], failed),
+                    ([("B", 1)], entry("B", 41), [("C", "no_store")])]
+    assert outcomes.count() == 2 and spark.read.parquet(f"{root}/archive").count() == 2 * len(rows) + 2
+
+
 @pytest.mark.parametrize("name", ["admit_submissions", "dispatch_tick", "apply_cutoff", "sweep_timeouts", "build_erp_patches",
                                   "build_outgoing_payments", "audit_patches"])
 def test_jobs_return_what_they_stored(spark, sf_small, name):
