@@ -11,9 +11,11 @@ the map side before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from payrecon.operators.keyed import numbered
+
 PAYMENT = "PAYMENT"
 RESEND = "RESEND_PAYMENT"
 
@@ -34,14 +36,9 @@ def classify_action(log: DataFrame) -> DataFrame:
             .withColumn("action", action_of(F.col("trx_id"))))
 
 
-def rank_attempts(log: DataFrame) -> DataFrame:
-    """Number each reference's attempts by action, then id (a total order).
-
-    The window runs over distinct attempts, not log rows, so its partitions
-    are as large as a reference's number of distinct ids.
-    """
-    order = Window.partitionBy("reference").orderBy("action", "trx_id")
-    return classify_action(log).withColumn("attempt_no", F.row_number().over(order))
+def rank_attempts(log: DataFrame, folder: str) -> DataFrame:
+    """Number each reference's attempts by action, then id (a total order)."""
+    return numbered(classify_action(log), "reference", ["action", "trx_id"], "attempt_no", folder)
 
 
 def top_attempt(log: DataFrame) -> DataFrame:

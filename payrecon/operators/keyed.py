@@ -49,6 +49,28 @@ def earlier_counts(df: DataFrame, keys: Sequence[str], order: str,
     return out.drop(*helpers)
 
 
+def numbered(df: DataFrame, key: str, order: Sequence[str], name: str, folder: str) -> DataFrame:
+    """Number the rows of each key from 1 by ``order`` (a total order within it).
+
+    Rows are dealt into sorted ranges of key and order, so one key may fill many
+    ranges; a row's number is its place in its range plus the rows that the key
+    has in earlier ranges.  The ranges are stored as ``folder``/ranges, because
+    dealing them again might cut them elsewhere.
+    """
+    path = f"{folder}/ranges"
+    dealt = df.repartitionByRange(key, *order).withColumn("_range", F.spark_partition_id())
+    dealt.write.parquet(path)
+    dealt = df.sparkSession.read.schema(dealt.schema).parquet(path)
+    before = Window.partitionBy(key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (dealt.groupBy(key, "_range").agg(F.count(F.lit(1)).alias("_rows"))
+               .select(F.col(key).alias("_key"), F.col("_range").alias("_at"),
+                       F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_earlier")))
+    place = F.row_number().over(Window.partitionBy(key, "_range").orderBy(*order))
+    return (dealt.withColumn("_place", place)
+            .join(earlier, F.col(key).eqNullSafe(F.col("_key")) & (F.col("_range") == F.col("_at")))
+            .select(*df.columns, (F.col("_place") + F.col("_earlier")).cast("int").alias(name)))
+
+
 def first_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[str],
                   payload: Sequence[str] = (), count_as: str | None = None,
                   descending: bool = False) -> DataFrame:

@@ -40,7 +40,7 @@ def classify_action_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rank_attempts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Attempts numbered per reference in action order."""
-    return A.rank_attempts(_log(spark, tables_dir, "reference", "trx_id")).select(
+    return A.rank_attempts(_log(spark, tables_dir, "reference", "trx_id"), run_folder(spark, "attempts")).select(
         "reference", "trx_id", "action", F.col("attempt_no").cast("int"))
 
 

@@ -333,6 +333,27 @@ def pos_totals_check_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pos_totals_check(read_table(spark, tables_dir, "pos_lines"))
 
 
+def reconcile_pos_ledger(lines: DataFrame, documents: DataFrame) -> DataFrame:
+    """Each sale document against the ERP's invoices and journals for it."""
+    sales = lines.groupBy("docnumber").agg(F.max("grandtotal").alias("sale_total"), F.lit(True).alias("sold"))
+    of = lambda kind: F.col("kind") == kind
+    held = documents.where(F.col("sale_ref").isNotNull()).groupBy(F.col("sale_ref").alias("docnumber")).agg(
+        *[F.count_if(of(k)).alias(f"{k}s") for k in ("invoice", "journal")],
+        *[F.sum(F.when(of(k), F.col("doc_total"))).cast("decimal(28,2)").alias(f"{k}_total") for k in ("invoice", "journal")])
+    both = sales.join(held, "docnumber", "full").fillna(0, ["invoices", "journals"])
+    equal = (F.col("sale_total") == F.col("invoice_total")) & (F.col("invoice_total") == F.col("journal_total"))
+    status = (F.when(F.col("sold").isNull(), "unknown_sale").when(F.col("invoices") == 0, "not_invoiced")
+              .when(F.col("journals") == 0, "no_journal").when((F.col("invoices") > 1) | (F.col("journals") > 1), "doubled")
+              .when(equal, "matched").otherwise("amount_diff"))
+    return both.select("docnumber", "sale_total", "invoices", "journals", "invoice_total", "journal_total", status.alias("status"))
+
+
+def reconcile_pos_ledger_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sale documents that the ERP's ledger lacks, doubles, or books differently."""
+    return reconcile_pos_ledger(read_table(spark, tables_dir, "pos_lines", ["docnumber", "grandtotal"]),
+                                read_table(spark, tables_dir, "erp_documents", ["kind", "sale_ref", "doc_total"]))
+
+
 def stage_pos_batch(spark: SparkSession, batch: DataFrame, stage_path: str,
                     archive_path: str) -> DataFrame:
     """Replace the stage with the batch and append the batch to the archive;

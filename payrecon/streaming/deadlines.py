@@ -98,16 +98,23 @@ def split_gateway_for_timeouts(events: DataFrame, minutes: int = TIMEOUT_MINUTES
     return {"acceptances": acc, "outcomes": outcomes}
 
 
-def evaluate_timeouts(tables: Mapping[str, DataFrame]) -> DataFrame:
+def evaluate_timeouts(tables: Mapping[str, DataFrame], minutes: int = TIMEOUT_MINUTES) -> DataFrame:
     """Acceptances that timed out: no outcome of their reference falls in
-    [accepted_ts, deadline_ts]."""
-    accepted = tables["acceptances"]
-    hit = (accepted.select("accept_seq", "reference", "accepted_ts", "deadline_ts")
-           .join(tables["outcomes"], "reference")
-           .where(F.col("outcome_ts").between(F.col("accepted_ts"), F.col("deadline_ts")))
-           .select("accept_seq").distinct())
-    return accepted.join(hit, "accept_seq", "left_anti").select(
-        "accept_seq", "reference", "trx_id", "accepted_ts", "deadline_ts")
+    [accepted_ts, deadline_ts].
+
+    Time is cut into slots as long as the deadline, so that span covers the rest
+    of one slot and the start of the next.  The latest outcome of the one and the
+    earliest of the other decide, so no acceptance meets single outcomes.
+    """
+    slot = lambda ts: F.floor(F.unix_micros(ts) / (minutes * 60_000_000))
+    outcomes = tables["outcomes"].groupBy("reference", slot(F.col("outcome_ts")).alias("slot")).agg(
+        F.min("outcome_ts").alias("first"), F.max("outcome_ts").alias("last"))
+    accepted = tables["acceptances"].withColumn("slot", slot(F.col("accepted_ts")))
+    same, after = outcomes.drop("first"), outcomes.drop("last").withColumn("slot", F.col("slot") - 1)
+    return (accepted.join(same, ["reference", "slot"], "left").join(after, ["reference", "slot"], "left")
+            .where(~F.coalesce(F.col("last") >= F.col("accepted_ts"), F.lit(False))
+                   & ~F.coalesce(F.col("first") <= F.col("deadline_ts"), F.lit(False)))
+            .select("accept_seq", "reference", "trx_id", "accepted_ts", "deadline_ts"))
 
 
 def stream_timeouts(spark: SparkSession, events: DataFrame, folder: str,
@@ -116,7 +123,7 @@ def stream_timeouts(spark: SparkSession, events: DataFrame, folder: str,
     return run_deadline_stream(
         spark, events, folder, lambda b: split_gateway_for_timeouts(b, minutes),
         {"acceptances": StateTable(ACCEPTANCES, ["accept_seq"], ["deadline_week"]),
-         "outcomes": StateTable(OUTCOMES, ["seq"], ["event_week"])}, evaluate_timeouts)
+         "outcomes": StateTable(OUTCOMES, ["seq"], ["event_week"])}, lambda t: evaluate_timeouts(t, minutes))
 
 
 def stream_timeouts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -151,15 +158,12 @@ def evaluate_verification(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Found when an accepting response with the id is no later than the
     deadline; the earliest such response gives the reference and the time
     the request could be answered."""
-    due = tables["requests"]
-    known = tables["known"].select(
-        "trx_id", F.col("event_ts").alias("known_ts"), F.col("seq").alias("known_seq"),
-        F.col("reference").alias("known_ref"))
-    first = (due.select("seq", "trx_id", "deadline_ts").join(known, "trx_id", "inner")
-             .where(F.col("known_ts") <= F.col("deadline_ts"))
-             .groupBy("seq").agg(F.min(F.struct("known_ts", "known_seq", "known_ref"))
-                                 .alias("k")))
-    joined = due.join(first, "seq", "left")
+    first = tables["known"].groupBy("trx_id").agg(
+        F.min(F.struct(F.col("event_ts").alias("known_ts"), F.col("seq").alias("known_seq"),
+                       F.col("reference").alias("known_ref"))).alias("first"))
+    # If the first response of an id is too late, so are all others.
+    joined = tables["requests"].join(first, "trx_id", "left").withColumn(
+        "k", F.when(F.col("first.known_ts") <= F.col("deadline_ts"), F.col("first")))
     found = F.col("k").isNotNull()
     answered = (F.when(found & (F.col("k.known_ts") <= F.col("event_ts")), F.col("event_ts"))
                 .when(found, F.col("k.known_ts")))

@@ -12,8 +12,7 @@ NAMES = sorted(sql_files())
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, sf_mid, name):
     df = JOBS[name](spark, sf_mid)
-    rows = assert_same_rows(df, sql_for(name), sf_mid)
-    assert rows >= 0
+    assert_same_rows(df, sql_for(name), sf_mid)
 
 
 @pytest.mark.parametrize("name", NAMES)
