@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrecon.llm.staging import corpus_table, prepare_python, staged
-from payrecon.llm.words import REACH, mixed, prefix_hashes, run_hashes
+from payrecon.llm.words import REACH, prefix_hashes, run_hashes
 
 LENGTH = 200
 # Every difference modulo 91 is one between two of these numbers.
@@ -33,11 +33,12 @@ COVER = (0, 1, 3, 9, 27, 49, 56, 61, 77, 81)
 # Bytes of text in a block, and bytes whose suffixes share a bucket.
 BLOCK_BYTES, BUCKET_BYTES = 4 << 20, 32 << 20
 # Buckets are sorted in so many groups, one after the other, to save disk.
-GROUPS = 4
+GROUPS = 3
 
 KEYS = "block bigint, bucket int, keys binary"
 STRETCHES = "block bigint, begins binary, ends binary, data binary"
 _SLICE = REACH // 2
+_FACTORS = np.random.default_rng(3).integers(1, 1 << 63, 3, np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def _hashes(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -52,47 +53,53 @@ def _hashes(data: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
     return out
 
 
-def _buckets(data: np.ndarray, at: np.ndarray, length: int, buckets: int) -> np.ndarray:
+def _fours(data: np.ndarray) -> np.ndarray:
+    """Four bytes from each position on as one number; the last three have none."""
+    wide = np.append(data, [0] * 3).astype(np.uint32)
+    return wide[:-3] | wide[1:-2] << 8 | wide[2:-1] << 16 | wide[3:] << 24
+
+
+def _buckets(fours: np.ndarray, at: np.ndarray, length: int, buckets: int) -> np.ndarray:
     """A bucket for each string, from some of its bytes rather than its hash, so
     that strings of one bucket and hash are all the more surely equal."""
     mix = np.zeros(len(at), np.uint64)
-    for shift in range(0, length, length // 12):
-        mix = mixed(mix + data[at + shift])
-    return (mix % np.uint64(buckets)).astype(np.int32)
+    for shift, factor in zip((0, length // 2 - 2, length - 4), _FACTORS):
+        mix ^= fours[at + shift].astype(np.uint64) * factor
+    return ((mix >> np.uint64(32)) * np.uint64(buckets) >> np.uint64(32)).astype(np.min_scalar_type(buckets))
 
 
 class Keys:
-    """Hashes of the strings at some positions, each once, sorted by bucket."""
+    """Hashes of the strings at some positions, by bucket."""
 
     def __init__(self, data: np.ndarray, at: np.ndarray, length: int, buckets: int, kind: type,
                  wanted: Callable[[np.ndarray], np.ndarray] | None = None):
-        bucket = _buckets(data, at, length, buckets)
+        bucket = _buckets(_fours(data), at, length, buckets)
         if wanted:
             chosen = wanted(bucket)
             at, bucket = at[chosen], bucket[chosen]
-        keys = _hashes(data, at, length).astype(kind)
-        order = np.lexsort((keys, bucket))
-        bucket, keys = bucket[order], keys[order]
-        first = np.ones(len(at), bool)
-        first[1:] = (bucket[1:] != bucket[:-1]) | (keys[1:] != keys[:-1])
-        self.at, self.place = at, np.empty(len(at), np.int64)
-        self.place[order] = np.cumsum(first) - 1
-        self.keys = keys[first]
-        self.often = np.bincount(self.place, minlength=len(self.keys)) > 1
-        self.buckets, starts = np.unique(bucket[first], return_index=True)
-        self.ranges = list(pairwise([*starts, len(self.keys)]))
+        order = np.argsort(bucket, kind="stable")
+        self.at, self.hashes = at[order], _hashes(data, at, length).astype(kind)[order]
+        self.buckets, starts = np.unique(bucket[order], return_index=True)
+        self.ranges = list(pairwise([*starts, len(at)]))
 
     def table(self, block: int) -> pa.RecordBatch:
+        """Each bucket's hashes, ascending and each once."""
+        ordered = (np.sort(self.hashes[i:j]) for i, j in self.ranges)
+        keys = [x[np.diff(x, prepend=~x[:1]) != 0].tobytes() for x in ordered]
         return pa.RecordBatch.from_arrays(
-            [pa.array([block] * len(self.buckets), pa.int64()), pa.array(self.buckets, pa.int32()),
-             pa.array([self.keys[i:j].tobytes() for i, j in self.ranges], pa.binary())], ["block", "bucket", "keys"])
+            [pa.array([block] * len(keys), pa.int64()), pa.array(self.buckets.astype(np.int32)), pa.array(keys, pa.binary())],
+            ["block", "bucket", "keys"])
 
     def repeated(self, bits: dict[int, bytes]) -> np.ndarray:
         """The positions whose string occurs again, here or in other blocks."""
-        found = self.often.copy()
+        found = [np.zeros(0, np.int64)]
         for bucket, (i, j) in zip(self.buckets.tolist(), self.ranges):
-            found[i:j] |= np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=j - i).view(bool)
-        return self.at[found[self.place]]
+            order = np.argsort(self.hashes[i:j])
+            first = np.flatnonzero(np.diff(self.hashes[i:j][order], prepend=~self.hashes[i:j][order[:1]]))
+            often = np.diff(first, append=j - i)
+            again = (often > 1) | np.unpackbits(np.frombuffer(bits[bucket], np.uint8), count=len(first)).view(bool)
+            found.append(self.at[i:j][order[np.repeat(again, often)]])
+        return np.concatenate(found)
 
 
 def _sort_bucket(kind: type) -> Callable[[pa.Table], pa.Table]:
