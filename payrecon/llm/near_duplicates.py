@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from payrecon.llm.hashed_counts import SCHEMA, SLICE, add_tables, table_slices
+from payrecon.llm.row_filter import likely_among
 from payrecon.llm.staging import corpus_table, prepare_python, staged
 from payrecon.llm.words import joined_texts, mixed, prefix_hashes, run_hashes, slices, words
 
@@ -323,7 +324,7 @@ def group_near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFram
     shared_with = members.groupBy("id").agg(F.sum("n").alias("met"))
     members = staged(members.drop("n").join(shared_with, "id"), "bands")
     compared = members.select(F.col("id").alias("doc_id")).distinct()
-    sets = staged(texts.join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    sets = staged(likely_among(texts, compared, "doc_id").join(compared, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInArrow(_shingle_sets(shared), f"id {kind}, size int, shingles binary"), "shingle-sets")
 
     # Each band first compares its members with a few centers, so the pairs grow
