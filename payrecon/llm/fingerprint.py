@@ -20,8 +20,9 @@ from payrecon.llm.staging import prepare_python
 
 
 K, S = 40, 8
-# Shorter texts often have no closed syncmer, or only one.
-SHORT = 3 * K
+# The start of each text has anchors of this length too, which lie closer
+# together, so that short texts have enough of them.
+START_K, START = 16, 128
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 # Bytes per anchor: hash, then distance from the anchor before.
 HASH_BYTES, STEP_BYTES = 4, 2
@@ -51,30 +52,40 @@ def _window_min(x: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(x[:len(x) - (width - size)], x[width - size:])
 
 
+def _closed_syncmers(small: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Positions and hashes of the k-mers whose smallest s-mer lies at an edge,
+    from the hashes of all s-mers; ``k`` is a multiple of ``S``."""
+    if len(small) <= k - S:
+        return np.zeros(0, np.int64), np.zeros(0, np.uint64)
+    least = _window_min(small, k - S + 1)
+    at = np.flatnonzero((small[:len(least)] == least) | (small[k - S:] == least))
+    parts = small[at[:, None] + np.arange(0, k, S)]
+    hashes = parts[:, 0]
+    for part in parts.T[1:]:
+        hashes = _mixed(hashes * _MIX + part)
+    return at, hashes
+
+
 def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
     """Positions and 32-bit hashes of the text's anchors, in order.
 
-    In a text shorter than ``SHORT`` characters, or without closed syncmers,
+    Closed syncmers of ``K`` characters, and shorter ones within the first
+    ``START`` characters.  A text of under 24 characters may have neither; then
     every s-mer is an anchor, or its whole if it is shorter than ``S``.  Only an
     empty text has none.
     """
     chars = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    at = hashes = np.zeros(0, np.uint64)
-    if len(chars) >= S:
-        small = _joined(_mixed(chars + np.uint64(1)), 1, S)
-    if len(chars) >= SHORT:
-        least = _window_min(small, K - S + 1)
-        at = np.flatnonzero((small[:len(least)] == least) | (small[K - S:] == least))
-        eights = small[at[:, None] + np.arange(0, K, S)]
-        hashes = eights[:, 0]
-        for part in eights.T[1:]:
-            hashes = _mixed(hashes * _MIX + part)
-    if not len(at) and len(chars) >= S:
-        at, hashes = np.arange(len(small)), small
-    elif 0 < len(chars) < S:
+    if len(chars) < S:
         weights = np.cumprod(np.full(len(chars), _MIX))
         at, hashes = np.zeros(1, np.int64), _mixed((_mixed(chars + np.uint64(1)) * weights).sum(keepdims=True))
-    return at.astype(np.int64), (hashes >> np.uint64(32)).astype(np.uint32)
+        return at[:len(chars)], (hashes >> np.uint64(32)).astype(np.uint32)[:len(chars)]
+    small = _joined(_mixed(chars + np.uint64(1)), 1, S)
+    found = [_closed_syncmers(small[:START - S + 1], START_K), _closed_syncmers(small, K)]
+    at, hashes = (np.concatenate(x) for x in zip(*found))
+    if not len(at):
+        at, hashes = np.arange(len(small)), small
+    order = np.argsort(at, kind="stable")
+    return at[order], (hashes[order] >> np.uint64(32)).astype(np.uint32)
 
 
 def write_fingerprint(at: np.ndarray, hashes: np.ndarray) -> str:
