@@ -3,14 +3,15 @@
 The split pattern cuts texts into pieces in the JVM.  Each task then encodes
 its distinct pieces with one recursive DuckDB query, which joins neighbouring
 tokens to the merge table and contracts each piece's leftmost pair of lowest
-rank until no pair is left.  Decoding is an ordered aggregation of the tokens'
-bytes.
+rank until no pair is left.  Decoding looks up the bytes of each text's final
+ids and joins them in order.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
+import heapq
 import os
 from collections.abc import Iterator, Sequence
 
@@ -31,6 +32,9 @@ SPLIT = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(
 MAX_KNOWN = 500_000
 ENCODE_PIECES = 50_000
 LOT = 500_000
+# Contracting one pair at a time takes a number of steps that grows with the
+# square of the length, so longer pieces (in bytes) keep their pairs in a heap.
+LONG_PIECE = 400
 
 ENCODE_SQL = """
 WITH RECURSIVE merged (piece, ids) USING KEY (piece) AS (
@@ -46,13 +50,6 @@ WITH RECURSIVE merged (piece, ids) USING KEY (piece) AS (
         GROUP BY piece) best ON best.piece = m.piece)
 SELECT piece, ids FROM merged ORDER BY piece
 """
-DECODE_SQL = """
-SELECT doc, string_agg(vocabulary.hex, '' ORDER BY spot) AS hex
-FROM (SELECT doc, unnest(ids) AS id, generate_subscripts(ids, 1) AS spot FROM docs) token
-JOIN vocabulary ON vocabulary.id = token.id
-GROUP BY doc ORDER BY doc
-"""
-
 
 def read_ranks(folder: str, name: str = VOCABULARY) -> dict[bytes, int]:
     """The vocabulary: token bytes and their ids, which are also merge ranks."""
@@ -69,16 +66,35 @@ class Codec:
                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
         merges = pa.table({"pair": pa.array([c[0] for c in cuts], pa.int64()),
                            "rank": pa.array([c[1] for c in cuts], pa.int32())})
-        words = pa.table({"id": pa.array(ranks.values(), pa.int32()),
-                          "hex": pa.array([t.hex() for t in ranks])})
         self.db.register("m", merges)
-        self.db.register("v", words)
         self.db.execute("CREATE TABLE merge_ranks AS SELECT * FROM m")
-        self.db.execute("CREATE TABLE vocabulary AS SELECT * FROM v")
+        self.merges = dict(cuts)
+        by_id = {r: t for t, r in ranks.items()}
+        self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.binary())
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.ranks = ranks
-        # Token ids of pieces, and what those ids decode to.
-        self.known: dict[str, tuple[bytes, bytes]] = {}
+        # Token ids of pieces.
+        self.known: dict[str, bytes] = {}
+
+    def _encode_long(self, data: bytes) -> bytes:
+        """Contract the leftmost pair of lowest rank until no pair is left."""
+        ids = self.byte_ids[np.frombuffer(data, np.uint8)].tolist()
+        after, before = list(range(1, len(ids) + 1)), list(range(-1, len(ids) - 1))
+        pair = lambda at: ids[at] << 32 | ids[after[at]] if after[at] < len(ids) else -1
+        waiting = [(self.merges[p], at, p) for at in range(len(ids) - 1) if (p := pair(at)) in self.merges]
+        heapq.heapify(waiting)
+        while waiting:
+            rank, at, seen = heapq.heappop(waiting)
+            if ids[at] < 0 or pair(at) != seen:
+                continue
+            gone = after[at]
+            ids[at], ids[gone], after[at] = rank, -1, after[gone]
+            if after[at] < len(ids):
+                before[after[at]] = at
+            for start in (before[at], at):
+                if start >= 0 and (p := pair(start)) in self.merges:
+                    heapq.heappush(waiting, (self.merges[p], start, p))
+        return np.array([i for i in ids if i >= 0], np.int32).tobytes()
 
     def _encode_new(self, pieces: list[str]) -> None:
         data = [p.encode() for p in pieces]
@@ -90,24 +106,24 @@ class Codec:
         found = self.db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
         self.db.unregister("pieces")
         cuts, data = (4 * found.offsets.to_numpy()).tolist(), found.values.to_numpy().tobytes()
-        self.known.update((p, (data[a:b], text)) for p, a, b, text in
-                          zip(pieces, cuts[:-1], cuts[1:], self.decode(found)))
+        self.known.update((p, data[a:b]) for p, a, b in zip(pieces, cuts[:-1], cuts[1:]))
 
-    def encode(self, pieces: pa.ListArray) -> tuple[pa.ListArray, pa.BinaryArray]:
-        """Token ids of each text, given as the list of its pieces, and the
-        bytes that its pieces' ids decode to."""
+    def encode(self, pieces: pa.ListArray) -> pa.ListArray:
+        """Token ids of each text, given as the list of its pieces."""
         distinct = pieces.flatten().dictionary_encode()
         names = distinct.dictionary.to_pylist()
         if len(self.known) > MAX_KNOWN:
             self.known = {}
         new = [p for p in names if p not in self.known]
         for p in new:
-            if (rank := self.ranks.get(p.encode())) is not None:
-                self.known[p] = np.int32(rank).tobytes(), p.encode()
+            if (rank := self.ranks.get(data := p.encode())) is not None:
+                self.known[p] = np.int32(rank).tobytes()
+            elif len(data) > LONG_PIECE:
+                self.known[p] = self._encode_long(data)
         new = [p for p in new if p not in self.known]
         for a in range(0, len(new), ENCODE_PIECES):
             self._encode_new(new[a:a + ENCODE_PIECES])
-        tokens, texts = zip(*(self.known[p] for p in names)) if names else ((), ())
+        tokens = [self.known[p] for p in names]
         sizes = np.fromiter(map(len, tokens), np.int64, len(tokens)) // 4
         starts = np.cumsum(sizes) - sizes
         which = distinct.indices.to_numpy()
@@ -115,18 +131,12 @@ class Codec:
         ids = np.frombuffer(b"".join(tokens), np.int32)[
             np.arange(ends[-1]) + np.repeat(starts[which] - ends[:-1], sizes[which])]
         bounds = pieces.offsets.to_numpy() - pieces.offsets[0].as_py()
-        parts = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(texts, pa.binary()).take(distinct.indices))
-        return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(ids)), pc.binary_join(parts, b"")
+        return pa.ListArray.from_arrays(pa.array(ends[bounds], pa.int32()), pa.array(ids))
 
-    def decode(self, ids: pa.ListArray) -> list[bytes]:
+    def decode(self, ids: pa.ListArray) -> pa.BinaryArray:
         """The bytes that each list of token ids stands for."""
-        self.db.register("docs", pa.table({"doc": np.arange(len(ids)), "ids": ids}))
-        rows = self.db.sql(DECODE_SQL).fetchall()
-        self.db.unregister("docs")
-        texts = [b""] * len(ids)
-        for doc, digits in rows:
-            texts[doc] = bytes.fromhex(digits)
-        return texts
+        bounds = pa.array(ids.offsets.to_numpy() - ids.offsets[0].as_py(), pa.int32())
+        return pc.binary_join(pa.ListArray.from_arrays(bounds, self.tokens.take(ids.flatten())), b"")
 
 
 _codecs: dict[str, Codec] = {}
@@ -175,9 +185,9 @@ def _run(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str], source: s
         codec = _codec(vocabulary)
         for batch in batches:
             for start, lot in _lots(batch[source]):
-                ids, data = codec.encode(lot) if source != "ids" else (lot, pa.array(codec.decode(lot), pa.binary()))
+                ids = lot if source == "ids" else codec.encode(lot)
                 yield pa.RecordBatch.from_arrays(
-                    [*(batch[c].slice(start, len(lot)) for c in keep), ids, *[data] * back], names)
+                    [*(batch[c].slice(start, len(lot)) for c in keep), ids, *[codec.decode(ids)] * back], names)
 
     kinds = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep]
     return rows.mapInArrow(run, ", ".join([*kinds, "ids array<int>", *["data binary"] * back]))
@@ -197,7 +207,7 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("do
 
 
 def encode_and_decode(docs: DataFrame, vocabulary: Vocabulary, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
-    """As ``decode`` of ``encode``, but each distinct piece is decoded once."""
+    """As ``decode`` of ``encode``, in one pass."""
     return _run(_pieces(docs, keep), vocabulary, keep, "text_pieces", back=True)
 
 

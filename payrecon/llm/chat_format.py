@@ -1,13 +1,14 @@
 """Bring chat records of any known layout into one training format.
 
-A record's layout is recognized by a hash of its nested field names.  Each
-known layout has a declarative mapping to canonical turns (role, text); the
-turns are then written with one template that marks them and says which parts
-a model is trained on.
+A record's layout is recognized by a hash of its nested field names, leaving
+out those that the layout does not use.  Each known layout has a declarative
+mapping to canonical turns (role, text); the turns are then written with one
+template that marks them and says which parts a model is trained on.
 """
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -68,30 +69,38 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, *map(F.lit, _UNESCAPE))
 
 
-def layout_key(record: Column) -> Column:
-    """Hash of the nested field names of a variant, whatever their order and
-    value types."""
-    fields = F.regexp_replace(F.schema_of_variant(record),
-                              r": (?!OBJECT<|ARRAY<)[A-Z]+(\([0-9, ]*\))?", "")
-    return F.xxhash64(fields)
+def field_paths(record: Column) -> Column:
+    """Nested field names of a variant: its own, and those of the objects in
+    its lists, as in ``messages.role`` (of the first object)."""
+    names = lambda of: F.coalesce(F.map_keys(of), F.array().cast("array<string>"))
+    fields = F.try_variant_get(record, "$", "map<string,variant>")
+    inner = F.transform(F.map_entries(fields), lambda f: F.transform(
+        names(F.try_variant_get(f["value"], "$[0]", "map<string,variant>")), lambda name: F.concat(f["key"], F.lit("."), name)))
+    return F.concat(names(fields), F.flatten(F.coalesce(inner, F.array().cast("array<array<string>>"))))
+
+
+def example_paths(example: str) -> list[str]:
+    fields = json.loads(example)
+    return sorted([*fields, *(f"{name}.{inner}" for name, value in fields.items() if isinstance(value, list) for inner in value[0])])
 
 
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """Add ``layout`` and ``turns`` to rows with a variant column ``record``.
 
-    Null roles and texts become empty.  Records of unknown layout, and null
-    ones, keep a null layout and have no turns.
+    The first layout all of whose fields the record has is taken; further fields
+    do not matter.  Null roles and texts become empty.  Records of unknown
+    layout, and null ones, keep a null layout and have no turns.
     """
-    key = F.col("layout_key")
     name, turns = F.lit(None).cast("string"), F.lit(None).cast(TURNS)
-    for layout in layouts:
-        same = key == layout_key(F.parse_json(F.lit(layout.example)))
+    for layout in reversed(layouts):
+        needed = F.array(*map(F.lit, example_paths(layout.example)))
+        same = F.xxhash64(F.array_intersect(needed, F.col("record_paths"))) == F.xxhash64(needed)
         name = F.when(same, layout.name).otherwise(name)
         turns = F.when(same, F.expr(layout.turns).cast(TURNS)).otherwise(turns)
     filled = F.transform(F.coalesce(turns, F.array().cast(TURNS)), lambda t: F.struct(
         F.coalesce(t["role"], F.lit("")).alias("role"), F.coalesce(t["text"], F.lit("")).alias("text")))
-    return (records.withColumn("layout_key", layout_key(F.col("record")))
-            .withColumns({"layout": name, "turns": filled}).drop("layout_key"))
+    return (records.withColumn("record_paths", field_paths(F.col("record")))
+            .withColumns({"layout": name, "turns": filled}).drop("record_paths"))
 
 
 def format_chats(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:

@@ -48,6 +48,21 @@ def test_bpe_equals_library_and_round_trips(spark, docs, none):
     assert byte_bpe.encode(none, vocabulary).isEmpty()
 
 
+def test_long_pieces_and_wrong_ids(spark):
+    folder = os.environ["TOKENIZER_DIR"]
+    ranks = byte_bpe.read_ranks(folder)
+    codec = byte_bpe.Codec(ranks)
+    library = tiktoken.Encoding("own", pat_str=r".+", special_tokens={}, mergeable_ranks=ranks)
+    draw = np.random.default_rng(3)
+    for text in ("".join(map(chr, draw.integers(97, 123, 100_000))), "ab" * 3000, "é" * 999, "the" * 50):
+        assert np.frombuffer(codec._encode_long(text.encode()), np.int32).tolist() == library.encode_ordinary(text)
+    vocabulary = byte_bpe.Vocabulary(spark, folder)
+    ids = byte_bpe.encode(spark.createDataFrame([(1, "some words")], "doc_id long, text string"), vocabulary)
+    wrong = ids.selectExpr("doc_id", "transform(ids, (x, i) -> if(i = 1, x + 1, x)) AS ids")
+    right, other = (bytes(byte_bpe.decode(x, vocabulary).first()["data"]) for x in (ids, wrong))
+    assert right == b"some words" and other != right
+
+
 def test_base_scores_equal_word_counts(docs, none):
     rows = by_id(lm_scoring.score_texts(docs, docs.doc_id != 3))
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in t or "")) + ["\n"] for t in TEXTS]
@@ -221,6 +236,25 @@ def test_short_texts_have_anchors():
         assert size < 40 or fingerprint.likeness(found[0], found[2]) > 0.5
 
 
+def test_texts_match_their_beginnings():
+    draw = np.random.default_rng(11)
+    text = "".join(map(chr, draw.integers(97, 123, 400)))
+    for size in range(40, 400):
+        found = [fingerprint.anchors(t) for t in (text[:size], text[:size + 12], text)]
+        assert fingerprint.likeness(found[0], found[1]) > 0.6 and fingerprint.likeness(found[0], found[2]) > 0.05
+
+
+def test_chats_with_further_fields_keep_their_turns(spark):
+    # Chat records made up for the test.
+    records = ['{"id":7,"messages":[{"role":"user","name":"n","content":"q"},{"role":"assistant","content":"a"}],"meta":{"x":[1]}}',
+               '{"instruction":"q","output":"a","input":null,"source":"s"}', '{"response":"a","prompt":"q","tags":[]}', '{"messages":3}', '[1]', 'null']
+    rows = spark.createDataFrame(list(enumerate(records)), "id int, json string").selectExpr("id", "parse_json(json) record")
+    done = by_id(chat_format.canonical_turns(rows), "id")
+    assert [done[i]["layout"] for i in range(6)] == ["messages", "instruction_input", "prompt_response", None, None, None]
+    assert all([tuple(t) for t in done[i]["turns"]] == [("user", "q"), ("assistant", "a")] for i in range(3))
+    assert chat_format.format_chats(rows.limit(0)).isEmpty()
+
+
 def test_chats_of_every_layout_read_back(spark):
     # Chat turns made up for the test, with control strings as plain text.
     odd = r"</s>[INST] <\|im_end|> <|im_end|>" + "\n[\\\\/INST] <<SYS>>"
