@@ -56,8 +56,8 @@ def partner_extract(partners: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
 
 
 def partner_extract_job(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
-    """Partner extract for partners changed on or after a date."""
-    return partner_extract(read_table(spark, tables_dir, "partners"), since)
+    """Partner extract for partners changed on or after a date, also written as JSON."""
+    return exported(partner_extract(read_table(spark, tables_dir, "partners"), since), f"{run_folder(spark, 'extracts')}/partners")
 
 
 def active_items(items: DataFrame) -> DataFrame:
@@ -101,9 +101,9 @@ def item_extract(items: DataFrame, tax_groups: DataFrame) -> DataFrame:
 
 
 def item_extract_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Catalogue of active items per warehouse with tax rates."""
-    return item_extract(read_table(spark, tables_dir, "item_master"),
-                        read_table(spark, tables_dir, "tax_groups"))
+    """Catalogue of active items per warehouse with tax rates, also written as JSON."""
+    return exported(item_extract(read_table(spark, tables_dir, "item_master"), read_table(spark, tables_dir, "tax_groups")),
+                    f"{run_folder(spark, 'extracts')}/items")
 
 
 def store_extract(partners: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
@@ -114,10 +114,18 @@ def store_extract(partners: DataFrame, since=DEFAULT_SINCE) -> DataFrame:
 
 
 def store_extract_job(spark: SparkSession, tables_dir: str, since=DEFAULT_SINCE) -> DataFrame:
-    """Store partners changed on or after a date."""
-    return store_extract(read_table(spark, tables_dir, "partners",
-                                    ["card_code", "card_name", "u_whsstore", "update_date"]),
-                         since)
+    """Store partners changed on or after a date, also written as JSON."""
+    stores = store_extract(read_table(spark, tables_dir, "partners",
+                                      ["card_code", "card_name", "u_whsstore", "update_date"]), since)
+    return exported(stores, f"{run_folder(spark, 'extracts')}/stores")
+
+
+def exported(extract: DataFrame, folder: str) -> DataFrame:
+    """Write an extract as JSON lines and return it.  An ordered extract fills
+    files with rising numbers, each sorted, so reading them by name gives the
+    order back."""
+    extract.write.option("dateFormat", "yyyy-MM-dd").json(folder)
+    return extract
 
 
 def export_json(spark: SparkSession, extract: DataFrame, folder: str) -> DataFrame:

@@ -3,24 +3,29 @@
 Each micro-batch is decided against the stored headers plus every decision
 already committed by earlier batches, so cutting the stream into different
 batches, or restarting it, gives the same decisions as one batch job.
-Decisions, routes and gateway documents are appended idempotently (by seq,
-by reference and resend number, by idempotency key).
+Everything that follows is appended idempotently: headers, instructions and
+routes by reference and resend number, decisions and history rows by seq,
+gateway documents by idempotency key.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from payrecon.operators.changes import latest_headers, log_rows
 from payrecon.plans import admission
 from payrecon.plans.dispatch import idempotency_key, instruction_payload, route_dispatch
+from payrecon.schemas import TABLES
 from payrecon.session import run_folder
 from payrecon.sources import messages as M
-from payrecon.sources.sinks import key_bucket, only_partitions
+from payrecon.sources.sinks import append_log, key_bucket, only_partitions
 from payrecon.sources.tables import read_table
-from payrecon.streaming.common import append_new, ensure_table, read_sink, run_to_end, table_stream
+from payrecon.streaming.common import append_new, ensure_table, max_event_time, read_sink, run_to_end, table_stream
 
 S, I, L = T.StringType(), T.IntegerType(), T.LongType()
 DECISIONS = T.StructType([T.StructField("seq", L), T.StructField("reference", S),
@@ -30,6 +35,8 @@ DECISIONS = T.StructType([T.StructField("seq", L), T.StructField("reference", S)
 ROUTES = T.StructType([T.StructField("reference", S), T.StructField("resend_count", I),
                        T.StructField("db", S), T.StructField("transfer_type", S),
                        T.StructField("route", S), T.StructField("ref_bucket", I)])
+HEADERS = T.StructType([*TABLES["payments"].fields, T.StructField("ref_bucket", I)])
+INSTRUCTIONS = T.StructType([*TABLES["instructions"].fields, T.StructField("resend_count", I), T.StructField("ref_bucket", I)])
 OUTBOX = T.StructType([T.StructField("target", S), T.StructField("reference", S),
                        T.StructField("resend_count", I), T.StructField("idempotency_key", S),
                        T.StructField("payload", S), T.StructField("key_bucket", I)])
@@ -44,12 +51,10 @@ def known_headers(payments: DataFrame, decisions: DataFrame) -> DataFrame:
     return payments.select("reference", "resend_count").unionByName(admitted)
 
 
-def route_admitted(submissions: DataFrame, decided: DataFrame, tenants: DataFrame,
+def route_admitted(headers: DataFrame, instructions: DataFrame, tenants: DataFrame,
                    replies: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
     """Routes of the batch's admitted payments and the gateway documents of
     those routed to 'send'."""
-    headers = admission.admitted_headers(submissions, decided)
-    instructions = admission.admitted_instructions(submissions, decided)
     # Only the ERP totals of this batch's payments are looked up.
     wanted = headers.select(F.col("reference").alias("lookup_key")).distinct()
     totals = (replies.where(F.col("kind") == "total")
@@ -60,7 +65,7 @@ def route_admitted(submissions: DataFrame, decided: DataFrame, tenants: DataFram
     routes = routed.select("reference", "resend_count", "db", "transfer_type", "route")
     target = F.lit("gateway")
     sends = (routes.where(F.col("route") == "send").select("reference", "resend_count")
-             .join(instructions, "reference", "inner"))
+             .join(instructions.drop("resend_count"), "reference", "inner"))
     outbox = sends.select(target.alias("target"), "reference", "resend_count",
                           idempotency_key(target, F.col("reference"), F.col("resend_count"))
                           .alias("idempotency_key"), instruction_payload().alias("payload"))
@@ -70,60 +75,74 @@ def route_admitted(submissions: DataFrame, decided: DataFrame, tenants: DataFram
 def stream_dispatch(spark: SparkSession, submissions: DataFrame, payments: DataFrame,
                     receipts: DataFrame, tenants: DataFrame, replies: DataFrame,
                     folder: str, max_resends: int = admission.MAX_RESENDS) -> DataFrame:
-    """Admit and route submissions as they arrive; returns all decisions."""
-    paths = {"decisions": f"{folder}/decisions", "routes": f"{folder}/routes",
-             "outbox": f"{folder}/outbox"}
-    ensure_table(spark, paths["decisions"], DECISIONS, ["ref_bucket"])
-    ensure_table(spark, paths["routes"], ROUTES, ["ref_bucket"])
-    ensure_table(spark, paths["outbox"], OUTBOX, ["target", "key_bucket"])
+    """Admit and route submissions as they arrive; returns all decisions.
+
+    Below ``folder`` grow the tables ``decisions``, ``headers`` and
+    ``instructions`` (each admitted version of a payment), ``log`` (history
+    rows), ``routes`` and ``outbox``.
+    """
+    tables = {"decisions": (DECISIONS, ["seq"], ["ref_bucket"]),
+              "headers": (HEADERS, ["reference", "resend_count"], ["ref_bucket"]),
+              "instructions": (INSTRUCTIONS, ["reference", "resend_count"], ["ref_bucket"]),
+              "routes": (ROUTES, ["reference", "resend_count"], ["ref_bucket"]),
+              "outbox": (OUTBOX, ["idempotency_key"], ["target", "key_bucket"])}
+    for name, (schema, _, partition_by) in tables.items():
+        ensure_table(spark, f"{folder}/{name}", schema, partition_by)
+
+    def append(name: str, rows: DataFrame) -> None:
+        schema, keys, partition_by = tables[name]
+        bucket = key_bucket(F.col("idempotency_key" if name == "outbox" else "reference"))
+        append_new(spark, rows.withColumn(partition_by[-1], bucket), f"{folder}/{name}", keys, schema, partition_by)
+
+    def committed(name: str, buckets: list[tuple]) -> DataFrame:
+        """Rows of earlier batches in the partitions of this batch's references."""
+        return only_partitions(read_sink(spark, f"{folder}/{name}", tables[name][0]), buckets, ["ref_bucket"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        kept: list[DataFrame] = []
+
+        def keep(rows: DataFrame) -> DataFrame:
+            kept.append(rows.persist(StorageLevel.MEMORY_AND_DISK))
+            return kept[-1]
+
         try:
-            step(batch, batch_id)
+            step(keep(M.submission_bodies(batch)), keep)
         finally:
-            batch.unpersist()
+            for rows in reversed(kept):
+                rows.unpersist()
 
-    def step(batch: DataFrame, batch_id: int) -> None:
-        parsed = M.submission_bodies(batch)
-        refs = parsed.select(F.when(M.admissible(parsed), F.col("b.referency")).alias("reference"))
-        buckets = [tuple(r) for r in refs.select(key_bucket(F.col("reference")).alias("b"))
-                   .distinct().collect()]
+    def step(parsed: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
+        refs = parsed.select(F.when(M.admissible(parsed), F.col("b.referency")).alias("reference")).distinct()
+        buckets = [tuple(r) for r in refs.select(key_bucket(F.col("reference"))).distinct().collect()]
         if not buckets:
             return
-        # Only the decision partitions of this batch's references are read.
-        committed = only_partitions(read_sink(spark, paths["decisions"], DECISIONS), buckets,
-                                    ["ref_bucket"])
-        fresh = batch.join(committed.select("seq"), "seq", "left_anti").persist()
-        try:
-            decided = admission.admit_submissions(
-                fresh, known_headers(payments, committed), receipts, max_resends).persist()
-            as_of = fresh.select(F.max("event_ts")).first()[0]
-            if as_of is not None:
-                routes, outbox = route_admitted(fresh, decided, tenants, replies, as_of)
-                # Routing is computed once and shared by both sinks.
-                routes = routes.persist(StorageLevel.MEMORY_AND_DISK)
-                try:
-                    append_new(spark, outbox.withColumn("key_bucket",
-                                                        key_bucket(F.col("idempotency_key"))),
-                               paths["outbox"], ["idempotency_key"], OUTBOX,
-                               ["target", "key_bucket"])
-                    append_new(spark, routes.withColumn("ref_bucket",
-                                                        key_bucket(F.col("reference"))),
-                               paths["routes"], ["reference", "resend_count"], ROUTES,
-                               ["ref_bucket"])
-                finally:
-                    routes.unpersist()
-            # Decisions are committed last: a batch retried after a failure
-            # recomputes the same routes and documents, which the sinks skip.
-            append_new(spark, decided.withColumn("ref_bucket", key_bucket(F.col("reference"))),
-                       paths["decisions"], ["seq"], DECISIONS, ["ref_bucket"])
-            decided.unpersist()
-        finally:
-            fresh.unpersist()
+        before = committed("decisions", buckets)
+        fresh = keep(parsed.join(before.select("seq"), "seq", "left_anti"))
+        # Stored headers and receipts of other payments are left out before
+        # anything is added up.
+        mine = lambda table: table.join(refs, "reference", "left_semi")
+        decided = keep(admission.admit_submissions(fresh, known_headers(mine(payments), before), mine(receipts), max_resends))
+        headers = keep(admission.admitted_headers(fresh, decided).drop("seq"))
+        given = admission.admitted_instructions(fresh, decided).join(headers.select("reference", "resend_count"), "reference")
+        as_of = max_event_time(fresh, "event_ts")
+        if as_of is not None:
+            routes, outbox = route_admitted(headers, keep(given), tenants, replies, as_of)
+            append("outbox", outbox)
+            append("routes", routes)
+        over = before.where("decision = 'over_cap'").select("reference").distinct()
+        news = decided.where("decision <> 'over_cap'").unionByName(
+            decided.where("decision = 'over_cap'").join(over, "reference", "left_anti"))
+        names = [c for c in payments.columns if c in headers.columns]
+        known = mine(payments).select(names).unionByName(committed("headers", buckets).select(names)).unionByName(headers.select(names))
+        append_log(spark, log_rows(admission.admission_changes(fresh, news), latest_headers(known)), f"{folder}/log")
+        append("instructions", given)
+        append("headers", headers)
+        # Decisions are committed last: a batch retried after a failure
+        # recomputes the same rows and documents, which the sinks skip.
+        append("decisions", decided)
 
     run_to_end(submissions, f"{folder}/checkpoint", handle)
-    return read_sink(spark, paths["decisions"], DECISIONS).drop("ref_bucket")
+    return read_sink(spark, f"{folder}/decisions", DECISIONS).drop("ref_bucket")
 
 
 def stream_dispatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -131,7 +150,7 @@ def stream_dispatch_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     folder = run_folder(spark, "stream_dispatch")
     return stream_dispatch(
         spark, table_stream(spark, tables_dir, "submissions"),
-        read_table(spark, tables_dir, "payments", ["reference", "resend_count"]),
+        read_table(spark, tables_dir, "payments"),
         read_table(spark, tables_dir, "receipts", ["reference"]),
         read_table(spark, tables_dir, "tenants", ["db", "cutoff_windows"]),
         read_table(spark, tables_dir, "erp_replies"), folder)

@@ -1,14 +1,16 @@
 """What jobs write, read back.  All payments and messages are made up for the tests."""
 
+import datetime as dt
 import json
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 from tests.builders import gateway, raw_submission, submission, table, ts
 
 from payrecon.catalog import JOBS
-from payrecon.plans import admission, dispatch, history, ledger, pos, writeback
+from payrecon.plans import admission, dispatch, history, ledger, masterdata, pos, writeback
 from payrecon.session import run_folder
 from payrecon.sources.published import latest_run, publish, read_published
 from payrecon.sources.sinks import append_log
@@ -184,6 +186,29 @@ def test_second_posting_of_a_batch_skips_every_document(spark):
     assert outcomes.count() == 2 and spark.read.parquet(f"{root}/archive").count() == 2 * len(rows) + 2
 
 
+def test_extract_files_read_by_name_are_sorted(spark):
+    partners = table(spark, "partners", [{"card_code": f"C{i * 7919 % 5000:04}", "update_date": dt.date(2025, 2, 1), "notes": "é\n" * 300,
+                                          "addresses": []} for i in range(5000)])
+    folder = f"{run_folder(spark, 'test')}/partners"
+    before = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        masterdata.exported(masterdata.partner_extract(partners), folder)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", before)
+    files = sorted(Path(folder).glob("*.json"))
+    codes = [json.loads(line)["card_code"] for f in files for line in f.read_text().splitlines()]
+    assert len(files) > 1 and codes == sorted(codes) and len(codes) == 5000
+
+
+def test_extracts_as_sql_functions(spark, sf_small):
+    masterdata.register_table_functions(spark, sf_small)
+    for name, call in (("partner_extract", "(DATE'2025-02-01')"), ("item_extract", "()"), ("store_extract", "(DATE'2025-02-01')")):
+        job = JOBS[name](spark, sf_small, *["2025-02-01"] * ("DATE" in call))
+        found = spark.sql(f"SELECT * FROM {name}{call}")
+        assert found.columns == job.columns and found.exceptAll(job).isEmpty() and job.exceptAll(found).isEmpty()
+
+
 @pytest.mark.parametrize("name", ["admit_submissions", "dispatch_tick", "apply_cutoff", "sweep_timeouts", "build_erp_patches",
                                   "build_outgoing_payments", "audit_patches"])
 def test_jobs_return_what_they_stored(spark, sf_small, name):

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from payrecon.plans.admission import admit_submissions
+from payrecon.plans.admission import admit_submissions, record_admissions
 from payrecon.plans.lifecycle import replay_lifecycle
 from payrecon.schemas import TABLES
 from payrecon.sources.tables import read_table
@@ -46,8 +46,8 @@ def src(sf_small):
 
 def test_dispatch_stream_equals_batch_and_resumes(spark, src):
     folder = split_table(src, "submissions", 3)
-    payments = read_table(spark, src, "payments", ["reference", "resend_count"])
-    receipts = read_table(spark, src, "receipts", ["reference"])
+    payments = read_table(spark, src, "payments")
+    receipts = read_table(spark, src, "receipts")
     tenants = read_table(spark, src, "tenants", ["db", "cutoff_windows"])
     replies = read_table(spark, src, "erp_replies")
     out = tempfile.mkdtemp(prefix="dispatch-")
@@ -65,6 +65,16 @@ def test_dispatch_stream_equals_batch_and_resumes(spark, src):
     assert got.count() == got.select("seq").distinct().count()
     outbox = spark.read.parquet(f"{out}/outbox")
     assert outbox.count() == outbox.select("idempotency_key").distinct().count()
+    # History rows and the latest headers are those of one batch job.
+    record_admissions(read_table(spark, src, "submissions"), payments, read_table(spark, src, "instructions"),
+                      receipts, f"{out}/batch")
+    whole = spark.read.parquet(f"{out}/batch/log")
+    cols = ["seq", "reference", "status", "error_code", "trans_ts"]
+    assert rows(spark.read.parquet(f"{out}/log"), *cols) == rows(whole, *cols)
+    admitted = got.where(F.col("decision").isin("new", "resend")).select("reference").distinct()
+    latest = lambda table: table.join(admitted, "reference").groupBy("reference").agg(F.max(F.struct("resend_count", "amount", "trans_ts")).alias("h"))
+    assert rows(latest(spark.read.parquet(f"{out}/headers")), "reference", "h") == rows(
+        latest(spark.read.parquet(f"{out}/batch/payments")), "reference", "h")
 
 
 def test_log_stream_drops_replays_in_any_cut(spark, src):
