@@ -12,19 +12,18 @@ def lowest_containing(terms: DataFrame, partners: DataFrame, term: str = "term",
     it (case-sensitive, as stored); NULL when none does.
 
     A containment test is a theta join.  Instead of pairing every term with
-    every partner, each partner text is expanded into its substrings no longer
-    than the longest term, reduced to the lowest code per substring (partial
+    every partner, each partner text is expanded into its substrings of the
+    lengths that terms have, reduced to the lowest code per substring (partial
     aggregation), and equi-joined with the terms.  The work grows with the
     partner table, not with terms times partners, and the result is exact.
     """
     wanted = terms.select(F.col(term).alias("_term")).where(F.col("_term").isNotNull()).distinct()
-    longest = wanted.select(F.max(F.length("_term"))).scalar()
+    lengths = wanted.select(F.collect_set(F.length("_term"))).scalar()
     name = F.col(text)
     size = F.length(name)
-    limit = F.coalesce(longest, F.lit(0)).cast("int")
     usable = partners.where(name.isNotNull() & (size >= 1)).select(code, text)
-    by_length = usable.select(code, text, F.explode(F.sequence(F.lit(1), F.least(size, limit)))
-                              .alias("_n")).where(F.col("_n") >= 1)
+    by_length = usable.select(code, text, F.explode(lengths).alias("_n")).where(
+        (F.col("_n") >= 1) & (F.col("_n") <= size))
     by_start = by_length.select(code, text, "_n", F.explode(
         F.sequence(F.lit(1), size - F.col("_n") + 1)).alias("_s"))
     best = (by_start.select(code, name.substr(F.col("_s"), F.col("_n")).alias("_sub"))

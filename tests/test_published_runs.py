@@ -209,6 +209,15 @@ def test_extracts_as_sql_functions(spark, sf_small):
         assert found.columns == job.columns and found.exceptAll(job).isEmpty() and job.exceptAll(found).isEmpty()
 
 
+def test_latest_resubmission_replaces_all_rows_of_a_payment(spark, tmp_path):
+    table(spark, "payments", [header("A"), header("A"), header("B")]).write.parquet(f"{tmp_path}/payments.parquet")
+    table(spark, "submissions", [submission(1, "A", "OUTSTATUS", amount="1"), submission(2, "A", "OUTSTATUS", amount="2"),
+                                 submission(3, "B"), submission(4, "N", None)]).write.parquet(f"{tmp_path}/submissions.parquet")
+    found = JOBS["replace_by_key"](spark, str(tmp_path))
+    assert sorted((r.reference, r.source, r.out_type, r.amount) for r in found.collect()) == [
+        ("A", "replaced", "OUTSTATUS", 2), ("B", "stored", "OUT", None), ("N", "replaced", None, 100)]
+
+
 @pytest.mark.parametrize("name", ["admit_submissions", "dispatch_tick", "apply_cutoff", "sweep_timeouts", "build_erp_patches",
                                   "build_outgoing_payments", "audit_patches"])
 def test_jobs_return_what_they_stored(spark, sf_small, name):
