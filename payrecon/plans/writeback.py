@@ -143,4 +143,5 @@ def audit_patches_job(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF)
                          read_table(spark, tables_dir, "erp_replies"), as_of)
     path = f"{run_folder(spark, 'audit')}/audit"
     append_audit(spark, rows, path)
-    return read_sink(spark, path, rows.schema).drop("pos")
+    # Partition columns are read last; the rows keep the table's order of columns.
+    return read_sink(spark, path, rows.schema).select(*[c for c in rows.columns if c != "pos"])
