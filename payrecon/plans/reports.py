@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from payrecon import DEFAULT_AS_OF
+from payrecon.functions.money import to_money
 from payrecon.functions.times import as_of_literal, minutes_between
 from payrecon.operators.attempts import unique_rows
 from payrecon.plans.history import first_receipts
@@ -274,3 +275,55 @@ def resend_hotspots_job(spark: SparkSession, tables_dir: str, k: int = HOTSPOTS)
     return resend_hotspots(read_table(spark, tables_dir, "payment_log",
                                       ["seq", "reference", "trx_id", "status"]),
                            read_table(spark, tables_dir, "payments", ["reference", "db"]), k)
+
+
+REPEAT_DAYS = 30
+
+
+def double_payments(payments: DataFrame, submissions: DataFrame, receipts: DataFrame,
+                    days: int = REPEAT_DAYS) -> DataFrame:
+    """Payments that may be asked for twice: one vendor, account and amount
+    under different references, each request at most ``days`` (1 or more) after
+    the one before.
+
+    Requests are reduced to one row per reference and day first.  Requests of a
+    day always belong together, so only the days of a vendor, account and amount
+    are put in order, however many requests they had."""
+    b = F.col("b")
+    sent = M.submission_bodies(submissions).where("valid").select(
+        b["referency"].alias("reference"), b["vendor"].alias("vendor"), b["account"].alias("account"),
+        to_money(b["amount"]).alias("amount"), F.col("event_ts").alias("at"))
+    asked = payments.select("reference", "vendor", "account", "amount", F.col("trans_ts").alias("at")).unionByName(sent)
+    given = lambda name: F.trim(name) != ""
+    same = ["vendor", "account", "amount"]
+    requests = (asked.where(given("reference") & given("vendor") & given("account")
+                            & F.col("amount").isNotNull() & F.col("at").isNotNull())
+                .withColumn("vendor", F.lower(F.trim("vendor")))
+                .groupBy(*same, F.to_date("at").alias("day"), "reference")
+                .agg(F.min("at").alias("first"), F.max("at").alias("last")))
+
+    by_day, all_days = Window.partitionBy(*same).orderBy("day"), Window.partitionBy(*same)
+    continues = F.col("first") <= F.lag("last").over(by_day) + F.expr(f"INTERVAL {int(days)} DAYS")
+    active = (requests.groupBy(*same, "day")
+              .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+                   F.min("reference").alias("low"), F.max("reference").alias("high"))
+              .withColumn("several", F.min("low").over(all_days) < F.max("high").over(all_days))
+              .withColumn("start", F.when(F.coalesce(continues, F.lit(False)), None).otherwise(F.col("first")))
+              .select(*same, "day", "several", F.last("start", ignorenulls=True).over(by_day).alias("first_ts"))
+              .where("several").drop("several"))
+    each = (requests.join(active, [*same, "day"]).groupBy(*same, "first_ts", "reference")
+            .agg(F.max("last").alias("last")))
+    known = receipts.select("reference").distinct().withColumn("has_receipt", F.lit(True))
+    groups = each.join(known, "reference", "left").groupBy(*same, "first_ts").agg(
+        F.max("last").alias("last_ts"), F.count(F.lit(1)).alias("payments"), F.count("has_receipt").alias("paid"))
+    return groups.where("payments > 1").select(
+        *same, "first_ts", "last_ts", "payments", "paid",
+        (F.col("amount") * (F.col("payments") - 1)).cast(SUM_MONEY).alias("excess"))
+
+
+def double_payments_job(spark: SparkSession, tables_dir: str, days: int = REPEAT_DAYS) -> DataFrame:
+    """Vendors, accounts and amounts requested under several references within weeks."""
+    return double_payments(
+        read_table(spark, tables_dir, "payments", ["reference", "vendor", "account", "amount", "trans_ts"]),
+        read_table(spark, tables_dir, "submissions", ["seq", "event_ts", "body"]),
+        read_table(spark, tables_dir, "receipts", ["reference"]), days)
