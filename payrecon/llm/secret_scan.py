@@ -19,6 +19,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from payrecon.llm.row_filter import mark_likely
 from payrecon.llm.staging import corpus_table
 
 
@@ -89,7 +90,8 @@ def trigram_query(pattern: str) -> list[frozenset[str]]:
 
 
 def candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Rows (doc_id, kinds): the indexed rules each document must be searched for."""
+    """Column doc_id: the documents that must be searched for indexed rules.
+    Some come more than once."""
     terms: dict[str, list[tuple[str, int, int]]] = {}
     for rule in rules:
         for number, grams in enumerate(trigram_query(rule.pattern)):
@@ -110,8 +112,7 @@ def candidates(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
              .where(F.size("lists") == F.col("ask.size")))
     both = F.aggregate(F.slice("lists", 2, F.greatest(F.size("lists") - 1, F.lit(1))),
                        F.col("lists")[0], F.array_intersect)
-    return (lists.select("ask.kind", F.explode(both).alias("doc_id"))
-            .groupBy("doc_id").agg(F.collect_set("kind").alias("kinds")))
+    return lists.select(F.explode(both).alias("doc_id"))
 
 
 def match_spans(text: Column, rule: Rule, rank: int) -> Column:
@@ -145,31 +146,30 @@ def _worth_splitting(text: Column, rule: Rule) -> Column:
 
 
 def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
-    """Add ``spans`` to ``docs``: start, end (code points, end exclusive), kind
-    and rank of each match, by start and then in the order of ``rules``.
+    """Add ``spans`` to ``docs``, in place of a column of that name: start, end
+    (code points, end exclusive), kind and rank of each match, by start and then
+    in the order of ``rules``.
 
     ``docs`` has doc_id and text.  Null and empty texts have no spans.  Rows
     without a doc_id are not indexed but searched for every rule.
     """
-    kinds = candidates(docs, rules).select(F.col("doc_id").alias("secret_doc_id"),
-                                           F.col("kinds").alias("secret_kinds"))
+    rows = mark_likely(docs, candidates(docs, rules), "doc_id", "secret_candidate")
     spans = []
     for rank, rule in enumerate(rules):
         search = _worth_splitting(F.col("text"), rule)
         if trigram_query(rule.pattern):
-            search = (F.col("doc_id").isNull() | F.array_contains("secret_kinds", rule.kind)) & search
+            search = (F.col("doc_id").isNull() | F.col("secret_candidate")) & search
         spans.append(F.when(search, match_spans(F.col("text"), rule, rank))
                      .otherwise(F.array().cast(SPAN)))
-    return (docs.join(kinds, F.col("doc_id") == F.col("secret_doc_id"), "left")
-            .withColumn("spans", F.array_sort(F.concat(*spans)))
-            .drop("secret_doc_id", "secret_kinds"))
+    return rows.withColumn("spans", F.array_sort(F.concat(*spans))).drop("secret_candidate")
 
 
 def redact(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """``docs`` with every match replaced by ``[kind]``; the text around it and
     documents without matches stay as they are.  Overlapping matches are
     replaced as one, under the kind that starts first."""
-    found = find_secrets(docs, rules)
+    others = [c for c in docs.columns if c != "text"]
+    found = find_secrets(docs.select("doc_id", "text", F.struct(*others).alias("others")), rules)
     start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(state: Column, span: Column) -> Column:
@@ -181,7 +181,7 @@ def redact(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     tail = lambda s: F.concat(F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text")))
     clean = F.when(F.size("spans") > 0, F.aggregate("spans", start, step, tail)).otherwise(F.col("text"))
-    return found.withColumn("text", clean).drop("spans").select(*docs.columns)
+    return found.select(*[(clean if c == "text" else F.col("others")[c]).alias(c) for c in docs.columns])
 
 
 def secret_report(spark: SparkSession, tables_dir: str) -> DataFrame:
