@@ -18,9 +18,11 @@ from pyspark.sql import functions as F
 from payrecon.llm.staging import corpus_table, prepare_python
 
 # The dictionary of a language: so many labelled documents, so many
-# characters of each.
+# characters from anywhere in each.
 SAMPLE_DOCS = 256
 SAMPLE_CHARS = 1024
+# Parts of a language that are sampled on their own before they meet.
+PARTS = 64
 # Texts are compressed in blocks, so that the dictionary counts throughout a
 # long text and not only at its start.
 BLOCK = 4096
@@ -35,13 +37,18 @@ def learn_dictionaries(labelled: DataFrame) -> dict[str, bytes]:
     """Sample text per language from rows (doc_id, text, lang).
 
     Uses a bounded sample: the ``SAMPLE_DOCS`` documents with the smallest hash
-    of their id and text.  Null languages and blank texts teach nothing.
+    of their id and text, and of each the ``SAMPLE_CHARS`` characters from a place
+    that the hash picks.  Null languages and blank texts teach nothing.
     """
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", "sample"), "sample")
-    rows = (labelled.select("doc_id", "lang", F.substring("text", 1, SAMPLE_CHARS).alias("sample"))
-            .where("lang IS NOT NULL AND trim(sample) <> ''")
-            .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCS)
-            .orderBy("lang", "place").collect())
+    drawn = F.xxhash64("doc_id", "text")
+    start = F.pmod(drawn, F.greatest(F.length("text") - SAMPLE_CHARS, F.lit(0)) + 1).cast("int") + 1
+    rows = (labelled.where("lang IS NOT NULL AND trim(text) <> ''")
+            .select("lang", drawn.alias("drawn"), F.substring("text", start, F.lit(SAMPLE_CHARS)).alias("sample"))
+            .withColumn("part", F.pmod("drawn", F.lit(PARTS))))
+    for group in (["lang", "part"], ["lang"]):
+        order = Window.partitionBy(*group).orderBy("drawn", "sample")
+        rows = rows.withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_DOCS)
+    rows = rows.orderBy("lang", "place").collect()
     texts: dict[str, list[str]] = {}
     for row in rows:
         texts.setdefault(row["lang"], []).append(row["sample"])
