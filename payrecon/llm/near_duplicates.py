@@ -363,8 +363,7 @@ def keep_one_of_each(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """``docs`` with only the smallest doc_id of each group; of rows that share
     it, one stays.  Rows without a doc_id all stay."""
     groups = group_near_duplicates(docs, similar)
-    first = groups.where("doc_id = group_id").select(F.col("doc_id").alias("kept_id"))
-    known = docs.where("doc_id IS NOT NULL").join(first, F.col("doc_id") == F.col("kept_id"), "left_semi")
+    known = docs.join(groups.where("doc_id = group_id"), "doc_id", "left_semi").select(*docs.columns)
     return known.dropDuplicates(["doc_id"]).unionByName(docs.where("doc_id IS NULL"))
 
 

@@ -131,6 +131,22 @@ def test_secrets_equal_plain_search(spark):
     assert "deadbeef" not in clean[len(TEXTS) + 3]["text"]
 
 
+def test_columns_named_like_those_of_operators_stay(spark):
+    # A credential made up for the test.
+    rows = [(1, 1, "x", 4, 2, "token=abcdefgh and more", True), (2, 2, "y", 5, 3, None, None), (None, 3, "z", 6, 4, "plain", False)]
+    docs = spark.createDataFrame(rows, "doc_id long, kept_id long, spans string, group_id int, part int, text string, others boolean")
+    clean = {r.kept_id: r for r in secret_scan.redact(docs).collect()}
+    assert clean[1].text == "[assign] and more" and clean[2].text is None and clean[3].text == "plain"
+    assert [tuple(clean[i])[:5] for i in (1, 2, 3)] == [r[:5] for r in rows]
+    kept = near_duplicates.keep_one_of_each(docs.union(docs.where("doc_id = 1")))
+    assert kept.columns == docs.columns and sorted(map(tuple, kept.collect()), key=str) == sorted(rows, key=str)
+
+
+def test_searching_secrets_shuffles_no_texts(spark, docs):
+    plan = secret_scan.find_secrets(docs)._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftOuter" in plan and "strategy=broadcast" in plan
+
+
 def test_trigram_queries_cover_every_match():
     # Credential names as they could be written.
     for text in ("PASSWORD=", "api_key:", "apikey ="):
@@ -214,6 +230,17 @@ def test_languages(spark, docs):
     assert {r["lang_pred"] for r in language_id.identify(docs, {}).collect()} == {"und"}
 
 
+def test_dictionaries_sample_whole_texts(spark):
+    """Texts that start alike teach what follows, and the sample is the one with
+    the smallest hashes, however many rows a language has."""
+    texts = [(i, "x" * 5000 + " the house and the garden" * 400, "en") for i in range(600)]
+    rows = spark.createDataFrame(texts + [(1, " ", "de"), (2, "a", None)], "doc_id long, text string, lang string")
+    learned = language_id.learn_dictionaries(rows)
+    assert set(learned) == {"en"} and len(learned["en"]) == language_id.SAMPLE_DOCS * (language_id.SAMPLE_CHARS + 1) - 1
+    assert learned["en"].count(b"garden") > 1000
+    assert learned == language_id.learn_dictionaries(rows.repartition(7))
+
+
 def test_fingerprints():
     draw = np.random.default_rng(7)
     text = "".join(map(chr, draw.integers(97, 123, 4000)))
