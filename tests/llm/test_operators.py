@@ -85,6 +85,28 @@ def test_model_gives_probabilities():
     assert (10 ** scores).sum() <= 1 + 1e-6
 
 
+def test_mixing_weights_come_from_all_words(spark, monkeypatch):
+    from payrecon.llm import context_mixing as m
+    # 40,000 different words, made up for the test.
+    texts = spark.range(400).selectExpr("id AS doc_id", "concat_ws(' ', transform(sequence(0, 99), i -> concat('w', 100 * id + i))) AS text")
+    seen, fit = [], m.fit_weights
+    monkeypatch.setattr(m, "fit_weights", lambda tallies: seen.append(tallies) or fit(tallies))
+    assert lm_scoring.score_texts(texts, texts.doc_id >= 0, None).count() == 400
+    words = [b"w%d" % i for i in range(40_000)] + [b""]
+    assert [t.sum() for t in seen] == [len(m._decisions(words)[0])]
+
+
+def test_fitted_weights_are_the_likeliest():
+    from payrecon.llm import context_mixing as m
+    draw, tallies = np.random.default_rng(5), m.new_tallies()
+    said = draw.integers(1, m.LEVELS + 1, (3000, len(m.REACH)))
+    true = np.array([0.5, -0.2, 0.1, 0.3, 0.6])
+    likely = 1 / (1 + np.exp(-((said - 1) * 2 * m.LIMIT / (m.LEVELS - 1) - m.LIMIT) @ true))
+    np.add.at(tallies, (1, said @ m.PLACES), 1000 * likely)
+    np.add.at(tallies, (0, said @ m.PLACES), 1000 * (1 - likely))
+    assert m.fit_weights(tallies)[-1] == pytest.approx(true, abs=1e-3)
+
+
 def ruled(url):
     """Host, path and deciding rule of a URL, the plain way."""
     if not url or "://" not in url:
