@@ -27,11 +27,11 @@ from payrecon.llm.staging import corpus_table, prepare_python
 VOCABULARY = "byte_bpe_50k.tiktoken"
 # How the vocabulary's texts are split; (?U) makes \s cover all white space.
 SPLIT = (r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-# Pieces a worker remembers, new pieces it encodes at a time, and pieces or
-# tokens of whole texts that it handles at a time.
-MAX_KNOWN = 500_000
-ENCODE_PIECES = 50_000
-LOT = 500_000
+# Pieces a worker gathers before it forgets those not met lately, new pieces it
+# encodes at a time, and pieces or tokens of whole texts that it handles at a time.
+MAX_KNOWN = 100_000
+ENCODE_PIECES = 20_000
+LOT = 200_000
 # Contracting one pair at a time takes a number of steps that grows with the
 # square of the length, so longer pieces (in bytes) keep their pairs in a heap.
 LONG_PIECE = 400
@@ -58,23 +58,38 @@ def read_ranks(folder: str, name: str = VOCABULARY) -> dict[bytes, int]:
 
 
 class Codec:
-    """The vocabulary's tables in a DuckDB session of this process."""
+    """The vocabulary's tables, for a DuckDB session that is open while texts are encoded."""
 
     def __init__(self, ranks: dict[bytes, int]):
-        self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
         cuts = [(ranks[t[:i]] << 32 | ranks[t[i:]], r) for t, r in ranks.items()
                 for i in range(1, len(t)) if t[:i] in ranks and t[i:] in ranks]
-        merges = pa.table({"pair": pa.array([c[0] for c in cuts], pa.int64()),
-                           "rank": pa.array([c[1] for c in cuts], pa.int32())})
-        self.db.register("m", merges)
-        self.db.execute("CREATE TABLE merge_ranks AS SELECT * FROM m")
+        self.merge_ranks = pa.table({"pair": pa.array([c[0] for c in cuts], pa.int64()),
+                                     "rank": pa.array([c[1] for c in cuts], pa.int32())})
         self.merges = dict(cuts)
         by_id = {r: t for t, r in ranks.items()}
         self.tokens = pa.array([by_id.get(i) for i in range(max(by_id) + 1)], pa.binary())
         self.byte_ids = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
         self.ranks = ranks
-        # Token ids of pieces.
+        # Token ids of pieces met lately, and of those met before them.
         self.known: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
+        self.db: duckdb.DuckDBPyConnection | None = None
+
+    def _session(self) -> duckdb.DuckDBPyConnection:
+        if self.db is None:
+            self.db = duckdb.connect(config={"threads": 1, "memory_limit": "250MB"})
+            self.db.register("m", self.merge_ranks)
+            self.db.execute("CREATE TABLE merge_ranks AS SELECT * FROM m")
+            self.db.unregister("m")
+        return self.db
+
+    def rest(self) -> None:
+        """Give back the memory that only encoding needs: workers outlive their
+        tasks, and an executor has more of them than run at a time."""
+        if self.db is not None:
+            self.db.close()
+            self.db = None
+        pa.default_memory_pool().release_unused()
 
     def _encode_long(self, data: bytes) -> bytes:
         """Contract the leftmost pair of lowest rank until no pair is left."""
@@ -102,9 +117,10 @@ class Codec:
         ids = self.byte_ids[np.frombuffer(b"".join(data), np.uint8)]
         table = pa.table({"piece": np.arange(len(data)),
                           "ids": pa.LargeListArray.from_arrays(ends, pa.array(ids))})
-        self.db.register("pieces", table)
-        found = self.db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
-        self.db.unregister("pieces")
+        db = self._session()
+        db.register("pieces", table)
+        found = db.sql(ENCODE_SQL).to_arrow_table()["ids"].combine_chunks()
+        db.unregister("pieces")
         cuts, data = (4 * found.offsets.to_numpy()).tolist(), found.values.to_numpy().tobytes()
         self.known.update((p, data[a:b]) for p, a, b in zip(pieces, cuts[:-1], cuts[1:]))
 
@@ -113,10 +129,12 @@ class Codec:
         distinct = pieces.flatten().dictionary_encode()
         names = distinct.dictionary.to_pylist()
         if len(self.known) > MAX_KNOWN:
-            self.known = {}
+            self.known, self.older = {}, self.known
         new = [p for p in names if p not in self.known]
         for p in new:
-            if (rank := self.ranks.get(data := p.encode())) is not None:
+            if p in self.older:
+                self.known[p] = self.older[p]
+            elif (rank := self.ranks.get(data := p.encode())) is not None:
                 self.known[p] = np.int32(rank).tobytes()
             elif len(data) > LONG_PIECE:
                 self.known[p] = self._encode_long(data)
@@ -183,11 +201,14 @@ def _run(rows: DataFrame, vocabulary: Vocabulary, keep: Sequence[str], source: s
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(vocabulary)
-        for batch in batches:
-            for start, lot in _lots(batch[source]):
-                ids = lot if source == "ids" else codec.encode(lot)
-                yield pa.RecordBatch.from_arrays(
-                    [*(batch[c].slice(start, len(lot)) for c in keep), ids, *[codec.decode(ids)] * back], names)
+        try:
+            for batch in batches:
+                for start, lot in _lots(batch[source]):
+                    ids = lot if source == "ids" else codec.encode(lot)
+                    yield pa.RecordBatch.from_arrays(
+                        [*(batch[c].slice(start, len(lot)) for c in keep), ids, *[codec.decode(ids)] * back], names)
+        finally:
+            codec.rest()
 
     kinds = [f"`{c}` {rows.schema[c].dataType.simpleString()}" for c in keep]
     return rows.mapInArrow(run, ", ".join([*kinds, "ids array<int>", *["data binary"] * back]))

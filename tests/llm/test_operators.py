@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 
@@ -63,6 +64,33 @@ def test_long_pieces_and_wrong_ids(spark):
     assert right == b"some words" and other != right
 
 
+def test_workers_keep_little_between_tasks(spark):
+    """Idle workers have no open database session."""
+    folder = os.environ["TOKENIZER_DIR"]
+    # Words made up for the test.
+    texts = spark.range(2000).selectExpr("id AS doc_id", "concat('zq', hex(id), ' wv', hex(7 * id)) AS text")
+    assert byte_bpe.encode(texts, byte_bpe.Vocabulary(spark, folder)).where("size(ids) > 0").count() == 2000
+
+    def sessions(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pylist([{"open": c.db is not None} for c in byte_bpe._codecs.values()],
+                                             pa.schema([("open", pa.bool_())]))
+    assert not spark.range(0, 64, 1, 8).mapInArrow(sessions, "open boolean").where("open").count()
+
+
+def test_forgotten_pieces_are_encoded_again(monkeypatch):
+    ranks = byte_bpe.read_ranks(os.environ["TOKENIZER_DIR"])
+    monkeypatch.setattr(byte_bpe, "MAX_KNOWN", 50)
+    codec = byte_bpe.Codec(ranks)
+    library = tiktoken.Encoding("own", pat_str=r".+", special_tokens={}, mergeable_ranks=ranks)
+    for i in [0, 1, 2, 0, 5, 1]:
+        lists = pa.array([[f"zq{n}x" for n in range(40 * i, 40 * i + 60)], [], ["zq", "the"]])
+        assert codec.encode(lists).to_pylist() == [[n for p in x for n in library.encode_ordinary(p)] for x in lists.to_pylist()]
+        assert codec.decode(codec.encode(lists)).to_pylist() == ["".join(x).encode() for x in lists.to_pylist()]
+        assert len(codec.known) + len(codec.older) <= 2 * (50 + 62)
+        codec.rest()
+
+
 def test_base_scores_equal_word_counts(docs, none):
     rows = by_id(lm_scoring.score_texts(docs, docs.doc_id != 3))
     tokens = [re.findall(r"[^\x20\x09-\x0D]+", "".join(c.lower() if c.isascii() else c for c in t or "")) + ["\n"] for t in TEXTS]
