stream_dispatch: read payments and ERP totals once per batch

Symptom: each micro-batch read the payments and the ERP replies twice, routed its payments twice and copied tables it already kept before appending them.
Evidence: over 0.05 GB one run read 2,367,732 rows, shuffled 150 MB and took 848 JVM CPU seconds a GB; the event log showed 118 jobs, with two scans each of payments and ERP replies.
Fix: the batch keeps its references, its stored headers and its routes, and appends name the partitions that the batch already knows, so their rows are used once instead of being kept again and listed first.
Effect: at 1 GB of input CPU 874 -> 831 s, shuffle 1.52 -> 1.41 GB, spill 0.00 -> 0.00 GB, read 3.71 -> 2.63 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 320 -> 202 MB; at 6 GB of input CPU 2089 -> 1877 s, shuffle 10.33 -> 8.39 GB, spill 0.00 -> 0.00 GB, read 24.59 -> 16.82 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 638 -> 638 MB; with hot keys, at 1 GB of input CPU 965 -> 885 s, shuffle 1.51 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.70 -> 2.62 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 308 -> 202 MB.

@@ -64,31 +64,37 @@ def only_partitions(table: DataFrame, values: Sequence[tuple], columns: Sequence
 
 
 def append_new(spark: SparkSession, rows: DataFrame, path: str, keys: Sequence[str],
-               schema: T.StructType, partition_by: Sequence[str] = ()) -> None:
+               schema: T.StructType, partition_by: Sequence[str] = (),
+               partitions: Sequence[tuple] | None = None) -> None:
     """Append the rows whose key ``path`` does not hold yet.
 
     The partitions a batch touches are listed first (their number is bounded
     by the partitioning, not by the data), and only those are read for the
-    check.  Each key must map to one partition.
+    check.  Each key must map to one partition.  A caller that knows in which
+    ``partitions`` its rows fall can name them, so that the rows are read once
+    and need not be kept.
     """
-    rows = rows.select(*schema.fieldNames()).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        existing = read_sink(spark, path, schema)
-        if partition_by:
+    rows = rows.select(*schema.fieldNames())
+    if partition_by and partitions is None:
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
             touched = [tuple(r) for r in rows.select(*partition_by).distinct().collect()]
-            if not touched:
-                return
-            existing = only_partitions(existing, touched, partition_by)
-        fresh = rows.join(existing.select(*keys).distinct(), list(keys), "left_anti")
-        # Let adaptive execution size the output: few files per partition
-        # value, and a skewed value split over several tasks.
-        fresh = fresh.hint("rebalance", *partition_by)
-        writer = fresh.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-    finally:
-        rows.unpersist()
+            if touched:
+                append_new(spark, rows, path, keys, schema, partition_by, touched)
+        finally:
+            rows.unpersist()
+        return
+    existing = read_sink(spark, path, schema)
+    if partition_by:
+        existing = only_partitions(existing, partitions, partition_by)
+    fresh = rows.join(existing.select(*keys).distinct(), list(keys), "left_anti")
+    # Let adaptive execution size the output: few files per partition
+    # value, and a skewed value split over several tasks.
+    fresh = fresh.hint("rebalance", *partition_by)
+    writer = fresh.write.mode("append")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
 
 
 def append_log(spark: SparkSession, rows: DataFrame, path: str) -> None:

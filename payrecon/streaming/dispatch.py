@@ -52,9 +52,8 @@ def known_headers(payments: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def route_admitted(headers: DataFrame, instructions: DataFrame, tenants: DataFrame,
-                   replies: DataFrame, as_of) -> tuple[DataFrame, DataFrame]:
-    """Routes of the batch's admitted payments and the gateway documents of
-    those routed to 'send'."""
+                   replies: DataFrame, as_of) -> DataFrame:
+    """Routes of the batch's admitted payments."""
     # Only the ERP totals of this batch's payments are looked up.
     wanted = headers.select(F.col("reference").alias("lookup_key")).distinct()
     totals = (replies.where(F.col("kind") == "total")
@@ -62,14 +61,17 @@ def route_admitted(headers: DataFrame, instructions: DataFrame, tenants: DataFra
     routed = route_dispatch(headers, headers.select("reference"),
                             instructions.select("reference", "debit_amount"),
                             tenants, totals, as_of)
-    routes = routed.select("reference", "resend_count", "db", "transfer_type", "route")
+    return routed.select("reference", "resend_count", "db", "transfer_type", "route")
+
+
+def gateway_documents(routes: DataFrame, instructions: DataFrame) -> DataFrame:
+    """Gateway documents of the payments routed to 'send'."""
     target = F.lit("gateway")
     sends = (routes.where(F.col("route") == "send").select("reference", "resend_count")
              .join(instructions.drop("resend_count"), "reference", "inner"))
-    outbox = sends.select(target.alias("target"), "reference", "resend_count",
-                          idempotency_key(target, F.col("reference"), F.col("resend_count"))
-                          .alias("idempotency_key"), instruction_payload().alias("payload"))
-    return routes, outbox
+    return sends.select(target.alias("target"), "reference", "resend_count",
+                        idempotency_key(target, F.col("reference"), F.col("resend_count"))
+                        .alias("idempotency_key"), instruction_payload().alias("payload"))
 
 
 def stream_dispatch(spark: SparkSession, submissions: DataFrame, payments: DataFrame,
@@ -89,10 +91,10 @@ def stream_dispatch(spark: SparkSession, submissions: DataFrame, payments: DataF
     for name, (schema, _, partition_by) in tables.items():
         ensure_table(spark, f"{folder}/{name}", schema, partition_by)
 
-    def append(name: str, rows: DataFrame) -> None:
+    def append(name: str, rows: DataFrame, buckets: list[tuple] | None = None) -> None:
         schema, keys, partition_by = tables[name]
         bucket = key_bucket(F.col("idempotency_key" if name == "outbox" else "reference"))
-        append_new(spark, rows.withColumn(partition_by[-1], bucket), f"{folder}/{name}", keys, schema, partition_by)
+        append_new(spark, rows.withColumn(partition_by[-1], bucket), f"{folder}/{name}", keys, schema, partition_by, buckets)
 
     def committed(name: str, buckets: list[tuple]) -> DataFrame:
         """Rows of earlier batches in the partitions of this batch's references."""
@@ -112,7 +114,7 @@ def stream_dispatch(spark: SparkSession, submissions: DataFrame, payments: DataF
                 rows.unpersist()
 
     def step(parsed: DataFrame, keep: Callable[[DataFrame], DataFrame]) -> None:
-        refs = parsed.select(F.when(M.admissible(parsed), F.col("b.referency")).alias("reference")).distinct()
+        refs = keep(parsed.select(F.when(M.admissible(parsed), F.col("b.referency")).alias("reference")).distinct())
         buckets = [tuple(r) for r in refs.select(key_bucket(F.col("reference"))).distinct().collect()]
         if not buckets:
             return
@@ -121,25 +123,26 @@ def stream_dispatch(spark: SparkSession, submissions: DataFrame, payments: DataF
         # Stored headers and receipts of other payments are left out before
         # anything is added up.
         mine = lambda table: table.join(refs, "reference", "left_semi")
-        decided = keep(admission.admit_submissions(fresh, known_headers(mine(payments), before), mine(receipts), max_resends))
+        stored = keep(mine(payments))
+        decided = keep(admission.admit_submissions(fresh, known_headers(stored, before), mine(receipts), max_resends))
         headers = keep(admission.admitted_headers(fresh, decided).drop("seq"))
         given = admission.admitted_instructions(fresh, decided).join(headers.select("reference", "resend_count"), "reference")
         as_of = max_event_time(fresh, "event_ts")
         if as_of is not None:
-            routes, outbox = route_admitted(headers, keep(given), tenants, replies, as_of)
-            append("outbox", outbox)
-            append("routes", routes)
+            routes = keep(route_admitted(headers, keep(given), tenants, replies, as_of))
+            append("outbox", gateway_documents(routes, given))
+            append("routes", routes, buckets)
         over = before.where("decision = 'over_cap'").select("reference").distinct()
         news = decided.where("decision <> 'over_cap'").unionByName(
             decided.where("decision = 'over_cap'").join(over, "reference", "left_anti"))
         names = [c for c in payments.columns if c in headers.columns]
-        known = mine(payments).select(names).unionByName(committed("headers", buckets).select(names)).unionByName(headers.select(names))
+        known = stored.select(names).unionByName(committed("headers", buckets).select(names)).unionByName(headers.select(names))
         append_log(spark, log_rows(admission.admission_changes(fresh, news), latest_headers(known)), f"{folder}/log")
-        append("instructions", given)
-        append("headers", headers)
+        append("instructions", given, buckets)
+        append("headers", headers, buckets)
         # Decisions are committed last: a batch retried after a failure
         # recomputes the same rows and documents, which the sinks skip.
-        append("decisions", decided)
+        append("decisions", decided, buckets)
 
     run_to_end(submissions, f"{folder}/checkpoint", handle)
     return read_sink(spark, f"{folder}/decisions", DECISIONS).drop("ref_bucket")
