archive_log: shuffle whole log rows once instead of four times

Symptom: splitting the payment log shuffled about ten times as much as it read, because both output tables dropped copies and looked up references with whole log rows.
Evidence: over 0.03 GB one run shuffled 377 MB; about 330 MB of it were whole rows, dealt by seq and then by reference for each table.
Fix: only seq and reference are joined with the archived references; the result meets the whole rows while copies are dropped by seq, and the marked rows are kept on disk to write both tables.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 504 -> 542 s, shuffle 3.99 -> 1.47 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.51 GB, longest task 6 -> 5 s, peak JVM execution memory of a task 437 -> 302 MB; at 6 GB of input CPU 2256 -> 1780 s, shuffle 24.85 -> 9.07 GB, spill 0.41 -> 0.00 GB, read 4.27 -> 9.06 GB, longest task 21 -> 13 s, peak JVM execution memory of a task 941 -> 738 MB; with hot keys, at 1 GB of input CPU 551 -> 610 s, shuffle 4.07 -> 1.49 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.48 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 437 -> 302 MB.

@@ -6,6 +6,7 @@ reduced per day first; only one row a day meets the others of the payment.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -90,11 +91,25 @@ def archive_log(log: DataFrame, receipts: DataFrame, folder: str, as_of=DEFAULT_
     """Split the log into the histories of long settled payments (``archived``)
     and the rest (``payment_log``), published together below ``folder``, so that a
     run stopped midway loses and doubles no row.  Copies of a row are dropped.
-    Returns the archived references."""
+    Returns the archived references.
+
+    Only numbers are looked up by reference.  Whole rows are dealt once, by seq,
+    however many of them one payment has, and then serve both tables."""
     done = stored(folder, "references", settled_histories(log, receipts, as_of, days))
-    rows = log.dropDuplicates(["seq"])
-    publish(folder, {"archived": rows.join(done.select("reference"), "reference", "left_semi").select(*log.columns),
-                     "payment_log": rows.join(done.select("reference"), "reference", "left_anti").select(*log.columns)})
+    settled = (log.select("seq", "reference").join(done.select("reference"), "reference", "left_semi")
+               .select("seq", F.col("reference").alias("_settled")))
+    # Should rows of several payments share a seq, the least reference stays, as
+    # it does among the settled ones.
+    row = F.struct("reference", *[c for c in log.columns if c not in ("seq", "reference")])
+    rows = (log.select("seq", row.alias("_row")).unionByName(settled, allowMissingColumns=True)
+            .groupBy("seq").agg(F.min("_row").alias("_row"), F.min("_settled").alias("_settled"))
+            .select("seq", "_row.*", F.coalesce(F.col("_settled") == F.col("_row.reference"), F.lit(False)).alias("_moved"))
+            .persist(StorageLevel.DISK_ONLY))
+    try:
+        publish(folder, {"archived": rows.where("_moved").select(*log.columns),
+                         "payment_log": rows.where("NOT _moved").select(*log.columns)})
+    finally:
+        rows.unpersist()
     return done
 
 

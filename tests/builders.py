@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import json
 
+from pyspark.sql import functions as F
+
 from payrecon.schemas import TABLES
 
 UTC = dt.timezone.utc
@@ -21,6 +23,17 @@ def table(spark, name: str, rows: list[dict]):
     return spark.createDataFrame(data, schema)
 
 
+def counted(rows, column: str):
+    """The same rows, with a counter of how often their text ``column`` is read."""
+    seen = rows.sparkSession.sparkContext.accumulator(0)
+
+    def see(value):
+        seen.add(1)
+        return value
+
+    return rows.withColumn(column, F.udf(see, "string").asNondeterministic()(column)), seen
+
+
 def submission(seq: int, reference: str | None, out_type: str | None = "OUT", details: int = 1,
                when: str = "2025-01-01T08:00:00", **extra) -> dict:
     body = {"paymentOutType": out_type, "paymentNo": "1", "trxId": "", "referency": reference,

@@ -7,10 +7,10 @@ from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
-from tests.builders import gateway, raw_submission, submission, table, ts
+from tests.builders import counted, gateway, raw_submission, submission, table, ts
 
 from payrecon.catalog import JOBS
-from payrecon.plans import admission, dispatch, history, ledger, masterdata, pos, writeback
+from payrecon.plans import admission, dispatch, history, ledger, masterdata, pos, positions, writeback
 from payrecon.session import run_folder
 from payrecon.sources.published import latest_run, publish, read_published
 from payrecon.sources.sinks import append_log
@@ -222,3 +222,22 @@ def test_latest_resubmission_replaces_all_rows_of_a_payment(spark, tmp_path):
                                   "build_outgoing_payments", "audit_patches"])
 def test_jobs_return_what_they_stored(spark, sf_small, name):
     assert JOBS[name](spark, sf_small).count() > 0
+
+
+def test_archive_deals_whole_log_rows_once(spark):
+    row = lambda seq, reference, status="0", when="2025-01-05T00:00:00": {
+        "seq": seq, "reference": reference, "status": status, "trans_ts": ts(when), "reason": f"row {seq}"}
+    log, read_rows = counted(table(spark, "payment_log", [
+        row(1, "A", "1", "2025-01-01T00:00:00"), row(2, "A"), row(2, "A"), row(3, "recent", when="2025-03-20T00:00:00"),
+        row(4, "no receipt"), row(5, "open", "1"), row(None, "B"), row(6, None), row(7, "C"), row(7, "open", "1")]), "reason")
+    receipts = table(spark, "receipts", [{"reference": r} for r in ("A", "A", "B", "C", "recent", "open", "unknown", None)])
+    folder = run_folder(spark, "test")
+    done = positions.archive_log(log, receipts, folder, "2025-04-01T00:00:00Z")
+    assert sorted((r.reference, r.log_rows) for r in done.collect()) == [("A", 2), ("B", 1), ("C", 1)]
+    # A seq given to two payments stands for one row.
+    assert read(spark, f"{folder}/archived", "seq", "reference", "reason") == [
+        (1, "A", "row 1"), (2, "A", "row 2"), (7, "C", "row 7"), (None, "B", "row None")]
+    assert read(spark, f"{folder}/payment_log", "seq", "reference") == [
+        (3, "recent"), (4, "no receipt"), (5, "open"), (6, None)]
+    assert spark.read.parquet(f"{folder}/archived").columns == log.columns
+    assert read_rows.value == 10

@@ -20,7 +20,7 @@ from payrecon.streaming.dispatch import stream_dispatch
 from payrecon.streaming.lifecycle import stream_lifecycle
 from payrecon.streaming.log_ingest import ingest_log
 from payrecon.streaming.receipts import stream_receipts
-from tests.builders import raw_submission, submission, table, ts
+from tests.builders import counted, raw_submission, submission, table, ts
 
 
 def split_table(src: str, name: str, parts: int) -> str:
@@ -85,29 +85,17 @@ def test_dispatch_stream_reads_each_table_once_a_batch(spark):
     table(spark, "submissions", sent).coalesce(1).write.mode("append").parquet(folder)
     total = lambda seq, reference: {"seq": seq, "db": "ERP_A", "kind": "total", "lookup_key": reference,
                                     "received_ts": ts("2025-01-01T07:00:00"), "body": '[{"TotalAmount": 100.01}]'}
-    counts = {}
-
-    def counted(name, column, rows):
-        """The table, with a count of how often its rows are read."""
-        seen = counts[name] = spark.sparkContext.accumulator(0)
-
-        def see(value):
-            seen.add(1)
-            return value
-
-        stored = table(spark, name, rows)
-        return stored.withColumn(column, F.udf(see, "string").asNondeterministic()(column)).select(stored.columns)
-
+    payments, payments_read = counted(table(spark, "payments", [
+        {"reference": "B", "resend_count": 1}, {"reference": "C"}, {"reference": "B"}]), "reference")
+    receipts, receipts_read = counted(table(spark, "receipts", [{"reference": "C"}, {"reference": None}]), "reference")
+    replies, replies_read = counted(table(spark, "erp_replies", [total(1, "A"), total(2, "B"), total(3, "C")]), "lookup_key")
     got = stream_dispatch(
-        spark, folder_stream(spark, folder, TABLES["submissions"]),
-        counted("payments", "reference", [{"reference": "B", "resend_count": 1}, {"reference": "C"}, {"reference": "B"}]),
-        counted("receipts", "reference", [{"reference": "C"}, {"reference": None}]),
-        table(spark, "tenants", [{"db": "ERP_A", "cutoff_windows": [("1", "0000", "2359")]}]),
-        counted("erp_replies", "lookup_key", [total(1, "A"), total(2, "B"), total(3, "C")]), out)
+        spark, folder_stream(spark, folder, TABLES["submissions"]), payments, receipts,
+        table(spark, "tenants", [{"db": "ERP_A", "cutoff_windows": [("1", "0000", "2359")]}]), replies, out)
     assert rows(got, "seq", "decision", "resend_no") == [
         (1, "new", None), (2, "duplicate", None), (3, "rejected", None), (4, "resend", 2), (5, "rejected", None)]
     assert rows(spark.read.parquet(f"{out}/routes"), "reference", "resend_count") == [("A", 0), ("B", 2)]
-    assert {name: seen.value for name, seen in counts.items()} == {"payments": 3, "receipts": 2, "erp_replies": 3}
+    assert (payments_read.value, receipts_read.value, replies_read.value) == (3, 2, 3)
 
 
 def test_log_stream_drops_replays_in_any_cut(spark, src):
