@@ -286,9 +286,9 @@ def double_payments(payments: DataFrame, submissions: DataFrame, receipts: DataF
     under different references, each request at most ``days`` (1 or more) after
     the one before.
 
-    Requests are reduced to one row per reference and day first.  Requests of a
-    day always belong together, so only the days of a vendor, account and amount
-    are put in order, however many requests they had."""
+    Requests of a day always belong together, so only the days of a vendor,
+    account and amount are put in order, however many requests they had.  The
+    requests themselves then meet only the days of groups with several references."""
     b = F.col("b")
     sent = M.submission_bodies(submissions).where("valid").select(
         b["referency"].alias("reference"), b["vendor"].alias("vendor"), b["account"].alias("account"),
@@ -298,21 +298,19 @@ def double_payments(payments: DataFrame, submissions: DataFrame, receipts: DataF
     same = ["vendor", "account", "amount"]
     requests = (asked.where(given("reference") & given("vendor") & given("account")
                             & F.col("amount").isNotNull() & F.col("at").isNotNull())
-                .withColumn("vendor", F.lower(F.trim("vendor")))
-                .groupBy(*same, F.to_date("at").alias("day"), "reference")
-                .agg(F.min("at").alias("first"), F.max("at").alias("last")))
+                .select(F.lower(F.trim("vendor")).alias("vendor"), "account", "amount", F.to_date("at").alias("day"), "at", "reference"))
 
     by_day, all_days = Window.partitionBy(*same).orderBy("day"), Window.partitionBy(*same)
     continues = F.col("first") <= F.lag("last").over(by_day) + F.expr(f"INTERVAL {int(days)} DAYS")
     active = (requests.groupBy(*same, "day")
-              .agg(F.min("first").alias("first"), F.max("last").alias("last"),
+              .agg(F.min("at").alias("first"), F.max("at").alias("last"),
                    F.min("reference").alias("low"), F.max("reference").alias("high"))
               .withColumn("several", F.min("low").over(all_days) < F.max("high").over(all_days))
               .withColumn("start", F.when(F.coalesce(continues, F.lit(False)), None).otherwise(F.col("first")))
               .select(*same, "day", "several", F.last("start", ignorenulls=True).over(by_day).alias("first_ts"))
               .where("several").drop("several"))
     each = (requests.join(active, [*same, "day"]).groupBy(*same, "first_ts", "reference")
-            .agg(F.max("last").alias("last")))
+            .agg(F.max("at").alias("last")))
     known = receipts.select("reference").distinct().withColumn("has_receipt", F.lit(True))
     groups = each.join(known, "reference", "left").groupBy(*same, "first_ts").agg(
         F.max("last").alias("last_ts"), F.count(F.lit(1)).alias("payments"), F.count("has_receipt").alias("paid"))

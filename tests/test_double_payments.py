@@ -40,3 +40,17 @@ def test_submissions_count_and_long_series_stay_whole(spark):
             for i in range(1200)]
     assert found(spark, [payment("P", "2025-01-05T00:00:00")], sent, ["S3", "none"]) == [
         ("v1", 1, 28, 401, 1, "4000.00")]
+
+
+def test_requests_are_shuffled_by_reference_only_to_count_them(spark):
+    rows = double_payments(*[table(spark, name, []) for name in ("payments", "submissions", "receipts")])
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning(vendor" in line]
+    assert ["first_ts#" in line for line in shuffles if "reference#" in line] == [True]
+
+
+def test_repeated_requests_of_a_day_count_once(spark):
+    payments = [payment("A", f"2025-01-01T{hour:02}:00:00") for hour in (9, 12, 12, 23)] + [
+        payment("B", "2025-01-31T23:00:00"), payment("B", "2025-01-31T23:00:00")]
+    assert found(spark, payments, [submission(1, "A", amount="10.00", when="2025-01-01T10:00:00")], ["B", "B", None]) == [
+        ("v1", 1, 31, 2, 1, "10.00")]
